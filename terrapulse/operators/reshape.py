@@ -1,0 +1,52 @@
+"""Long to wide and wide to long."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_CELLS = "__cells_"
+
+
+def pivot_wide(
+    df: DataFrame,
+    ids: list[str],
+    key: str,
+    value: str,
+    values: list[str],
+    names: list[str] | None = None,
+    unique: bool = True,
+) -> DataFrame:
+    """One row per ``ids``, one column per listed ``key`` value.
+
+    Written as conditional aggregates over the known key values: one shuffle
+    and no extra job to discover the keys. Absent cells are null. With
+    ``unique``, a cell that receives two different values (a missing value
+    counts as a value) fails the query.
+    """
+    names = list(names or values)
+    aggs = []
+    for v, name in zip(values, names):
+        is_key = F.col(key) == F.lit(v)
+        aggs.append(F.max(F.when(is_key, F.col(value))).alias(name))
+        if unique:
+            cell = F.when(is_key, F.struct(F.col(value).alias("v")))
+            aggs.append(F.count_distinct(cell).alias(_CELLS + name))
+    out = df.where(F.col(key).isin(list(values))).groupBy(*ids).agg(*aggs)
+    if not unique:
+        return out
+    message = "repeated cell with different values in column "
+    return out.select(
+        *ids,
+        *[
+            F.when(F.col(_CELLS + name) > 1, F.raise_error(F.lit(message + name)))
+            .otherwise(F.col(name))
+            .alias(name)
+            for name in names
+        ],
+    )
+
+
+def unpivot_long(df: DataFrame, ids: list[str], cols: list[str], key: str = "indicator", value: str = "value") -> DataFrame:
+    """Wide to (key, value) rows; missing values are kept."""
+    return df.unpivot(ids, cols, key, value)
