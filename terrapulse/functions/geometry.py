@@ -23,14 +23,18 @@ WKT_POLYGON = rf"(?i)^\s*POLYGON\s*{_POLYGON}\s*$"
 WKT_MULTIPOLYGON = rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLYGON}(?:\s*,\s*{_POLYGON})*\s*\)\s*$"
 
 
+def _strip(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _polygon_from_text(poly: Column) -> Column:
     rings = F.split(poly, r"\)\s*,\s*\(")
     return F.transform(
         rings,
         lambda ring: F.transform(
-            F.split(F.trim(F.regexp_replace(ring, r"[()]", "")), r"\s*,\s*"),
+            F.split(_strip(F.regexp_replace(ring, r"[()]", "")), r"\s*,\s*"),
             lambda vertex: F.transform(
-                F.split(F.trim(vertex), r"\s+"), lambda n: n.try_cast("double")
+                F.split(_strip(vertex), r"\s+"), lambda n: n.try_cast("double")
             ),
         ),
     )

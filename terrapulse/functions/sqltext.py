@@ -46,3 +46,33 @@ def location_key(code: str, label: str) -> str:
 
 def nonzero(col: str) -> str:
     return f"(CASE WHEN {col} <> 0 AND NOT isnan({col}) THEN {col} END)"
+
+
+def _wkt_polygon(poly: str) -> str:
+    strip = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    vertex = (
+        "list_transform(string_split_regex(" + strip.format(x="v") + ", '\\s+'), "
+        "lambda n: TRY_CAST(n AS DOUBLE))"
+    )
+    ring = (
+        "list_transform(string_split_regex("
+        + strip.format(x="regexp_replace(r, '[()]', '', 'g')")
+        + ", '\\s*,\\s*'), lambda v: " + vertex + ")"
+    )
+    return f"list_transform(string_split_regex({poly}, '\\)\\s*,\\s*\\('), lambda r: {ring})"
+
+
+def wkt_geometry(col: str) -> str:
+    """DuckDB expression reading WKT POLYGON / MULTIPOLYGON text into
+    polygons of rings of [lon, lat] (null for anything else)."""
+    from terrapulse.functions.geometry import WKT_MULTIPOLYGON, WKT_POLYGON
+
+    body = f"regexp_replace({col}, '(?i)^\\s*(MULTI)?POLYGON\\s*', '')"
+    multi = (
+        f"list_transform(string_split_regex({body}, '\\)\\s*\\)\\s*,\\s*\\(\\s*\\('), "
+        f"lambda p: {_wkt_polygon('p')})"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '{WKT_POLYGON}') THEN [{_wkt_polygon(body)}] "
+        f"WHEN regexp_full_match({col}, '{WKT_MULTIPOLYGON}') THEN {multi} END)"
+    )

@@ -40,7 +40,7 @@ def one_decimal_label(name: Column, value: Column) -> Column:
     """'name: 12.3', the value rounded half-even to one decimal, or 'name: NA'."""
     from terrapulse.functions.numeric import round_half_even
 
-    shown = F.format_string("%.1f", round_half_even(value, 1))
+    shown = F.when(value.isNotNull(), F.format_string("%.1f", round_half_even(value, 1)))
     return F.concat(na_text(name), F.lit(": "), F.coalesce(shown, F.lit(NA)))
 
 

@@ -56,7 +56,9 @@ def class_breaks(df: DataFrame, value_col: str, n: int = 5) -> DataFrame:
     lo = math.floor(vmin / step) * step
     hi = math.ceil(vmax / step) * step
     n_classes = int(round((hi - lo) / step))
-    cls = F.least(F.floor((v - F.lit(lo)) / F.lit(step)) + 1, F.lit(n_classes)).cast("int")
+    cls = F.when(
+        v.isNotNull(), F.least(F.floor((v - F.lit(lo)) / F.lit(step)) + 1, F.lit(n_classes))
+    ).cast("int")
     return df.withColumn("class", cls).withColumns(
         {
             "class_lo": F.lit(lo) + (F.col("class") - 1) * F.lit(step),
