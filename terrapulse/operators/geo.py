@@ -100,13 +100,13 @@ def outline_lookup(outlines: DataFrame, keep: list[str], grid: float = GRID_DEGR
     the outlines alone and does not grow with the events.
     """
     minx, miny, maxx, maxy = G.bbox(F.col("geometry"))
-    boxed = outlines.withColumns(
-        {
-            "gx": F.explode(F.sequence(F.floor(minx / grid), F.floor(maxx / grid))),
-        }
-    ).withColumn("gy", F.explode(F.sequence(F.floor(miny / grid), F.floor(maxy / grid))))
+    boxed = outlines.withColumns({"minx": minx, "miny": miny, "maxx": maxx, "maxy": maxy})
+    boxed = boxed.withColumn(
+        "gx", F.explode(F.sequence(F.floor(F.col("minx") / grid), F.floor(F.col("maxx") / grid)))
+    ).withColumn("gy", F.explode(F.sequence(F.floor(F.col("miny") / grid), F.floor(F.col("maxy") / grid))))
+    box = [F.col(c) for c in ("minx", "miny", "maxx", "maxy")]
     return boxed.groupBy("gx", "gy").agg(
-        F.collect_list(F.struct(*[F.col(c) for c in keep], F.col("geometry"))).alias("candidates")
+        F.collect_list(F.struct(*[F.col(c) for c in keep], *box, F.col("geometry"))).alias("candidates")
     )
 
 
@@ -130,9 +130,12 @@ def points_in_outlines(
     py = F.floor(F.col(lat) / grid)
     keyed = points.withColumns({"gx": px, "gy": py})
     joined = keyed.join(lookup, ["gx", "gy"], "left")
+    x, y = F.col(lon), F.col(lat)
     matches = F.filter(
-        F.coalesce(F.col("candidates"), F.array()),
-        lambda c: G.contains_point(c["geometry"], F.col(lon), F.col(lat)),
+        F.col("candidates"),
+        lambda c: x.between(c["minx"], c["maxx"])
+        & y.between(c["miny"], c["maxy"])
+        & G.contains_point(c["geometry"], x, y),
     )
     return joined.withColumn(
         "matches", F.transform(matches, lambda c: F.struct(*[c[k].alias(k) for k in keep]))

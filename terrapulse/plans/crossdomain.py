@@ -119,7 +119,10 @@ def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     outlines = valid_outlines(boundaries).select("feature_id", "name", "geometry")
-    matched = points_in_outlines(located, outlines, ["feature_id", "name"])
+    # The exact test is compute-bound; spread the (narrow) located events evenly
+    # over the shuffle partitions so no task holds a hot place on its own.
+    spread = located.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    matched = points_in_outlines(spread, outlines, ["feature_id", "name"])
     pairs = matched.select("data_id", "admin1", F.explode_outer("matches").alias("m"))
     return pairs.select(
         "data_id",
