@@ -1,0 +1,62 @@
+"""Numbered table snapshots in one folder.
+
+A table lives under ``root`` as complete snapshots ``v=000001``,
+``v=000002``, ...; a snapshot counts once its write committed (the output
+committer's ``_SUCCESS`` marker). Writing snapshot N again replaces it with
+the same content when computed from the same inputs, which makes a replayed
+micro-batch harmless. Listing uses the Hadoop file system of the path, so the
+same code runs on local disk, HDFS or object stores.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+PREFIX = "v="
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{PREFIX}{version:09d}"
+
+    def versions(self) -> list[int]:
+        """Committed snapshot numbers, ascending."""
+        jvm, root, fs = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith(PREFIX):
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(PREFIX):]))
+        return sorted(found)
+
+    def latest(self, below: int | None = None) -> int | None:
+        """Greatest committed snapshot, optionally below a version number."""
+        vs = [v for v in self.versions() if below is None or v < below]
+        return vs[-1] if vs else None
+
+    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(v))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
