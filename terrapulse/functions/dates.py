@@ -26,7 +26,7 @@ def parse_day_first(text: Column) -> Column:
     Examples: '30 June 2018', '30-Jun-2018', '5  Mar. 2014', '01/02/2018'.
     """
     parts = F.filter(F.split(text, r"[ \-/.]+"), lambda t: t != F.lit(""))
-    day_t, month_t, year_t = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    day_t, month_t, year_t = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     day = F.when(day_t.rlike(r"^[0-9]{1,2}$"), day_t.cast("int"))
     month = _month_number(month_t)
     year = F.when(year_t.rlike(r"^[0-9]{4}$"), year_t.cast("int"))

@@ -140,3 +140,100 @@ def points_in_outlines(
     return joined.withColumn(
         "matches", F.transform(matches, lambda c: F.struct(*[c[k].alias(k) for k in keep]))
     ).drop("gx", "gy", "candidates")
+
+
+GREEDY_SCHEMA = (
+    "tile_x long, tile_y long, cluster int, centre_x double, centre_y double, "
+    "n_events long, fatalities long, lat_sum double, lon_sum double"
+)
+
+
+def _greedy_tile(pdf, radius_px: float):
+    """Greedy marker clustering of one tile: points are taken in order and
+    each joins the first existing cluster whose centre lies within
+    ``radius_px``; otherwise it starts a new cluster centred on itself."""
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.sort_values(["first_id", "px", "py"], kind="mergesort")
+    xs, ys = pdf["px"].to_numpy(float) + 0.5, pdf["py"].to_numpy(float) + 0.5
+    cx, cy, owner = [], [], np.empty(len(pdf), dtype=np.int64)
+    r2 = radius_px * radius_px
+    for i in range(len(pdf)):
+        if cx:
+            ax, ay = np.asarray(cx), np.asarray(cy)
+            near = np.flatnonzero((ax - xs[i]) ** 2 + (ay - ys[i]) ** 2 <= r2)
+            if near.size:
+                owner[i] = near[0]
+                continue
+        cx.append(xs[i])
+        cy.append(ys[i])
+        owner[i] = len(cx) - 1
+    pdf = pdf.assign(cluster=owner)
+    out = pdf.groupby("cluster", sort=True).agg(
+        n_events=("n_events", "sum"),
+        fatalities=("fatalities", "sum"),
+        lat_sum=("lat_sum", "sum"),
+        lon_sum=("lon_sum", "sum"),
+    )
+    out = out.reset_index()
+    out["centre_x"] = np.asarray(cx)[out["cluster"].to_numpy()]
+    out["centre_y"] = np.asarray(cy)[out["cluster"].to_numpy()]
+    out["tile_x"] = int(pdf["tile_x"].iloc[0])
+    out["tile_y"] = int(pdf["tile_y"].iloc[0])
+    cols = ["tile_x", "tile_y", "cluster", "centre_x", "centre_y", "n_events", "fatalities", "lat_sum", "lon_sum"]
+    return pd.DataFrame(out[cols]).astype({"cluster": "int32", "n_events": "int64", "fatalities": "int64"})
+
+
+def greedy_clusters(
+    events: DataFrame,
+    zoom: int,
+    radius_px: float = 80.0,
+    tile_px: int = 512,
+    order_col: str = "data_id",
+    lat: str = "latitude",
+    lon: str = "longitude",
+) -> DataFrame:
+    """Greedy marker clusters of located events at ``zoom``.
+
+    Events are first reduced to one weighted point per screen pixel (a
+    partial aggregate, so a place holding a third of all events becomes one
+    row). Pixels are then grouped into square tiles of ``tile_px`` pixels and
+    each tile is clustered greedily in event order with ``applyInPandas``. A
+    tile holds at most tile_px**2 pixels, so no group can grow with the data.
+    Clusters do not cross tile edges; a larger tile trades group size for
+    fewer edge effects.
+    """
+    if zoom < 0:
+        raise ValueError("zoom must be at least 0")
+    width = 256.0 * (2**zoom)
+    located = events.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    x = (F.col(lon) + F.lit(180.0)) / F.lit(360.0) * F.lit(width)
+    p = F.radians(F.least(F.greatest(F.col(lat), F.lit(-G.MERCATOR_MAX_LAT)), F.lit(G.MERCATOR_MAX_LAT)))
+    y = (F.lit(1.0) - F.log(F.tan(p) + F.lit(1.0) / F.cos(p)) / F.lit(math.pi)) / F.lit(2.0) * F.lit(width)
+    pixels = (
+        located.withColumns({"px": F.floor(x), "py": F.floor(y)})
+        .groupBy("px", "py")
+        .agg(
+            F.min(order_col).alias("first_id"),
+            F.count(F.lit(1)).alias("n_events"),
+            sum_or_zero(F.col("fatalities")).alias("fatalities"),
+            F.sum(lat).alias("lat_sum"),
+            F.sum(lon).alias("lon_sum"),
+        )
+        .withColumns({"tile_x": F.floor(F.col("px") / tile_px), "tile_y": F.floor(F.col("py") / tile_px)})
+    )
+    clusters = pixels.groupBy("tile_x", "tile_y").applyInPandas(
+        lambda pdf: _greedy_tile(pdf, float(radius_px)), GREEDY_SCHEMA
+    )
+    return clusters.select(
+        "tile_x",
+        "tile_y",
+        "cluster",
+        "centre_x",
+        "centre_y",
+        "n_events",
+        "fatalities",
+        (F.col("lat_sum") / F.col("n_events")).alias("latitude"),
+        (F.col("lon_sum") / F.col("n_events")).alias("longitude"),
+    )

@@ -17,7 +17,7 @@ from terrapulse.functions.text import captioned
 from terrapulse.operators.aggregates import count_distinct_keys, sum_or_zero
 from terrapulse.operators.dedup import current_events
 from terrapulse.operators.filters import filter_optional, filter_ranges
-from terrapulse.operators.geo import cluster_points
+from terrapulse.operators.geo import cluster_points, greedy_clusters
 from terrapulse.operators.ranking import top_with_ties
 from terrapulse.sources import tables
 
@@ -607,6 +607,16 @@ FROM c GROUP BY cell_x, cell_y
 """
 
 
+def greedy_marker_clusters(
+    events: DataFrame, zoom: int = DEFAULT_ZOOM, radius_px: float = 80.0, tile_px: int = 512
+) -> DataFrame:
+    """Marker clusters of located current events as a map viewer builds
+    them: in event order, each point joins the first cluster centre within
+    ``radius_px`` screen pixels at ``zoom``, else starts a new cluster."""
+    cur = current_events(events.select("data_id", "upload_ts", "latitude", "longitude", "fatalities"))
+    return greedy_clusters(cur, zoom, radius_px, tile_px)
+
+
 # --- runners: read the raw tables from a folder and run the query ----------------
 
 
@@ -692,3 +702,7 @@ def run_deadliest_locations(spark, data_dir, n=10):
 
 def run_event_clusters(spark, data_dir, zoom=DEFAULT_ZOOM, cell_px=80):
     return event_clusters(_events(spark, data_dir), zoom, cell_px)
+
+
+def run_greedy_marker_clusters(spark, data_dir, zoom=DEFAULT_ZOOM, radius_px=80.0):
+    return greedy_marker_clusters(_events(spark, data_dir), zoom, radius_px)
