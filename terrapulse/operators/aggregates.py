@@ -53,3 +53,45 @@ def sum_by(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 def has_data(df: DataFrame, cols: list[str]) -> Column:
     """Aggregate that is true when any of ``cols`` holds a value in any row."""
     return F.count(F.coalesce(*[F.col(c) for c in cols])) > 0
+
+
+def mean_nonzero_columns(df: DataFrame, keys: list[str] | tuple = ()) -> DataFrame:
+    """The non-zero mean of every non-key column of a wide table, per key or
+    over the whole table, in one aggregate."""
+    cols = [c for c in df.columns if c not in keys]
+    aggs = [mean_nonzero(F.col(f"`{c}`")).alias(c) for c in cols]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def grand_total(df: DataFrame, col: str, out: str = "total") -> DataFrame:
+    """One row: the sum of the non-missing values of ``col`` (0 if none)."""
+    return df.agg(sum_or_zero(F.col(col)).alias(out))
+
+
+def column_bounds(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: minimum and maximum of each column, skipping missing values."""
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
+    return df.agg(*aggs)
+
+
+def share_of_total(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Per ``key``: the sum of ``col`` and its share of the overall sum (null
+    when the overall sum is 0). The overall sum is a window over the grouped
+    table, which has one row per key."""
+    from pyspark.sql import Window
+
+    grouped = df.groupBy(key).agg(sum_or_zero(F.col(col)).alias(col))
+    total = F.sum(col).over(Window.partitionBy(F.lit(1)))
+    return grouped.withColumn("share", F.when(total != 0, F.col(col) / total))
+
+
+def hierarchy_totals(df: DataFrame, parent: str, child: str, col: str) -> DataFrame:
+    """Child totals and parent totals of ``col`` in one grouping-sets
+    aggregate; ``level`` says which is which (the child is null on parent rows)."""
+    sums = df.groupingSets([[parent, child], [parent]], parent, child).agg(
+        sum_or_zero(F.col(col)).alias(col), F.grouping(child).alias("__top")
+    )
+    level = F.when(F.col("__top") == 1, F.lit("parent")).otherwise(F.lit("child"))
+    return sums.select(parent, child, level.alias("level"), col)
