@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from terrapulse.constants import MONTH_NAMES
 
-
-def _month_number(token: Column) -> Column:
-    lowered = F.lower(token)
-    expr = F.when(token.rlike(r"^[0-9]{1,2}$"), token.cast("int"))
-    for full, short, number in MONTH_NAMES:
-        expr = expr.when(lowered.isin(full, short), F.lit(number))
-    return expr
+_SEPARATORS = r"[ \-/.]+"
+_MONTH_NUMBERS = {name: number for full, short, number in MONTH_NAMES for name in (full, short)}
+_MONTH_WORDS = "|".join(sorted(_MONTH_NUMBERS, key=len, reverse=True))
+# The separator-normalised text must be exactly: day, month (number or name), four-digit year.
+_SHAPE = rf"(?i)^[0-9]{{1,2}} ([0-9]{{1,2}}|{_MONTH_WORDS}) [0-9]{{4}}$"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -24,23 +22,14 @@ def parse_day_first(text: Column) -> Column:
     month name (full or three letters, any case), the year four digits.
     Impossible days ('31/02/2015'), two-digit years and anything else give null.
     Examples: '30 June 2018', '30-Jun-2018', '5  Mar. 2014', '01/02/2018'.
+
+    The text is normalised to 'd M yyyy' with one regular expression, checked
+    against the accepted shape, and read with a strict 'yyyy-M-d' parser that
+    rejects days the month does not have; every step is a built-in expression.
     """
-    parts = F.filter(F.split(text, r"[ \-/.]+"), lambda t: t != F.lit(""))
-    day_t, month_t, year_t = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    day = F.when(day_t.rlike(r"^[0-9]{1,2}$"), day_t.cast("int"))
-    month = _month_number(month_t)
-    year = F.when(year_t.rlike(r"^[0-9]{4}$"), year_t.cast("int"))
-    ok = (
-        (F.size(parts) == 3)
-        & day.between(1, 31)
-        & month.between(1, 12)
-        & year.isNotNull()
-    )
-    # Inputs to make_date are kept in range so no row can raise; rows that are
-    # not ok are nulled by the outer when.
-    safe_year = F.coalesce(year, F.lit(2000))
-    safe_month = F.when(month.between(1, 12), month).otherwise(F.lit(1))
-    safe_day = F.when(day.between(1, 31), day).otherwise(F.lit(1))
-    month_days = F.dayofmonth(F.last_day(F.make_date(safe_year, safe_month, F.lit(1))))
-    valid = F.coalesce(ok, F.lit(False)) & (safe_day <= month_days)
-    return F.when(valid, F.make_date(safe_year, safe_month, F.least(safe_day, month_days)))
+    normalised = F.trim(F.regexp_replace(text, _SEPARATORS, " "))
+    parts = F.split(normalised, " ")
+    names = F.create_map(*[x for k, v in _MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(str(v)))])
+    month = F.coalesce(names[F.lower(F.get(parts, 1))], F.get(parts, 1))
+    canonical = F.concat_ws("-", F.get(parts, 2), month, F.get(parts, 0))
+    return F.when(normalised.rlike(_SHAPE), F.try_to_date(canonical, "yyyy-M-d"))

@@ -3,7 +3,8 @@
 Ranking with ties is done without a single-partition window over all rows:
 
 1. the n best values are found with a distributed ``orderBy().limit(n)``
-   (per-partition top-n, then a merge of at most n rows per partition);
+   (per-partition top-n, then a merge of at most n rows per partition),
+   written as a scalar subquery so no value travels through Python;
 2. rows at or beyond the cut value are kept -- every row that can rank <= n;
 3. their ranks come from counts per distinct surviving value (at most n of
    them), broadcast back to the rows.
@@ -29,17 +30,17 @@ def rank_with_ties(
     rank_col: str = "rank",
 ) -> DataFrame:
     """Rows whose rank is at most ``n``; rank is 1 plus the number of rows with
-    a strictly better value. Rows with a null value never rank; n = 0 gives none."""
+    a strictly better value. Rows with a null value never rank; n = 0 gives none.
+
+    The cut is a scalar subquery of the same plan, so the input's shuffles are
+    computed once and reused by the subquery and the main query."""
     ranked_input = df.where(F.col(col).isNotNull())
     if n <= 0:
         return ranked_input.withColumn(rank_col, F.lit(1)).limit(0)
     order = F.col(col).desc() if descending else F.col(col).asc()
-    cut_rows = ranked_input.select(col).orderBy(order).limit(n)
-    cut = cut_rows.agg((F.min(col) if descending else F.max(col)).alias("cut")).first()["cut"]
-    if cut is None:
-        return ranked_input.withColumn(rank_col, F.lit(1)).limit(0)
-    keep = F.col(col) >= F.lit(cut) if descending else F.col(col) <= F.lit(cut)
-    survivors = ranked_input.where(keep)
+    best = ranked_input.select(col).orderBy(order).limit(n)
+    cut = best.agg((F.min(col) if descending else F.max(col)).alias("cut")).scalar()
+    survivors = ranked_input.where(F.col(col) >= cut if descending else F.col(col) <= cut)
     counts = survivors.groupBy(col).agg(F.count(F.lit(1)).alias(_CNT))
     # At most n distinct values survive, so this window and broadcast are bounded by n.
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

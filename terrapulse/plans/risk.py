@@ -45,8 +45,10 @@ SELECT * FROM w WHERE iso3 IN ({", ".join(f"'{c}'" for c in SAHEL_ISO3)})
 
 
 def _workbook_rows(cells: DataFrame, workbook: str | None) -> DataFrame:
-    chosen = workbook if workbook is not None else latest_workbook(cells)
-    return score_rows(cells.where(F.col("workbook") == F.lit(chosen)))
+    """Score rows of one workbook; by default the latest release (greatest
+    file name), found by a scalar subquery of the same plan."""
+    chosen = F.lit(workbook) if workbook is not None else latest_workbook(cells)
+    return score_rows(cells.where(F.col("workbook") == chosen))
 
 
 def prepare_risk_map(

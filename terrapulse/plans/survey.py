@@ -316,7 +316,7 @@ PARITY_BY_LOCATION_SQL = _parity_sql("")
 def parity_vs_literacy(survey: DataFrame, country: str | None = None, size_by: str = WOMEN_LITERACY) -> DataFrame:
     """Per region, primary and secondary parity next to the chosen literacy
     rate. Empty when no region has a value for either parity index or either
-    literacy rate. The guard is one aggregate row checked on the driver."""
+    literacy rate; the guard is a scalar subquery over the same aggregate."""
     if size_by not in (WOMEN_LITERACY, MEN_LITERACY):
         raise ValueError(f"size_by must be {WOMEN_LITERACY} or {MEN_LITERACY}")
     per_region = (
@@ -331,9 +331,10 @@ def parity_vs_literacy(survey: DataFrame, country: str | None = None, size_by: s
         )
     )
     guard_cols = ["primary_parity", "secondary_parity", "__w", "__m"]
-    has_any = per_region.agg(F.count(F.coalesce(*[F.col(c) for c in guard_cols])).alias("n")).first()["n"] > 0
-    out = per_region.select("country_name", "location", "primary_parity", "secondary_parity", "literacy")
-    return out if has_any else out.limit(0)
+    has_any = per_region.agg((F.count(F.coalesce(*[F.col(c) for c in guard_cols])) > 0).alias("h")).scalar()
+    return per_region.where(has_any).select(
+        "country_name", "location", "primary_parity", "secondary_parity", "literacy"
+    )
 
 
 PARITY_VS_LITERACY_SQL = f"""

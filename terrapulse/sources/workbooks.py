@@ -64,6 +64,7 @@ def score_rows(cells: DataFrame, sheet: str = RISK_SCORE_SHEET, countries=SAHEL_
     )
 
 
-def latest_workbook(cells: DataFrame, sheet: str = RISK_SCORE_SHEET) -> str | None:
-    """Name of the most recent workbook release (greatest file name)."""
-    return cells.where(F.col("sheet") == F.lit(sheet)).agg(F.max("workbook").alias("w")).first()["w"]
+def latest_workbook(cells: DataFrame, sheet: str = RISK_SCORE_SHEET) -> F.Column:
+    """Name of the most recent workbook release (greatest file name), as a
+    scalar subquery."""
+    return cells.where(F.col("sheet") == F.lit(sheet)).agg(F.max("workbook").alias("w")).scalar()
