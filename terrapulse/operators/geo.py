@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.functions import geometry as G
@@ -12,17 +12,20 @@ from terrapulse.operators.aggregates import sum_or_zero
 from terrapulse.operators.joins import bounded_broadcast
 
 
-def round_step(lo: Column, hi: Column, n: int = 5) -> Column:
+def round_step(lo: float, hi: float, n: int = 5) -> float:
     """Class width: (hi - lo) / n written r * 10^k with 1 <= r < 10, then
     10^k times 1, 2, 5 or 10 for r up to 1.4, 2.8, 7 or above."""
-    d = (hi - lo) / F.lit(float(n))
-    k0 = F.floor(F.log10(d))
-    r0 = d / F.pow(F.lit(10.0), k0)
-    # Guard against log10 landing just beside a power of ten.
-    k = F.when(r0 < 1, k0 - 1).when(r0 >= 10, k0 + 1).otherwise(k0)
-    r = d / F.pow(F.lit(10.0), k)
-    factor = F.when(r <= 1.4, F.lit(1.0)).when(r <= 2.8, F.lit(2.0)).when(r <= 7, F.lit(5.0)).otherwise(F.lit(10.0))
-    return factor * F.pow(F.lit(10.0), k)
+    d = (hi - lo) / n
+    k = math.floor(math.log10(d))
+    r = d / 10.0**k
+    if r < 1:  # guard against log10 rounding just below a power of ten
+        k -= 1
+        r = d / 10.0**k
+    elif r >= 10:
+        k += 1
+        r = d / 10.0**k
+    factor = 1 if r <= 1.4 else 2 if r <= 2.8 else 5 if r <= 7 else 10
+    return factor * 10.0**k
 
 
 def class_breaks(df: DataFrame, value_col: str, n: int = 5) -> DataFrame:
@@ -32,35 +35,35 @@ def class_breaks(df: DataFrame, value_col: str, n: int = 5) -> DataFrame:
     The bounds are lo = floor(min / step) * step and hi = ceil(max / step) *
     step; classes count from 1, include their lower bound, and the last also
     includes hi. A constant column is class 1 with both bounds at the value.
-    Null values, or a column with no values, get null classes. The minimum and
-    maximum are scalar subqueries of the same plan.
+    Null values, or a column with no values, get null classes. Only the two
+    bounds travel to the driver (one small aggregate job); the class of every
+    row is then a plain projection with literal constants.
     """
-    bounds = df.agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi"))
-    vmin = bounds.select("lo").scalar()
-    vmax = bounds.select("hi").scalar()
+    bounds = df.agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi")).first()
+    vmin, vmax = bounds["lo"], bounds["hi"]
     v = F.col(value_col)
+    if vmin is None:
+        null_d = F.lit(None).cast("double")
+        return df.withColumns({"class": F.lit(None).cast("int"), "class_lo": null_d, "class_hi": null_d})
+    if vmin == vmax:
+        return df.withColumns(
+            {
+                "class": F.when(v.isNotNull(), F.lit(1)),
+                "class_lo": F.when(v.isNotNull(), F.lit(float(vmin))),
+                "class_hi": F.when(v.isNotNull(), F.lit(float(vmax))),
+            }
+        )
     step = round_step(vmin, vmax, n)
-    glo = F.floor(vmin / step) * step
-    ghi = F.ceil(vmax / step) * step
-    n_classes = F.round((ghi - glo) / step)
-    cls = (
-        F.when(v.isNull(), F.lit(None))
-        .when(vmax == vmin, F.lit(1))
-        .otherwise(F.least(F.floor((v - glo) / step) + 1, n_classes))
-        .cast("int")
-    )
-    out = df.withColumn("class", cls)
-    flat = vmax == vmin
-    return out.withColumns(
+    lo = math.floor(vmin / step) * step
+    hi = math.ceil(vmax / step) * step
+    n_classes = int(round((hi - lo) / step))
+    cls = F.when(
+        v.isNotNull(), F.least(F.floor((v - F.lit(lo)) / F.lit(step)) + 1, F.lit(n_classes))
+    ).cast("int")
+    return df.withColumn("class", cls).withColumns(
         {
-            "class_lo": F.when(F.col("class").isNull(), F.lit(None))
-            .when(flat, vmin)
-            .otherwise(glo + (F.col("class") - 1) * step)
-            .cast("double"),
-            "class_hi": F.when(F.col("class").isNull(), F.lit(None))
-            .when(flat, vmax)
-            .otherwise(glo + F.col("class") * step)
-            .cast("double"),
+            "class_lo": F.lit(lo) + (F.col("class") - 1) * F.lit(step),
+            "class_hi": F.lit(lo) + F.col("class") * F.lit(step),
         }
     )
 
