@@ -89,6 +89,26 @@ def run_ingest_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid").select(*BOUNDARY_COLUMNS, "n_vertices")
 
 
+# --- files as delivered ---------------------------------------------------------------
+
+
+def ingest_risk_workbook_files(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Read the score sheet of every workbook file in ``folder`` and write
+    the risk score table (one row per scored region of the listed countries)."""
+    from terrapulse.constants import RISK_SCORE_SHEET
+    from terrapulse.sources.xlsx import read_workbook_cells
+
+    write_prepared(ingest_risk_workbooks(read_workbook_cells(spark, folder, [RISK_SCORE_SHEET])), out_path)
+
+
+def ingest_boundary_files(spark: SparkSession, folder: str, out_path: str, quarantine_path: str) -> None:
+    """Read every polygon shapefile in ``folder`` and write the boundary
+    table, setting aside unusable outlines with the reason."""
+    from terrapulse.sources.shapefile import boundaries_from_shapefiles
+
+    ingest_boundaries(boundaries_from_shapefiles(spark, folder), out_path, quarantine_path)
+
+
 # --- refresh ------------------------------------------------------------------------------
 
 

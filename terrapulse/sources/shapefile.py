@@ -1,0 +1,142 @@
+"""Reading polygon shapefiles (.shp geometry with .dbf attributes).
+
+A folder of shapefiles becomes one table with one row per feature. The
+``.shp`` and ``.dbf`` files are read with Spark's ``binaryFile`` source,
+paired on their path stem, and decoded by a pandas function per pair; a
+single shapefile must fit in a task's memory. Only polygon shapes are read
+(types 5, 15 and 25, x and y only); other shapes give a null geometry.
+Rings are grouped into polygons by orientation: a clockwise ring starts a
+polygon and counter-clockwise rings are its holes.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import struct
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from terrapulse.sources.schemas import ADMIN_BOUNDARIES, GEOMETRY
+
+FEATURES = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("feature_no", T.LongType()),
+        T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("geometry", GEOMETRY),
+    ]
+)
+
+POLYGON_TYPES = (5, 15, 25)
+
+
+def _signed_area(ring: list[list[float]]) -> float:
+    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(ring, ring[1:])) / 2.0
+
+
+def shp_geometries(content: bytes) -> list[list | None]:
+    """Polygons of every record of a .shp file, in record order."""
+    out: list[list | None] = []
+    pos, end = 100, len(content)
+    while pos + 8 <= end:
+        _, words = struct.unpack(">ii", content[pos : pos + 8])
+        rec = content[pos + 8 : pos + 8 + 2 * words]
+        pos += 8 + 2 * words
+        shape = struct.unpack("<i", rec[:4])[0] if len(rec) >= 4 else 0
+        if shape not in POLYGON_TYPES:
+            out.append(None)
+            continue
+        n_parts, n_points = struct.unpack("<ii", rec[36:44])
+        starts = list(struct.unpack(f"<{n_parts}i", rec[44 : 44 + 4 * n_parts]))
+        off = 44 + 4 * n_parts
+        xy = struct.unpack(f"<{2 * n_points}d", rec[off : off + 16 * n_points])
+        points = [[xy[2 * i], xy[2 * i + 1]] for i in range(n_points)]
+        polygons: list[list] = []
+        for a, b in zip(starts, starts[1:] + [n_points]):
+            ring = points[a:b]
+            if _signed_area(ring) < 0 or not polygons:
+                polygons.append([ring])
+            else:
+                polygons[-1].append(ring)
+        out.append(polygons)
+    return out
+
+
+def _decode(raw: bytes) -> str:
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
+
+
+def dbf_records(content: bytes) -> list[dict[str, str | None]]:
+    """Attribute records of a .dbf file (deleted records included, to stay
+    aligned with the shapes); names are lower-cased, empty values are null."""
+    n_records = struct.unpack("<I", content[4:8])[0]
+    header_len, record_len = struct.unpack("<HH", content[8:12])
+    fields, pos = [], 32
+    while pos < header_len - 1 and content[pos] != 0x0D:
+        name = content[pos : pos + 11].split(b"\x00")[0].decode("ascii", "replace").strip().lower()
+        fields.append((name, content[pos + 16]))
+        pos += 32
+    out = []
+    for i in range(n_records):
+        rec = content[header_len + i * record_len : header_len + (i + 1) * record_len]
+        values, off = {}, 1
+        for name, width in fields:
+            text = _decode(rec[off : off + width]).strip()
+            values[name] = text or None
+            off += width
+        out.append(values)
+    return out
+
+
+def read_shapefiles(spark: SparkSession, path: str) -> DataFrame:
+    """One row per feature of every shapefile under ``path``: the source
+    stem, the feature number, its attributes as text and its polygons."""
+
+    def files(ext: str, alias: str) -> DataFrame:
+        raw = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}").load(path)
+        stem = F.regexp_replace(F.col("path"), rf"\.{ext}$", "")
+        return raw.select(stem.alias("source"), F.col("content").alias(alias))
+
+    pairs = files("shp", "shp").join(files("dbf", "dbf"), "source", "left")
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for source, shp, dbf in zip(batch["source"], batch["shp"], batch["dbf"]):
+                shapes = shp_geometries(bytes(shp))
+                attrs = dbf_records(bytes(dbf)) if dbf is not None else [{} for _ in shapes]
+                yield pd.DataFrame(
+                    {
+                        "source": [posixpath.basename(source)] * len(shapes),
+                        "feature_no": list(range(1, len(shapes) + 1)),
+                        "attributes": attrs[: len(shapes)] + [{}] * (len(shapes) - len(attrs)),
+                        "geometry": shapes,
+                    }
+                )
+
+    return pairs.mapInPandas(decode, FEATURES)
+
+
+def boundaries_from_shapefiles(spark: SparkSession, path: str) -> DataFrame:
+    """Region outlines in the boundary table's columns, from shapefiles whose
+    attributes include admin, adm0_a3, name, name_fr, region_sub, latitude
+    and longitude. feature_id is a stable hash of the source and feature number."""
+    features = read_shapefiles(spark, path)
+    attr = F.col("attributes")
+    cols = []
+    for field in ADMIN_BOUNDARIES.fields:
+        if field.name == "feature_id":
+            cols.append(F.xxhash64("source", "feature_no").alias("feature_id"))
+        elif field.name == "geometry":
+            cols.append(F.col("geometry"))
+        elif isinstance(field.dataType, T.DoubleType):
+            cols.append(attr[field.name].try_cast("double").alias(field.name))
+        else:
+            cols.append(attr[field.name].alias(field.name))
+    return features.select(*cols)

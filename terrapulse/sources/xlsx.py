@@ -1,0 +1,106 @@
+"""Reading spreadsheet workbooks (.xlsx) into a table of cells.
+
+A folder of workbooks becomes one table with one row per non-empty cell:
+workbook (file name), sheet, row_no, col_no, cell_ref, cell_type ('s' text,
+'n' number, 'b' boolean, 'e' error) and cell_text. Files are read with
+Spark's ``binaryFile`` source and unpacked by a pandas function per batch of
+files, so the work spreads over the cluster one file per row; a single
+workbook must fit in a task's memory.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from terrapulse.sources.schemas import RISK_CELLS
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+CELL_COLUMNS = [f.name for f in RISK_CELLS.fields]
+
+
+def column_number(letters: str) -> int:
+    """'A' -> 1, 'Z' -> 26, 'AA' -> 27."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _text_of(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return [_text_of(si) for si in root.iter(f"{_MAIN}si")]
+
+
+def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    out = []
+    for sheet in book.iter(f"{_MAIN}sheet"):
+        target = targets.get(sheet.get(f"{_REL}id"), "")
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        out.append((sheet.get("name"), path))
+    return out
+
+
+def workbook_cells(name: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
+    """Cells of one workbook as tuples in the cell table's column order."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        strings = _shared_strings(z)
+        for sheet_name, part in _sheet_paths(z):
+            if sheets is not None and sheet_name not in sheets:
+                continue
+            with z.open(part) as fh:
+                for _, elem in ET.iterparse(fh):
+                    if elem.tag != f"{_MAIN}c":
+                        continue
+                    ref = elem.get("r") or ""
+                    m = _REF.match(ref)
+                    kind = elem.get("t", "n")
+                    v = elem.find(f"{_MAIN}v")
+                    if kind == "s" and v is not None:
+                        text, ctype = strings[int(v.text)], "s"
+                    elif kind == "inlineStr":
+                        is_node = elem.find(f"{_MAIN}is")
+                        text, ctype = (_text_of(is_node) if is_node is not None else None), "s"
+                    elif kind == "str":
+                        text, ctype = (v.text if v is not None else None), "s"
+                    else:
+                        text, ctype = (v.text if v is not None else None), kind
+                    elem.clear()
+                    if text is None or text == "" or m is None:
+                        continue
+                    yield (name, sheet_name, int(m.group(2)), column_number(m.group(1)), ref, ctype, text)
+
+
+def read_workbook_cells(spark: SparkSession, path: str, sheets: list[str] | None = None) -> DataFrame:
+    """Every non-empty cell of every workbook matching ``path`` (a file,
+    folder or glob), optionally restricted to the named sheets."""
+    wanted = set(sheets) if sheets else None
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p, content in zip(batch["path"], batch["content"]):
+                rows = list(workbook_cells(posixpath.basename(p), bytes(content), wanted))
+                yield pd.DataFrame(rows, columns=CELL_COLUMNS).astype({"row_no": "int32", "col_no": "int32"})
+
+    return files.mapInPandas(unpack, RISK_CELLS)

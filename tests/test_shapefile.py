@@ -1,0 +1,65 @@
+"""Shapefile reading: a small polygon shapefile written here (regions and
+values made up for the test) is read back into outlines."""
+
+import os
+import struct
+
+from terrapulse.sources.boundaries import check_outlines
+from terrapulse.sources.shapefile import boundaries_from_shapefiles
+
+FIELDS = [("ADMIN", 20), ("ADM0_A3", 3), ("NAME", 20), ("NAME_FR", 20), ("REGION_SUB", 10), ("LATITUDE", 12),
+          ("LONGITUDE", 12)]
+
+
+def _polygon_record(rings):
+    pts = [p for r in rings for p in r]
+    starts, k = [], 0
+    for r in rings:
+        starts.append(k)
+        k += len(r)
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    body = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), len(pts))
+    body += struct.pack(f"<{len(starts)}i", *starts)
+    body += b"".join(struct.pack("<2d", x, y) for x, y in pts)
+    return body
+
+
+def _write(folder, features):
+    records = b""
+    for i, (_, rings) in enumerate(features, start=1):
+        body = _polygon_record(rings) if rings else struct.pack("<i", 0)
+        records += struct.pack(">ii", i, len(body) // 2) + body
+    header = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(records)) // 2) + struct.pack("<2i", 1000, 5)
+    header += struct.pack("<8d", 0, 0, 0, 0, 0, 0, 0, 0)
+    with open(os.path.join(folder, "regions.shp"), "wb") as f:
+        f.write(header + records)
+    rec_len = 1 + sum(w for _, w in FIELDS)
+    head_len = 32 + 32 * len(FIELDS) + 1
+    dbf = struct.pack("<4BIHH20x", 3, 124, 1, 1, len(features), head_len, rec_len)
+    for name, width in FIELDS:
+        dbf += name.encode().ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([width, 0]) + b"\x00" * 14
+    dbf += b"\x0d"
+    for attrs, _ in features:
+        dbf += b" " + b"".join(str(attrs.get(n, "")).encode("utf-8").ljust(w)[:w] for n, w in FIELDS)
+    with open(os.path.join(folder, "regions.dbf"), "wb") as f:
+        f.write(dbf)
+
+
+def test_shapefile_round_trip(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "shapes")
+    os.makedirs(folder)
+    outer = [[0.0, 0.0], [0.0, 2.0], [2.0, 2.0], [2.0, 0.0], [0.0, 0.0]]  # clockwise
+    hole = [[0.5, 0.5], [1.0, 0.5], [1.0, 1.0], [0.5, 0.5]]  # counter-clockwise
+    island = [[5.0, 5.0], [5.0, 6.0], [6.0, 6.0], [5.0, 5.0]]  # clockwise
+    features = [
+        ({"ADMIN": "Mali", "ADM0_A3": "MLI", "NAME": "Centre", "LATITUDE": "1.5", "LONGITUDE": "1.0"}, [outer, hole, island]),
+        ({"ADMIN": "Chad", "ADM0_A3": "TCD", "NAME": "Lac", "NAME_FR": "Lac", "LATITUDE": "", "LONGITUDE": "3"}, []),
+    ]
+    _write(folder, features)
+    rows = sorted(boundaries_from_shapefiles(spark, folder).collect(), key=lambda r: r.name)
+    centre, lac = rows[0], rows[1]
+    assert (centre.admin, centre.adm0_a3, centre.latitude, centre.longitude) == ("Mali", "MLI", 1.5, 1.0)
+    assert centre.geometry == [[outer, hole], [island]]
+    assert lac.geometry is None and lac.latitude is None and lac.name_fr == "Lac"
+    checked = {r.name: r.problem for r in check_outlines(boundaries_from_shapefiles(spark, folder)).collect()}
+    assert checked == {"Centre": None, "Lac": "missing geometry"}

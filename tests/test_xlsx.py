@@ -1,0 +1,68 @@
+"""Workbook reading: a small workbook built here (its content is made up for
+the test) is read into cells and turned into score rows."""
+
+import os
+import zipfile
+
+from terrapulse.sources.workbooks import score_rows
+from terrapulse.sources.xlsx import column_number, read_workbook_cells
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def _sheet(rows):
+    out = []
+    for r, cells in rows:
+        cs = "".join(cells)
+        out.append(f'<row r="{r}">{cs}</row>')
+    return f'<?xml version="1.0"?><worksheet {NS}><sheetData>{"".join(out)}</sheetData></worksheet>'
+
+
+def _write_workbook(path):
+    strings = ["COUNTRY", "ISO3", "ADMIN1", "RISK", "% of population", "% of population", "Mali", "MLI", "Centre ",
+               "(0-10)", "Chad", "TCD", "Lac"]
+    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+    scores = _sheet([
+        (1, ['<c r="A1" t="s"><v>0</v></c>', '<c r="B1" t="s"><v>1</v></c>', '<c r="C1" t="s"><v>2</v></c>',
+             '<c r="D1" t="s"><v>3</v></c>', '<c r="E1" t="s"><v>4</v></c>', '<c r="F1" t="s"><v>5</v></c>']),
+        (2, ['<c r="D2" t="s"><v>9</v></c>']),
+        (3, ['<c r="A3" t="s"><v>6</v></c>', '<c r="B3" t="s"><v>7</v></c>', '<c r="C3" t="s"><v>8</v></c>',
+             '<c r="D3"><v>6.1000000000000005</v></c>', '<c r="E3"><v>3.5E-2</v></c>']),
+        (4, ['<c r="A4" t="inlineStr"><is><t>Chad</t></is></c>', '<c r="B4" t="s"><v>11</v></c>',
+             '<c r="C4" t="s"><v>12</v></c>', '<c r="D4" t="str"><v>x</v></c>']),
+    ])
+    notes = _sheet([(1, ['<c r="A1" t="inlineStr"><is><t>notes</t></is></c>'])])
+    book = (f'<?xml version="1.0"?><workbook {NS} {RNS}><sheets>'
+            '<sheet name="Read me" sheetId="1" r:id="rId1"/><sheet name="Scores (a-z)" sheetId="2" r:id="rId2"/>'
+            "</sheets></workbook>")
+    rels = ('<?xml version="1.0"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="ws"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet2.xml" Type="ws"/></Relationships>')
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", f'<?xml version="1.0"?><sst {NS}>{sst}</sst>')
+        z.writestr("xl/worksheets/sheet1.xml", notes)
+        z.writestr("xl/worksheets/sheet2.xml", scores)
+
+
+def test_column_numbers():
+    assert [column_number(c) for c in ("A", "Z", "AA", "AZ", "BA")] == [1, 26, 27, 52, 53]
+
+
+def test_workbook_to_cells_and_scores(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "books")
+    os.makedirs(folder)
+    _write_workbook(os.path.join(folder, "risk_2020.xlsx"))
+    cells = read_workbook_cells(spark, folder)
+    got = {(r.sheet, r.cell_ref): (r.cell_type, r.cell_text) for r in cells.collect()}
+    assert got[("Read me", "A1")] == ("s", "notes")
+    assert got[("Scores (a-z)", "D3")] == ("n", "6.1000000000000005")
+    assert got[("Scores (a-z)", "A4")] == ("s", "Chad")
+    assert all(r.workbook == "risk_2020.xlsx" for r in cells.collect())
+    rows = {r.iso3: r for r in score_rows(cells).collect()}
+    assert rows["MLI"].admin1 == "Centre " and abs(rows["MLI"].risk - 6.1) < 1e-9
+    assert rows["TCD"].risk is None
+    only_scores = read_workbook_cells(spark, folder, sheets=["Scores (a-z)"])
+    assert {r.sheet for r in only_scores.collect()} == {"Scores (a-z)"}
