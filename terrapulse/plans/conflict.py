@@ -617,6 +617,76 @@ def greedy_marker_clusters(
     return greedy_clusters(cur, zoom, radius_px, tile_px)
 
 
+# --- cleaning views -------------------------------------------------------------------
+
+
+def _type_key(col):
+    """Spelling-insensitive key of an event type: trimmed, inner runs of white
+    space made single, lower case."""
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def fatality_trend_by_canonical_type(events: DataFrame) -> DataFrame:
+    """Fatalities and events per year and event type, with case and spacing
+    variants of a type folded together under its most frequent spelling
+    (ties to the smallest text); ``spellings`` counts the variants folded in.
+
+    Spellings are counted first (one row per distinct spelling), so choosing
+    the canonical one is a window over a table the size of the type list."""
+    cur = current_events(events.select("data_id", "upload_ts", "year", "event_type", "fatalities")).withColumn(
+        "__key", _type_key(F.col("event_type"))
+    )
+    spellings = cur.groupBy("__key", "event_type").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy("__key").orderBy(F.col("__n").desc(), "event_type")
+    canonical = spellings.select(
+        "__key",
+        "event_type",
+        F.first("event_type").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("canonical"),
+        F.count(F.lit(1)).over(Window.partitionBy("__key")).alias("spellings"),
+    )
+    folded = cur.join(F.broadcast(canonical.select("__key", "event_type", "canonical", "spellings")), ["__key", "event_type"])
+    return folded.groupBy("year", F.col("canonical").alias("event_type")).agg(
+        sum_or_zero(_fat()).alias("fatalities"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.max("spellings").alias("spellings"),
+    )
+
+
+FATALITY_TREND_BY_CANONICAL_TYPE_SQL = f"""
+WITH {CURRENT_EVENTS_CTE},
+c AS (SELECT *, lower(trim(regexp_replace(event_type, '\\s+', ' ', 'g'))) AS k FROM current_events),
+s AS (SELECT k, event_type, count(*) AS n FROM c GROUP BY ALL),
+t AS (SELECT k, event_type,
+        first(event_type ORDER BY n DESC, event_type) OVER (PARTITION BY k) AS canonical,
+        count(*) OVER (PARTITION BY k) AS spellings FROM s)
+SELECT c.year, t.canonical AS event_type, coalesce(sum(c.fatalities), 0)::BIGINT AS fatalities,
+       count(*) AS n_events, max(t.spellings) AS spellings
+FROM c JOIN t ON c.k = t.k AND c.event_type = t.event_type GROUP BY c.year, t.canonical
+"""
+
+
+def source_outlets(events: DataFrame) -> DataFrame:
+    """Events and fatalities per news outlet. The source field lists outlets
+    joined by ';'; an event naming an outlet twice counts once for it."""
+    cur = current_events(events.select("data_id", "upload_ts", "source", "fatalities"))
+    outlets = F.array_distinct(
+        F.filter(F.transform(F.split(F.col("source"), ";"), lambda s: F.trim(s)), lambda s: s != F.lit(""))
+    )
+    return (
+        cur.select(F.explode(outlets).alias("outlet"), "fatalities")
+        .groupBy("outlet")
+        .agg(F.count(F.lit(1)).alias("n_events"), sum_or_zero(_fat()).alias("fatalities"))
+    )
+
+
+SOURCE_OUTLETS_SQL = f"""
+WITH {CURRENT_EVENTS_CTE},
+o AS (SELECT data_id, fatalities, unnest(list_distinct(list_filter(list_transform(string_split(source, ';'),
+        lambda s: trim(s)), lambda s: s <> ''))) AS outlet FROM current_events)
+SELECT outlet, count(*) AS n_events, coalesce(sum(fatalities), 0)::BIGINT AS fatalities FROM o GROUP BY outlet
+"""
+
+
 # --- runners: read the raw tables from a folder and run the query ----------------
 
 
@@ -706,3 +776,11 @@ def run_event_clusters(spark, data_dir, zoom=DEFAULT_ZOOM, cell_px=80):
 
 def run_greedy_marker_clusters(spark, data_dir, zoom=DEFAULT_ZOOM, radius_px=80.0):
     return greedy_marker_clusters(_events(spark, data_dir), zoom, radius_px)
+
+
+def run_fatality_trend_by_canonical_type(spark, data_dir):
+    return fatality_trend_by_canonical_type(_events(spark, data_dir))
+
+
+def run_source_outlets(spark, data_dir):
+    return source_outlets(_events(spark, data_dir))

@@ -178,6 +178,83 @@ SELECT * FROM n UNION ALL SELECT domain, value, 1 FROM b WHERE value IS NOT NULL
 """
 
 
+# Accented Latin letters and their plain forms, used to compare region names
+# written with and without accents.
+ACCENTED = "àáâäãåçèéêëìíîïñòóôöõùúûüýÿ"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
+MATCH_RULES = ("exact", "trimmed", "case", "accents")
+
+
+def _name_key(col, rule: str):
+    if rule == "exact":
+        return col
+    key = F.regexp_replace(col, r"^\s+|\s+$", "")
+    if rule == "trimmed":
+        return key
+    key = F.lower(key)
+    if rule == "case":
+        return key
+    return F.translate(key, ACCENTED, PLAIN)
+
+
+def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per (country, admin1) of current events: the outline name it matches
+    within the same country and the first rule that matches it -- exact,
+    after trimming white space, after also ignoring case, after also ignoring
+    accents -- or nulls when no outline matches; with the events concerned.
+
+    Events are first reduced to one row per region name; each rule is an
+    equi-join against a broadcast table of outline keys (one name per key),
+    so no region meets more than one outline per rule."""
+    regions = (
+        current_events(events.select("data_id", "upload_ts", "country", "admin1"))
+        .groupBy("country", "admin1")
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    out = regions
+    for rule in MATCH_RULES:
+        keys = (
+            boundaries.select(F.col("admin").alias("__c"), _name_key(F.col("name"), rule).alias("__k"), "name")
+            .groupBy("__c", "__k")
+            .agg(F.min("name").alias(f"__name_{rule}"))
+        )
+        out = out.join(
+            F.broadcast(keys),
+            (out["country"] == keys["__c"]) & (_name_key(out["admin1"], rule) == keys["__k"]),
+            "left",
+        ).drop("__c", "__k")
+    name = F.coalesce(*[F.col(f"__name_{r}") for r in MATCH_RULES])
+    rule = None
+    for r in MATCH_RULES:
+        cond = F.col(f"__name_{r}").isNotNull()
+        rule = F.when(cond, F.lit(r)) if rule is None else rule.when(cond, F.lit(r))
+    return out.select("country", "admin1", name.alias("outline_name"), rule.alias("rule"), "n_events")
+
+
+def _sql_key(col: str, rule: str) -> str:
+    if rule == "exact":
+        return col
+    key = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    if rule == "trimmed":
+        return key
+    key = f"lower({key})"
+    if rule == "case":
+        return key
+    return f"translate({key}, '{ACCENTED}', '{PLAIN}')"
+
+
+ADMIN_NAME_RECONCILIATION_SQL = f"""
+WITH {CURRENT_EVENTS_CTE},
+r AS (SELECT country, admin1, count(*) AS n_events FROM current_events GROUP BY ALL),
+{", ".join(f"k_{rule} AS (SELECT admin, {_sql_key('name', rule)} AS k, min(name) AS name FROM admin_boundaries GROUP BY ALL)" for rule in MATCH_RULES)},
+m AS (SELECT r.*, {", ".join(f"k_{rule}.name AS n_{rule}" for rule in MATCH_RULES)} FROM r
+      {" ".join(f"LEFT JOIN k_{rule} ON k_{rule}.admin = r.country AND k_{rule}.k = {_sql_key('r.admin1', rule)}" for rule in MATCH_RULES)})
+SELECT country, admin1, coalesce({", ".join(f"n_{rule}" for rule in MATCH_RULES)}) AS outline_name,
+  CASE {" ".join(f"WHEN n_{rule} IS NOT NULL THEN '{rule}'" for rule in MATCH_RULES)} END AS rule, n_events
+FROM m
+"""
+
+
 # --- runners ------------------------------------------------------------------------------
 
 
@@ -200,3 +277,7 @@ def run_events_in_outlines(spark, data_dir):
 
 def run_filter_domains(spark, data_dir):
     return filter_domains(tables.survey_values(spark, data_dir), tables.conflict_events(spark, data_dir))
+
+
+def run_admin_name_reconciliation(spark, data_dir):
+    return admin_name_reconciliation(tables.conflict_events(spark, data_dir), tables.admin_boundaries(spark, data_dir))

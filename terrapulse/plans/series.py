@@ -85,16 +85,18 @@ def sex_split_series(
     for one country, period and series fail the query."""
     picked = series.where((F.col("topic") == F.lit(topic)) & F.col("indicator").isin(female, male))
     picked = filter_optional(picked, "country_label", country)
+    v = F.col("value")
+    # One hash aggregate per cell: two different values (a missing value
+    # counting as a value) show as min != max, or as a mix of missing and present.
     cells = picked.groupBy("country_label", "period", "indicator").agg(
-        F.min(F.struct("value")).alias("lo"), F.max(F.struct("value")).alias("hi")
+        F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n_set"), F.count(F.lit(1)).alias("n")
     )
+    conflict = (F.col("lo") != F.col("hi")) | ((F.col("n_set") > 0) & (F.col("n_set") < F.col("n")))
     cells = cells.select(
         "country_label",
         "period",
         "indicator",
-        F.when(F.col("lo") != F.col("hi"), _conflict_error("country, period and series"))
-        .otherwise(F.col("lo")["value"])
-        .alias("value"),
+        F.when(conflict, _conflict_error("country, period and series")).otherwise(F.col("hi")).alias("value"),
     )
 
     def pick(code: str):

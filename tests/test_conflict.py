@@ -24,6 +24,8 @@ SQL_CASES = [
     ("deadliest_events", C.run_deadliest_events, C.DEADLIEST_EVENTS_SQL),
     ("deadliest_locations", C.run_deadliest_locations, C.DEADLIEST_LOCATIONS_SQL),
     ("event_clusters", C.run_event_clusters, C.EVENT_CLUSTERS_SQL),
+    ("fatality_trend_by_canonical_type", C.run_fatality_trend_by_canonical_type, C.FATALITY_TREND_BY_CANONICAL_TYPE_SQL),
+    ("source_outlets", C.run_source_outlets, C.SOURCE_OUTLETS_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ SQL_CASES = [
     ("conflict_vs_risk", X.run_conflict_vs_risk, X.CONFLICT_VS_RISK_SQL),
     ("survey_conflict_by_region", X.run_survey_conflict_by_region, X.SURVEY_CONFLICT_BY_REGION_SQL),
     ("filter_domains", X.run_filter_domains, X.FILTER_DOMAINS_SQL),
+    ("admin_name_reconciliation", X.run_admin_name_reconciliation, X.ADMIN_NAME_RECONCILIATION_SQL),
 ]
 
 
