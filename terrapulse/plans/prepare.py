@@ -25,8 +25,7 @@ from terrapulse.sources.boundaries import BOUNDARY_COLUMNS, check_outlines
 from terrapulse.sources.schemas import CONFLICT_EVENTS
 from terrapulse.sources.sinks import run_folder, write_prepared
 from terrapulse.sources.vulnerability import parse_vulnerability_lines
-from terrapulse.streaming.events import upsert_delivery
-from terrapulse.streaming.store import SnapshotTable
+from terrapulse.streaming.events import current_table, upsert_delivery
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +68,7 @@ def run_upsert_conflict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored result."""
     root = run_folder(spark, "current_events")
     upsert_delivery(spark, tables.conflict_events(spark, data_dir), root)
-    return SnapshotTable(spark, root).read().select(*EVENT_COLUMNS)
+    return current_table(spark, root).select(*EVENT_COLUMNS)
 
 
 # --- outlines ---------------------------------------------------------------------------
@@ -117,6 +116,7 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) -
     under ``out_dir``; returns one row per table with its path and row count."""
     out_dir = out_dir.rstrip("/")
     paths: dict[str, str] = {}
+    written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         paths[name] = f"{out_dir}/{name}"
@@ -125,8 +125,9 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) -
     ingest_conflict_events(spark, tables.table_path(data_dir, "conflict_events"), f"{out_dir}/conflict_events")
     paths["conflict_events"] = f"{out_dir}/conflict_events"
     current_root = f"{out_dir}/current_events"
-    version = upsert_delivery(spark, tables.conflict_events(spark, data_dir), current_root)
-    paths["current_events"] = SnapshotTable(spark, current_root).path(version)
+    upsert_delivery(spark, tables.conflict_events(spark, data_dir), current_root)
+    paths["current_events"] = current_root
+    written["current_events"] = current_table(spark, current_root)
     survey = tables.survey_values(spark, data_dir)
     put("survey", prepare_survey(survey, tables.country_names(spark, data_dir)))
     put("survey_map", prepare_survey_map(survey))
@@ -142,7 +143,8 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) -
 
     summary = None
     for name, path in paths.items():
-        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        table = written.get(name) or spark.read.parquet(path)
+        row = table.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows"
         )
         summary = row if summary is None else summary.unionByName(row)

@@ -15,13 +15,14 @@ from terrapulse.streaming.jobs import (
     fatality_trend_stream,
     weekly_totals_stream,
 )
+from terrapulse.streaming.events import current_table as stored_current_events
 from terrapulse.streaming.store import SnapshotTable
 
 EVENTS_GLOB = "conflict_events*.parquet"
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return SnapshotTable(spark, table_root).read().select(*[f.name for f in CONFLICT_EVENTS.fields])
+    return stored_current_events(spark, table_root).select(*[f.name for f in CONFLICT_EVENTS.fields])
 
 
 def trend_table(spark: SparkSession, root: str) -> DataFrame:

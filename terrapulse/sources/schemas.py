@@ -116,3 +116,8 @@ TABLES = {
     "country_names": COUNTRY_NAMES,
     "vulnerability_lines": VULNERABILITY_LINES,
 }
+
+# The current-event table: one row per data_id, event_date parsed to a date.
+CURRENT_EVENTS = T.StructType(
+    [T.StructField(f.name, T.DateType() if f.name == "event_date" else f.dataType) for f in CONFLICT_EVENTS.fields]
+)

@@ -12,11 +12,12 @@ from terrapulse.session import require_checkpoint_root
 def write_prepared(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a prepared table as Parquet, replacing what is at ``path``.
 
-    With ``partition_by`` each value gets its own folder (a null value goes
-    to the default partition), so later filters on those columns prune
+    The whole table is replaced, whatever the session's partition overwrite
+    mode. With ``partition_by`` each value gets its own folder (a null value
+    goes to the default partition), so later filters on those columns prune
     whole folders. Each task writes only the partitions it holds; no value is
     funnelled into a single task."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from terrapulse.operators.dedup import latest_per_key
 from terrapulse.plans.conflict import with_event_date
-from terrapulse.sources.schemas import CONFLICT_EVENTS
-from terrapulse.streaming.store import SnapshotTable
+from terrapulse.sources.schemas import CONFLICT_EVENTS, CURRENT_EVENTS
+from terrapulse.streaming.store import BucketedSnapshotTable
 
 CURRENT_COLUMNS = [f.name for f in CONFLICT_EVENTS.fields]
 STATE_COLUMNS = ["data_id", "upload_ts", "year", "event_type", "country", "admin1", "event_date", "fatalities"]
@@ -31,19 +31,39 @@ def merge_events(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return latest_per_key(both, ["data_id"], "upload_ts")
 
 
-def upsert_delivery(spark: SparkSession, delivery: DataFrame, table_root: str, version: int | None = None) -> int:
+def touched_buckets(store: BucketedSnapshotTable, delivery: DataFrame) -> list[int]:
+    """Buckets a delivery writes to: one number per key range, collected to
+    the driver (their count is bounded by the key range, not the row count)."""
+    return sorted(r[0] for r in delivery.select(store.bucket_of(store.key).alias("b")).distinct().collect())
+
+
+def upsert_delivery(
+    spark: SparkSession, delivery: DataFrame, table_root: str, version: int | None = None, width: int = 1_000_000
+) -> int:
     """Merge ``delivery`` into the stored current-event table and commit the
-    result as a new snapshot (``version``, or the next number). The base is
-    the latest committed snapshot below that number, so writing the same
-    version twice from the same delivery gives the same table."""
-    store = SnapshotTable(spark, table_root)
+    result as snapshot ``version`` (or the next number).
+
+    Only the key-range buckets the delivery touches are read and rewritten.
+    The base is the latest committed copy of each bucket below that number,
+    so writing the same version twice from the same delivery gives the same
+    table, and a replayed micro-batch is harmless."""
+    store = BucketedSnapshotTable(spark, table_root, "data_id", width)
     base_version = store.latest(below=version)
     target = version if version is not None else (base_version or 0) + 1
-    merged = merge_events(store.read(base_version), delivery)
+    buckets = touched_buckets(store, delivery)
+    base = None
+    if base_version is not None and buckets:
+        base = store.read(upto=base_version, buckets=buckets, schema=CURRENT_EVENTS)
+    merged = merge_events(base, delivery)
     store.write(merged, target)
     return target
 
 
+def current_table(spark: SparkSession, table_root: str, width: int = 1_000_000) -> DataFrame | None:
+    """The stored current-event table (latest committed copy of every bucket)."""
+    return BucketedSnapshotTable(spark, table_root, "data_id", width).read(schema=CURRENT_EVENTS)
+
+
 def newer_versions(state: DataFrame | None, delivery: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """(replaced, arriving): the stored state rows that a delivery replaces,
     and the delivery's newest version of each event that is newer than the

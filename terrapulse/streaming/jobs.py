@@ -14,16 +14,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from terrapulse.sources.schemas import CONFLICT_EVENTS
+from terrapulse.sources.schemas import CONFLICT_EVENTS, CURRENT_EVENTS
 from terrapulse.streaming.events import (
+    STATE_COLUMNS,
     apply_contributions,
     newer_versions,
     next_state,
     signed_contributions,
+    touched_buckets,
     upsert_delivery,
 )
-from terrapulse.streaming.store import SnapshotTable
+from terrapulse.streaming.store import BucketedSnapshotTable, SnapshotTable
+
+STATE_SCHEMA = T.StructType([f for f in CURRENT_EVENTS.fields if f.name in STATE_COLUMNS])
 
 TREND_KEYS = ["year", "event_type"]
 WEEK_KEYS = ["country", "admin1", "week_start"]
@@ -54,25 +59,28 @@ def current_events_stream(
     max_files: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    width: int = 1_000_000,
 ):
     """Keep the current-event table (one row per data_id, newest upload,
     parsed date) up to date from a delivery folder. Returns the running query."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_delivery(spark, batch, table_root, version=batch_id + 1)
+        upsert_delivery(spark, batch, table_root, version=batch_id + 1, width=width)
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
 
 
 class AggregateTables:
-    """Folders of one incremental aggregate: the narrow per-event state, the
-    totals per key, and (optionally) the per-batch updates of changed keys."""
+    """Folders of one incremental aggregate: the narrow per-event state
+    (bucketed by event id range), the totals per key, and optionally the
+    per-batch updates of changed keys."""
 
-    def __init__(self, root: str, with_updates: bool = False):
+    def __init__(self, root: str, with_updates: bool = False, width: int = 1_000_000):
         root = root.rstrip("/")
         self.state = f"{root}/state"
         self.totals = f"{root}/totals"
         self.updates = f"{root}/updates" if with_updates else None
+        self.width = width
 
 
 def aggregate_batch(
@@ -88,10 +96,17 @@ def aggregate_batch(
 
     Only events whose version is newer than the stored one move the totals:
     their stored contribution is subtracted and the new one added. Rows whose
-    key is incomplete (for example an unreadable date) contribute nothing."""
-    state_store = SnapshotTable(spark, tables.state)
+    key is incomplete (for example an unreadable date) contribute nothing.
+    The per-event state is read and rewritten only for the id ranges the
+    delivery touches; the totals table is small (one row per key)."""
+    state_store = BucketedSnapshotTable(spark, tables.state, "data_id", tables.width)
     totals_store = SnapshotTable(spark, tables.totals)
-    state = state_store.read(state_store.latest(below=version))
+    base = state_store.latest(below=version)
+    buckets = touched_buckets(state_store, batch)
+    # Only the buckets this delivery touches can hold versions it replaces.
+    state = None
+    if base is not None and buckets:
+        state = state_store.read(upto=base, buckets=buckets, schema=STATE_SCHEMA)
     totals = totals_store.read(totals_store.latest(below=version))
     replaced, arriving = newer_versions(state, batch)
 

@@ -1,8 +1,8 @@
 """Numbered table snapshots in one folder.
 
 A table lives under ``root`` as complete snapshots ``v=000001``,
-``v=000002``, ...; a snapshot counts once its write committed (the output
-committer's ``_SUCCESS`` marker). Writing snapshot N again replaces it with
+``v=000002``, ...; a snapshot counts once its write job finished and the
+``_COMMITTED`` marker was created after it. Writing snapshot N again replaces it with
 the same content when computed from the same inputs, which makes a replayed
 micro-batch harmless. Listing uses the Hadoop file system of the path, so the
 same code runs on local disk, HDFS or object stores.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 PREFIX = "v="
+MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -40,7 +41,7 @@ class SnapshotTable:
             name = status.getPath().getName()
             if not name.startswith(PREFIX):
                 continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
                 found.append(int(name[len(PREFIX):]))
         return sorted(found)
 
@@ -58,5 +59,80 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(self.path(v))
 
+    def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> None:
+        """Write snapshot ``version`` (replacing any earlier attempt) and mark
+        it committed once the write job has finished."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(version))
+        jvm, _, fs = _fs(self.spark, self.root)
+        fs.create(jvm.org.apache.hadoop.fs.Path(self.path(version), MARKER), True).close()
+
+
+BUCKET = "bucket"
+
+
+class BucketedSnapshotTable:
+    """A keyed table kept as copy-on-write buckets of a numeric key range.
+
+    Rows belong to bucket floor(key / width). Snapshot N (``v=N``) holds
+    only the buckets that changed at N, each as ``v=N/bucket=B``; the table
+    at N is, for every bucket, its copy in the latest committed snapshot at
+    or below N. A merge therefore reads and rewrites only the buckets its
+    delivery touches: with increasing event ids, new events and recent
+    revisions land in the newest buckets and old buckets are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "data_id", width: int = 1_000_000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.width = width
+        self._versions = SnapshotTable(spark, root)
+
+    def bucket_of(self, col):
+        from pyspark.sql import functions as F
+
+        return F.floor(F.col(col) / F.lit(self.width)).cast("long")
+
+    def versions(self) -> list[int]:
+        return self._versions.versions()
+
+    def latest(self, below: int | None = None) -> int | None:
+        return self._versions.latest(below)
+
+    def bucket_paths(self, upto: int | None = None) -> dict[int, str]:
+        """For every bucket, the folder of its latest committed copy at or
+        below ``upto`` (all committed snapshots when None)."""
+        jvm, _, fs = _fs(self.spark, self.root)
+        found: dict[int, str] = {}
+        for v in self.versions():
+            if upto is not None and v > upto:
+                continue
+            vpath = jvm.org.apache.hadoop.fs.Path(self._versions.path(v))
+            for status in fs.listStatus(vpath):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                    found[int(name.split("=", 1)[1])] = f"{self._versions.path(v)}/{name}"
+        return found
+
+    def read(
+        self, upto: int | None = None, buckets: list[int] | None = None, schema: StructType | None = None
+    ) -> DataFrame | None:
+        """The table as of snapshot ``upto`` (default: latest), optionally
+        only some buckets; None when nothing has been written."""
+        if not self.versions() or (upto is not None and self.latest(below=upto + 1) is None):
+            return None
+        paths = self.bucket_paths(upto)
+        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in set(buckets)]
+        if not chosen:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*chosen)
+
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        """Commit snapshot ``version`` holding the buckets present in ``df``."""
+        self._versions.write(df.withColumn(BUCKET, self.bucket_of(self.key)), version, partition_by=BUCKET)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from terrapulse.plans import prepare as P
 from terrapulse.plans import streams as ST
 from terrapulse.sources import tables
-from terrapulse.streaming.events import merge_events, upsert_delivery
+from terrapulse.streaming.events import current_table, merge_events, upsert_delivery
 from terrapulse.streaming.jobs import AggregateTables, aggregate_batch, current_events_stream
-from terrapulse.streaming.store import SnapshotTable
+from terrapulse.streaming.store import BucketedSnapshotTable, SnapshotTable
+
+WIDTH = 500  # small id ranges, so the odd tables span several buckets
 from tests.oracle import assert_same_as_sql
 
 
@@ -51,21 +53,35 @@ def test_upsert_laws(spark, odd_dir, scratch_dir):
     root = os.path.join(scratch_dir, "current")
     order = [2, 0, 1]
     for i in order:
-        upsert_delivery(spark, parts[i], root)
+        upsert_delivery(spark, parts[i], root, width=WIDTH)
     # Re-applying a delivery changes nothing.
-    upsert_delivery(spark, parts[0], root)
-    assert _rows(SnapshotTable(spark, root).read()) == once
+    upsert_delivery(spark, parts[0], root, width=WIDTH)
+    assert _rows(current_table(spark, root, WIDTH)) == once
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, odd_dir, scratch_dir):
+    events = tables.conflict_events(spark, odd_dir)
+    root = os.path.join(scratch_dir, "current")
+    upsert_delivery(spark, events.where(F.col("data_id") <= 3000), root, width=WIDTH)
+    late = events.where(F.col("data_id") > 3000)
+    upsert_delivery(spark, late, root, width=WIDTH)
+    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
+    written_at_2 = sorted(b for b, p in store.bucket_paths().items() if "v=000000002" in p)
+    assert written_at_2 == sorted({i // WIDTH for i in range(3001, 4201)})
+    assert _rows(current_table(spark, root, WIDTH)) == _rows(merge_events(None, events))
 
 
 def test_replayed_version_gives_same_snapshot(spark, odd_dir, scratch_dir):
     events = tables.conflict_events(spark, odd_dir)
     a, b = events.randomSplit([0.5, 0.5], seed=3)
     root = os.path.join(scratch_dir, "current")
-    upsert_delivery(spark, a, root, version=1)
-    upsert_delivery(spark, b, root, version=2)
-    first = _rows(SnapshotTable(spark, root).read(2))
-    upsert_delivery(spark, b, root, version=2)
-    assert _rows(SnapshotTable(spark, root).read(2)) == first
+    upsert_delivery(spark, a, root, version=1, width=WIDTH)
+    upsert_delivery(spark, b, root, version=2, width=WIDTH)
+    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
+    first = _rows(store.read(upto=2))
+    upsert_delivery(spark, b, root, version=2, width=WIDTH)
+    assert _rows(store.read(upto=2)) == first
+    assert _rows(store.read(upto=2)) == _rows(merge_events(None, events))
 
 
 def _write_deliveries(spark, data_dir, folder, n_files, seed):
@@ -98,11 +114,11 @@ def test_stream_with_restart_equals_upsert(spark, odd_dir, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     table, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
     _move_files(spark, staged[:3], source)
-    current_events_stream(spark, source, table, ckpt, max_files=1).awaitTermination()
+    current_events_stream(spark, source, table, ckpt, max_files=1, width=WIDTH).awaitTermination()
     _move_files(spark, staged[3:], source)
-    current_events_stream(spark, source, table, ckpt, max_files=2).awaitTermination()
+    current_events_stream(spark, source, table, ckpt, max_files=2, width=WIDTH).awaitTermination()
     expected = _rows(merge_events(None, tables.conflict_events(spark, odd_dir)))
-    assert _rows(SnapshotTable(spark, table).read()) == expected
+    assert _rows(current_table(spark, table, WIDTH)) == expected
 
 
 def test_stream_query_matches_sql(spark, sf001):
@@ -122,9 +138,9 @@ def test_aggregate_batches_in_pieces_equal_one_batch(spark, odd_dir, scratch_dir
     events = tables.conflict_events(spark, odd_dir)
     parts = events.randomSplit([0.3, 0.3, 0.4], seed=5)
     keys = ["year", "event_type"]
-    whole = AggregateTables(os.path.join(scratch_dir, "whole"), with_updates)
+    whole = AggregateTables(os.path.join(scratch_dir, "whole"), with_updates, WIDTH)
     aggregate_batch(spark, events, 1, whole, keys, threshold=10)
-    pieces = AggregateTables(os.path.join(scratch_dir, "pieces"), with_updates)
+    pieces = AggregateTables(os.path.join(scratch_dir, "pieces"), with_updates, WIDTH)
     for v, part in enumerate([parts[2], parts[0], parts[1], parts[0]], start=1):
         aggregate_batch(spark, part, v, pieces, keys, threshold=10)
     # Replaying the last batch rewrites the same snapshot.
