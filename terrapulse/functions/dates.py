@@ -14,6 +14,15 @@ _MONTH_WORDS = "|".join(sorted(_MONTH_NUMBERS, key=len, reverse=True))
 _SHAPE = rf"(?i)^[0-9]{{1,2}} ([0-9]{{1,2}}|{_MONTH_WORDS}) [0-9]{{4}}$"
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def parse_day_first(text: Column) -> Column:
     """Parse day-first date text into a date.
 
@@ -23,13 +32,22 @@ def parse_day_first(text: Column) -> Column:
     Impossible days ('31/02/2015'), two-digit years and anything else give null.
     Examples: '30 June 2018', '30-Jun-2018', '5  Mar. 2014', '01/02/2018'.
 
-    The text is normalised to 'd M yyyy' with one regular expression, checked
-    against the accepted shape, and read with a strict 'yyyy-M-d' parser that
-    rejects days the month does not have; every step is a built-in expression.
+    The text is normalised to 'd M yyyy' with one regular expression and
+    checked against the accepted shape; the day is then checked against the
+    length of its month (leap years included) before the date is built, so
+    every step is a plain built-in expression.
     """
     normalised = F.trim(F.regexp_replace(text, _SEPARATORS, " "))
     parts = F.split(normalised, " ")
-    names = F.create_map(*[x for k, v in _MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(str(v)))])
-    month = F.coalesce(names[F.lower(F.get(parts, 1))], F.get(parts, 1))
-    canonical = F.concat_ws("-", F.get(parts, 2), month, F.get(parts, 0))
-    return F.when(normalised.rlike(_SHAPE), F.try_to_date(canonical, "yyyy-M-d"))
+    names = F.create_map(*[x for k, v in _MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
+    token = F.get(parts, 1)
+    month = F.coalesce(names[F.lower(token)], token.try_cast("int"))
+    day = F.get(parts, 0).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
+    valid = (
+        normalised.rlike(_SHAPE)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+    )
+    return F.when(valid, F.make_date(year, month, day))
