@@ -12,6 +12,7 @@ from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
 from terrapulse.operators.dedup import current_events
 from terrapulse.operators.geo import points_in_outlines
+from terrapulse.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map
 from terrapulse.sources import tables
 from terrapulse.sources.boundaries import valid_outlines
@@ -114,16 +115,26 @@ FULL OUTER JOIN e ON s.country IS NOT DISTINCT FROM e.country AND s.region IS NO
 def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Every located current event with each valid outline containing its
     point (one row per pair), or one row with a null feature when none does;
-    name_matches compares the outline name with the delivered admin1."""
+    name_matches compares the outline name with the delivered admin1.
+
+    Many events share a place, so the exact test runs once per distinct
+    coordinate pair (a partial aggregate, which also absorbs a place holding
+    a large share of all events); the per-place answers are joined back,
+    broadcast when the number of places is checked to be small."""
     located = current_events(events.select("data_id", "upload_ts", "admin1", "latitude", "longitude")).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
+    places = located.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("__n")).drop("__n")
     outlines = valid_outlines(boundaries).select("feature_id", "name", "geometry")
-    # The exact test is compute-bound; spread the (narrow) located events evenly
-    # over the shuffle partitions so no task holds a hot place on its own.
-    spread = located.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    matched = points_in_outlines(spread, outlines, ["feature_id", "name"])
-    pairs = matched.select("data_id", "admin1", F.explode_outer("matches").alias("m"))
+    # The exact test is compute-bound; spread the places evenly over the
+    # shuffle partitions so every core takes a share.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matched = points_in_outlines(places.repartition(partitions), outlines, ["feature_id", "name"])
+    if row_count_at_most(places, BROADCAST_MAX_ROWS):
+        matched = F.broadcast(matched)
+    pairs = located.join(matched, ["latitude", "longitude"]).select(
+        "data_id", "admin1", F.explode_outer("matches").alias("m")
+    )
     return pairs.select(
         "data_id",
         F.col("m")["feature_id"].alias("feature_id"),
