@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor by the helpers below.
+# Largest table broadcast to every executor by the helpers below: a row
+# count, and a size measured as the length of the rows written as JSON text
+# (an overestimate of the in-memory size for numbers).
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -15,10 +18,27 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is checked to be small;
-    larger inputs are left to the planner (sort-merge or shuffled hash join)."""
-    if row_count_at_most(df, max_rows):
+def text_size_at_most(df: DataFrame, max_bytes: int) -> bool:
+    """True when the rows of ``df``, written as JSON, total at most
+    ``max_bytes`` characters."""
+    size = F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    total = df.agg(size.alias("n")).first()["n"]
+    return (total or 0) <= max_bytes
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Both checks: first the row count (which stops reading early), then
+    the measured size of the rows."""
+    return row_count_at_most(df, max_rows) and text_size_at_most(df, max_bytes)
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count and size are
+    checked to be small; larger inputs are left to the planner (sort-merge
+    or shuffled hash join)."""
+    if fits_broadcast(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df
 

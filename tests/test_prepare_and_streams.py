@@ -155,3 +155,29 @@ def test_refresh_writes_every_table(spark, sf0001, scratch_dir):
     for name in ("conflict_events", "current_events", "survey", "survey_map", "series", "risk_scores",
                  "boundaries", "risk_map", "vulnerability"):
         assert summary[name] > 0, name
+
+
+def test_weekly_updates_raise_and_withdraw_alerts(spark, scratch_dir):
+    # Events made up for the test: one region, one week, revised twice.
+    from terrapulse.sources.schemas import CONFLICT_EVENTS
+    import datetime as dt
+
+    def event(data_id, fatalities, uploaded):
+        row = {f.name: None for f in CONFLICT_EVENTS.fields}
+        row.update(data_id=data_id, event_date="06/01/2015", year=2015, event_type="Battles", country="Mali",
+                   admin1="Kidal", fatalities=fatalities, upload_ts=dt.datetime(2016, 1, uploaded))
+        return tuple(row[f.name] for f in CONFLICT_EVENTS.fields)
+
+    tables_ = AggregateTables(os.path.join(scratch_dir, "weekly"), with_updates=True, width=WIDTH)
+    keys = ["country", "admin1", "week_start"]
+    week = {"week_start": F.date_trunc("week", F.col("event_date")).cast("date")}
+    batches = [
+        [event(1, 4, 1), event(2, 4, 1)],
+        [event(2, 9, 2)],
+        [event(1, 0, 3), event(2, 9, 1)],
+    ]
+    for v, rows in enumerate(batches, start=1):
+        aggregate_batch(spark, spark.createDataFrame(rows, CONFLICT_EVENTS), v, tables_, keys, week, threshold=10)
+    updates = [SnapshotTable(spark, tables_.updates).read(v).collect() for v in (1, 2, 3)]
+    assert [(u[0].fatalities, u[0].alert) for u in updates] == [(8, False), (13, True), (9, False)]
+    assert updates[0][0].week_start == dt.date(2015, 1, 5)
