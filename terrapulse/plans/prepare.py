@@ -71,6 +71,58 @@ def run_upsert_conflict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, root).select(*EVENT_COLUMNS)
 
 
+# --- prepared survey, series and risk tables ---------------------------------------------
+
+SURVEY_COLUMNS = [
+    "data_id", "survey_id", "survey_year", "indicator_id", "indicator", "country_name", "country_code",
+    "characteristic_category", "region_label", "value", "coordinates", "location", "iso3",
+]
+SERIES_COLUMNS = ["topic", "country", "country_label", "period", "indicator", "indicator_label", "value"]
+
+
+def run_prepare_survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared survey table and return it as written."""
+    out = run_folder(spark, "survey")
+    write_prepared(
+        prepare_survey(tables.survey_values(spark, data_dir), tables.country_names(spark, data_dir)), out
+    )
+    return spark.read.parquet(out).select(*SURVEY_COLUMNS)
+
+
+def run_prepare_survey_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide regional map table and return it as written."""
+    out = run_folder(spark, "survey_map")
+    df = prepare_survey_map(tables.survey_values(spark, data_dir))
+    write_prepared(df, out)
+    return spark.read.parquet(out).select(*df.columns)
+
+
+def run_prepare_series_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and write the series rows, one Parquet folder per topic, and
+    return them as written. A repeated cell with different values fails the
+    job before anything is written."""
+    out = run_folder(spark, "series")
+    write_prepared(prepare_series(tables.indicator_series(spark, data_dir)), out, ["topic"])
+    return spark.read.parquet(out).select(*SERIES_COLUMNS)
+
+
+def run_risk_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the risk score table and return it as written."""
+    out = run_folder(spark, "risk_scores")
+    df = ingest_risk_workbooks(tables.risk_cells(spark, data_dir))
+    write_prepared(df, out)
+    return spark.read.parquet(out).select(*df.columns)
+
+
+def run_risk_map_table(spark: SparkSession, data_dir: str, workbook: str | None = None) -> DataFrame:
+    """Write the risk map of one workbook (default: the latest) and return it
+    as written."""
+    out = run_folder(spark, "risk_map")
+    df = prepare_risk_map(tables.admin_boundaries(spark, data_dir), tables.risk_cells(spark, data_dir), workbook)
+    write_prepared(df, out)
+    return spark.read.parquet(out).select(*df.columns)
+
+
 # --- outlines ---------------------------------------------------------------------------
 
 

@@ -21,6 +21,24 @@ WIDTH = 500  # small id ranges, so the odd tables span several buckets
 from tests.oracle import assert_same_as_sql
 
 
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (P.run_prepare_survey_table, "PREPARE_SURVEY_SQL"),
+        (P.run_prepare_survey_map_table, "PREPARE_SURVEY_MAP_SQL"),
+        (P.run_prepare_series_tables, "PREPARE_SERIES_SQL"),
+        (P.run_risk_score_table, "INGEST_RISK_WORKBOOKS_SQL"),
+        (P.run_risk_map_table, "PREPARE_RISK_MAP_SQL"),
+    ],
+    ids=["survey", "survey_map", "series", "risk_scores", "risk_map"],
+)
+def test_written_tables_match_sql(spark, odd_dir, run, sql):
+    from terrapulse.plans import risk, series, survey
+
+    statement = next(getattr(m, sql) for m in (survey, series, risk) if hasattr(m, sql))
+    assert_same_as_sql(run(spark, odd_dir), odd_dir, statement)
+
+
 def test_ingest_conflict_events_matches_sql(spark, sf001):
     assert_same_as_sql(P.run_ingest_conflict_events(spark, sf001), sf001, P.INGEST_CONFLICT_EVENTS_SQL)
 
