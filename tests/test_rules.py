@@ -279,3 +279,31 @@ def test_vulnerability_decimal_comma(spark):
     assert got[(3, 3)] == ("F3", 2.5)
     assert got[(3, 37)] == ("F37", None)
     assert len(got) == 2 * 35
+
+
+def test_pivot_wide_and_back(spark):
+    from terrapulse.operators.reshape import pivot_wide, unpivot_long
+
+    long = spark.createDataFrame([("p1", "a", 1.0), ("p1", "b", None), ("p2", "a", 3.0)], "id string, k string, v double")
+    wide = pivot_wide(long, ["id"], "k", "v", ["a", "b", "c"])
+    got = {r.id: (r.a, r.b, r.c) for r in wide.collect()}
+    assert got == {"p1": (1.0, None, None), "p2": (3.0, None, None)}
+    back = unpivot_long(wide, ["id"], ["a", "b"], "k", "v")
+    assert back.count() == 4
+    clash = long.union(spark.createDataFrame([("p1", "a", 2.0)], long.schema))
+    with pytest.raises(Exception):
+        pivot_wide(clash, ["id"], "k", "v", ["a", "b"]).collect()
+
+
+def test_left_join_null_safe_keys(spark):
+    from terrapulse.operators.joins import left_join
+
+    # Region names made up for the test; 'Centre' exists in two countries.
+    left = spark.createDataFrame([("Centre", "A"), ("Centre", "B"), (None, "C"), ("North", "A")], "name string, c string")
+    right = spark.createDataFrame([("Centre", "A", 1), ("Centre", "B", 2), (None, "C", 3)], "admin1 string, iso string, s int")
+    by_name = left_join(left, right, [("name", "admin1")])
+    assert by_name.count() == 2 + 2 + 1 + 1
+    by_both = left_join(left, right, [("name", "admin1"), ("c", "iso")])
+    assert sorted((r.name or "", r.c, r.s) for r in by_both.collect()) == [
+        ("", "C", 3), ("Centre", "A", 1), ("Centre", "B", 2), ("North", "A", None)
+    ]
