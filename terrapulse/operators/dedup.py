@@ -30,6 +30,25 @@ def current_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["data_id"], "upload_ts")
 
 
+_CURRENT_MARK = "_holds_current_events"
+
+
+def mark_current(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` already holds one row per data_id (for example the
+    stored current-event table), so queries given it skip the deduplication
+    and its shuffle."""
+    setattr(df, _CURRENT_MARK, True)
+    return df
+
+
+def latest_rows(events: DataFrame, *cols: str) -> DataFrame:
+    """The current events narrowed to ``cols``: deduplicated per data_id
+    unless ``events`` was marked as already current."""
+    if getattr(events, _CURRENT_MARK, False):
+        return events.select(*cols)
+    return current_events(events.select("data_id", "upload_ts", *[c for c in cols if c not in ("data_id", "upload_ts")]))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column count once (a partial aggregate on all
     columns, so repeats collapse before the shuffle)."""

@@ -15,7 +15,7 @@ from terrapulse.functions.dates import parse_day_first
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE, day_first_date
 from terrapulse.functions.text import captioned
 from terrapulse.operators.aggregates import count_distinct_keys, sum_or_zero
-from terrapulse.operators.dedup import current_events
+from terrapulse.operators.dedup import current_events, latest_rows
 from terrapulse.operators.filters import filter_optional, filter_ranges
 from terrapulse.operators.geo import cluster_points, greedy_clusters
 from terrapulse.operators.ranking import top_with_ties
@@ -56,6 +56,14 @@ FROM conflict_events WHERE event_date IS NOT NULL GROUP BY event_date
 """
 
 
+def event_day(events: DataFrame):
+    """The event date as a date: parsed from the delivered text, or taken as
+    is when the table already holds parsed dates (the prepared tables)."""
+    if dict(events.dtypes).get("event_date") == "date":
+        return F.col("event_date")
+    return parse_day_first(F.col("event_date"))
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """Replace the delivered date text by its parsed date."""
     return events.withColumn("event_date", parse_day_first(F.col("event_date")))
@@ -113,7 +121,7 @@ def conflict_headlines(events: DataFrame) -> DataFrame:
     distinct data_id (a missing id being one group), so one aggregate over
     them gives all four figures."""
     return (
-        current_events(events.select("data_id", "upload_ts", "event_type", "fatalities"))
+        latest_rows(events, "data_id", "event_type", "fatalities")
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             sum_or_zero(_fat()).alias("total_fatalities"),
@@ -138,7 +146,7 @@ def headlines_by_country(events: DataFrame) -> DataFrame:
     all delivered rows of the country; the totals over its current events."""
     delivered = events.groupBy("country").agg(count_distinct_keys(F.col("data_id")).alias("n_events"))
     current = (
-        current_events(events.select("data_id", "upload_ts", "country", "event_type", "fatalities"))
+        latest_rows(events, "data_id", "country", "event_type", "fatalities")
         .groupBy("country")
         .agg(sum_or_zero(_fat()).alias("total_fatalities"), F.count_if(_is_civilian()).alias("civilian_events"))
     )
@@ -201,7 +209,7 @@ def fatality_trend(events: DataFrame, country: str | None = None) -> DataFrame:
     year present is paired with every event type present, so a pair without
     events shows as null; a pair whose events all lack a count shows 0."""
     cur = filter_optional(
-        current_events(events.select("data_id", "upload_ts", "country", "year", "event_type", "fatalities")),
+        latest_rows(events, "data_id", "country", "year", "event_type", "fatalities"),
         "country",
         country,
     )
@@ -223,7 +231,7 @@ ORDER BY y.year NULLS LAST, t.event_type
 def fatality_trend_all_countries(events: DataFrame) -> DataFrame:
     """The fatality trend precomputed for every event country ('scope' is the
     country) and for all countries together (scope 'ALL')."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "year", "event_type", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "year", "event_type", "fatalities")
     by_country = cur.groupBy("country", "year", "event_type").agg(sum_or_zero(_fat()).alias("fatalities"))
     overall = by_country.groupBy("year", "event_type").agg(F.sum("fatalities").alias("fatalities"))
     scoped = by_country.select(F.col("country").alias("scope"), "year", "event_type", "fatalities").unionByName(
@@ -251,7 +259,7 @@ def fatality_distribution(events: DataFrame, country: str | None = None) -> Data
     fatalities, optionally for one country, largest first. The total is a
     window over the per-type table, which holds one row per event type."""
     cur = filter_optional(
-        current_events(events.select("data_id", "upload_ts", "country", "event_type", "fatalities")),
+        latest_rows(events, "data_id", "country", "event_type", "fatalities"),
         "country",
         country,
     )
@@ -276,7 +284,7 @@ FROM s ORDER BY fatalities DESC, event_type
 def year_over_year_fatalities(events: DataFrame) -> DataFrame:
     """Per country and year: fatalities, the previous calendar year's total
     (null when the country had no event that year) and the change."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "year", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "year", "fatalities")
     per_year = cur.where(F.col("year").isNotNull()).groupBy("country", "year").agg(
         sum_or_zero(_fat()).alias("fatalities")
     )
@@ -300,9 +308,7 @@ FROM s a LEFT JOIN s b ON a.country IS NOT DISTINCT FROM b.country AND b.year =
 def fatalities_by_admin_year(events: DataFrame) -> DataFrame:
     """Events, fatalities and events without a count per country,
     first-level region, year and event type."""
-    cur = current_events(
-        events.select("data_id", "upload_ts", "country", "admin1", "year", "event_type", "fatalities")
-    )
+    cur = latest_rows(events, "data_id", "country", "admin1", "year", "event_type", "fatalities")
     return cur.groupBy("country", "admin1", "year", "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         sum_or_zero(_fat()).alias("fatalities"),
@@ -322,7 +328,7 @@ FROM current_events GROUP BY country, admin1, year, event_type
 def civilian_share_by_year(events: DataFrame) -> DataFrame:
     """Per country and year: events, violence-against-civilians events and
     their share."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "year", "event_type"))
+    cur = latest_rows(events, "data_id", "country", "year", "event_type")
     return (
         cur.groupBy("country", "year")
         .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(_is_civilian()).alias("civilian_events"))
@@ -342,8 +348,8 @@ FROM current_events GROUP BY country, year
 def monthly_event_counts(events: DataFrame) -> DataFrame:
     """Events and fatalities per country and calendar month of the parsed
     event date; events whose date does not parse are left out."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "event_date", "fatalities"))
-    month = F.trunc(parse_day_first(F.col("event_date")), "month")
+    cur = latest_rows(events, "data_id", "country", "event_date", "fatalities")
+    month = F.trunc(event_day(cur), "month")
     return (
         cur.withColumn("month", month)
         .where(F.col("month").isNotNull())
@@ -365,9 +371,9 @@ def fatality_rolling_12m(events: DataFrame) -> DataFrame:
     over that month and the eleven before it. Events are first summed per
     region and month, so the range window runs over at most one row per month
     of each region, however many events a hot region holds."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "admin1", "event_date", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "admin1", "event_date", "fatalities")
     monthly = (
-        cur.withColumn("month", F.trunc(parse_day_first(F.col("event_date")), "month"))
+        cur.withColumn("month", F.trunc(event_day(cur), "month"))
         .where(F.col("month").isNotNull())
         .groupBy("country", "admin1", "month")
         .agg(F.count(F.lit(1)).alias("n"), sum_or_zero(_fat()).alias("f"))
@@ -431,7 +437,7 @@ FROM c
 
 def events_by_actor(events: DataFrame) -> DataFrame:
     """Events and fatalities per actor name and role (actor1 or actor2)."""
-    cur = current_events(events.select("data_id", "upload_ts", "actor1", "actor2", "fatalities"))
+    cur = latest_rows(events, "data_id", "actor1", "actor2", "fatalities")
     roles = cur.unpivot(["data_id", "fatalities"], ["actor1", "actor2"], "role", "actor")
     return (
         roles.where(F.col("actor").isNotNull())
@@ -472,7 +478,7 @@ def fatality_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of fatalities per event
     for each country, from mergeable quantile summaries (rank error about
     1 / accuracy of the group size)."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "fatalities")
     q = F.percentile_approx("fatalities", [0.5, 0.9, 0.99], accuracy)
     return (
         cur.where(_fat().isNotNull())
@@ -505,24 +511,26 @@ LABEL_FIELDS = (
 
 def filtered_events(
     events: DataFrame,
+    cols: list[str],
     years: tuple[int | None, int | None] | None = None,
     fatalities: tuple[int | None, int | None] | None = None,
     event_type: str | None = None,
 ) -> DataFrame:
-    """Current events whose year and fatalities are present and inside the
-    inclusive ranges (a None bound is open, but the value must be present),
-    and whose event_type equals ``event_type`` when given."""
-    cur = current_events(events)
+    """Current events (narrowed to ``cols``) whose year and fatalities are
+    present and inside the inclusive ranges (a None bound is open, but the
+    value must be present), and whose event_type equals ``event_type`` when
+    given."""
+    cur = latest_rows(events, *cols)
     ranged = filter_ranges(cur, {"year": years or (None, None), "fatalities": fatalities or (None, None)})
     return filter_optional(ranged, "event_type", event_type)
 
 
 def event_points(events: DataFrame, years=None, fatalities=None, event_type=None) -> DataFrame:
     """Every matching event with its coordinates and a plain-text marker label."""
-    cols = ["data_id", "upload_ts", "year", "event_type", "latitude", "longitude"] + [
-        c for _, c in LABEL_FIELDS
-    ]
-    kept = filtered_events(events.select(*cols), years, fatalities, event_type)
+    cols = ["data_id", "year", "event_type", "latitude", "longitude"] + [
+        c for _, c in LABEL_FIELDS if c != "fatalities"
+    ] + ["fatalities"]
+    kept = filtered_events(events, cols, years, fatalities, event_type)
     label = captioned([(caption, F.col(c)) for caption, c in LABEL_FIELDS])
     return kept.select("data_id", "latitude", "longitude", label.alias("label"))
 
@@ -542,8 +550,8 @@ FROM current_events WHERE year IS NOT NULL AND fatalities IS NOT NULL
 def deadliest_events(events: DataFrame, years=None, fatalities=None, event_type=None, n: int = 10) -> DataFrame:
     """The n single events with the most fatalities under the filters, ties at
     the cut kept, largest first."""
-    cols = ["data_id", "upload_ts", "year", "event_type", "country", "region", "location", "fatalities"]
-    kept = filtered_events(events.select(*cols), years, fatalities, event_type)
+    cols = ["data_id", "year", "event_type", "country", "region", "location", "fatalities"]
+    kept = filtered_events(events, cols, years, fatalities, event_type)
     return (
         top_with_ties(kept, "fatalities", n)
         .select("data_id", "country", "region", "location", "fatalities")
@@ -564,7 +572,7 @@ ORDER BY fatalities DESC, data_id
 def deadliest_locations(events: DataFrame, n: int = 10) -> DataFrame:
     """The n places (country, admin1, location) with the most total
     fatalities, ties at the cut kept."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "admin1", "location", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "admin1", "location", "fatalities")
     places = cur.groupBy("country", "admin1", "location").agg(
         sum_or_zero(_fat()).alias("fatalities"), F.count(F.lit(1)).alias("n_events")
     )
@@ -588,7 +596,7 @@ DEFAULT_ZOOM = 6
 
 def event_clusters(events: DataFrame, zoom: int = DEFAULT_ZOOM, cell_px: int = 80) -> DataFrame:
     """Located current events grouped into square web-map cells at ``zoom``."""
-    cur = current_events(events.select("data_id", "upload_ts", "latitude", "longitude", "fatalities"))
+    cur = latest_rows(events, "data_id", "latitude", "longitude", "fatalities")
     return cluster_points(cur, zoom, cell_px)
 
 
@@ -613,7 +621,7 @@ def greedy_marker_clusters(
     """Marker clusters of located current events as a map viewer builds
     them: in event order, each point joins the first cluster centre within
     ``radius_px`` screen pixels at ``zoom``, else starts a new cluster."""
-    cur = current_events(events.select("data_id", "upload_ts", "latitude", "longitude", "fatalities"))
+    cur = latest_rows(events, "data_id", "latitude", "longitude", "fatalities")
     return greedy_clusters(cur, zoom, radius_px, tile_px)
 
 
@@ -633,7 +641,7 @@ def fatality_trend_by_canonical_type(events: DataFrame) -> DataFrame:
 
     Spellings are counted first (one row per distinct spelling), so choosing
     the canonical one is a window over a table the size of the type list."""
-    cur = current_events(events.select("data_id", "upload_ts", "year", "event_type", "fatalities")).withColumn(
+    cur = latest_rows(events, "data_id", "year", "event_type", "fatalities").withColumn(
         "__key", _type_key(F.col("event_type"))
     )
     spellings = cur.groupBy("__key", "event_type").agg(F.count(F.lit(1)).alias("__n"))
@@ -668,7 +676,7 @@ FROM c JOIN t ON c.k = t.k AND c.event_type = t.event_type GROUP BY c.year, t.ca
 def source_outlets(events: DataFrame) -> DataFrame:
     """Events and fatalities per news outlet. The source field lists outlets
     joined by ';'; an event naming an outlet twice counts once for it."""
-    cur = current_events(events.select("data_id", "upload_ts", "source", "fatalities"))
+    cur = latest_rows(events, "data_id", "source", "fatalities")
     outlets = F.array_distinct(
         F.filter(F.transform(F.split(F.col("source"), ";"), lambda s: F.trim(s)), lambda s: s != F.lit(""))
     )

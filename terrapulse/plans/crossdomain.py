@@ -10,7 +10,7 @@ from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE
 from terrapulse.functions.sqltext import nonzero as sql_nonzero
 from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
-from terrapulse.operators.dedup import current_events
+from terrapulse.operators.dedup import current_events, latest_rows
 from terrapulse.operators.geo import points_in_outlines
 from terrapulse.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map
@@ -32,7 +32,7 @@ def conflict_vs_risk(
     Events are summed per (country, admin1) before the join, so only one row
     per region meets the outlines, however many events a region holds."""
     per_region = (
-        current_events(events.select("data_id", "upload_ts", "country", "admin1", "fatalities"))
+        latest_rows(events, "data_id", "country", "admin1", "fatalities")
         .groupBy("country", "admin1")
         .agg(F.count(F.lit(1)).alias("n_events"), sum_or_zero(F.col("fatalities")).alias("fatalities"))
     )
@@ -81,7 +81,7 @@ def survey_conflict_by_region(survey: DataFrame, events: DataFrame) -> DataFrame
         .agg(F.avg("lit").alias("literacy"))
     )
     recorded = (
-        current_events(events.select("data_id", "upload_ts", "country", "admin1", "fatalities"))
+        latest_rows(events, "data_id", "country", "admin1", "fatalities")
         .select("country", _strip_space(F.col("admin1")).alias("region"), "fatalities")
         .groupBy("country", "region")
         .agg(F.count(F.lit(1)).alias("n_events"), sum_or_zero(F.col("fatalities")).alias("fatalities"))
@@ -121,7 +121,7 @@ def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
     coordinate pair (a partial aggregate, which also absorbs a place holding
     a large share of all events); the per-place answers are joined back,
     broadcast when the number of places is checked to be small."""
-    located = current_events(events.select("data_id", "upload_ts", "admin1", "latitude", "longitude")).where(
+    located = latest_rows(events, "data_id", "admin1", "latitude", "longitude").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     places = located.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("__n")).drop("__n")
@@ -149,7 +149,7 @@ def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
 
     Each domain is a distinct or a min/max aggregate; the numbering window is
     partitioned by domain and runs over distinct values only."""
-    cur = current_events(events.select("data_id", "upload_ts", "country", "event_type", "year", "fatalities"))
+    cur = latest_rows(events, "data_id", "country", "event_type", "year", "fatalities")
     texts = (
         survey.select(F.lit("survey_country").alias("domain"), F.col("country_name").alias("value"))
         .unionByName(cur.select(F.lit("event_country").alias("domain"), F.col("country").alias("value")))
@@ -218,7 +218,7 @@ def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataF
     equi-join against a broadcast table of outline keys (one name per key),
     so no region meets more than one outline per rule."""
     regions = (
-        current_events(events.select("data_id", "upload_ts", "country", "admin1"))
+        latest_rows(events, "data_id", "country", "admin1")
         .groupBy("country", "admin1")
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
