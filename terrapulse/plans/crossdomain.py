@@ -143,6 +143,43 @@ def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def outline_event_agreement(events: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per valid outline: current events located inside it, events whose
+    delivered country and admin1 name it, and events that are both, to find
+    regions whose names and coordinates disagree.
+
+    Both memberships are (data_id, feature_id) pairs; they are unioned and
+    aggregated twice, so no event row meets more than its own pairs."""
+    inside = (
+        events_in_outlines(events, boundaries)
+        .where(F.col("feature_id").isNotNull())
+        .select("data_id", "feature_id", F.lit(1).alias("located"), F.lit(0).alias("named"))
+    )
+    outlines = valid_outlines(boundaries).select("feature_id", "admin", "name")
+    named_rows = latest_rows(events, "data_id", "country", "admin1")
+    named = named_rows.join(
+        F.broadcast(outlines),
+        (named_rows["country"] == outlines["admin"]) & (named_rows["admin1"] == outlines["name"]),
+    ).select("data_id", "feature_id", F.lit(0).alias("located"), F.lit(1).alias("named"))
+    pairs = inside.unionByName(named).groupBy("data_id", "feature_id").agg(
+        F.max("located").alias("located"), F.max("named").alias("named")
+    )
+    counts = pairs.groupBy("feature_id").agg(
+        F.sum("located").cast("long").alias("located_events"),
+        F.sum("named").cast("long").alias("named_events"),
+        F.count_if((F.col("located") == 1) & (F.col("named") == 1)).alias("agreeing_events"),
+    )
+    zero = F.lit(0).cast("long")
+    return outlines.join(counts, "feature_id", "left").select(
+        "feature_id",
+        "admin",
+        "name",
+        F.coalesce("located_events", zero).alias("located_events"),
+        F.coalesce("named_events", zero).alias("named_events"),
+        F.coalesce("agreeing_events", zero).alias("agreeing_events"),
+    )
+
+
 def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
     """Valid control values: survey countries, event countries, event types,
     and the year and fatality bounds, each numbered in binary text order.
@@ -292,3 +329,7 @@ def run_filter_domains(spark, data_dir):
 
 def run_admin_name_reconciliation(spark, data_dir):
     return admin_name_reconciliation(tables.conflict_events(spark, data_dir), tables.admin_boundaries(spark, data_dir))
+
+
+def run_outline_event_agreement(spark, data_dir):
+    return outline_event_agreement(tables.conflict_events(spark, data_dir), tables.admin_boundaries(spark, data_dir))

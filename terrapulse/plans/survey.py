@@ -483,6 +483,31 @@ t AS (SELECT country_name, region_label, coordinates, geometry, {WOMEN_LITERACY}
 """
 
 
+def survey_trend_by_year(survey: DataFrame, country: str | None = None) -> DataFrame:
+    """Listed indicators across survey rounds: per country, indicator and
+    survey year, the non-zero mean of the country-total rows, the non-zero
+    mean of the regional rows, and how many regions carry a usable value."""
+    kept = filter_in(filter_optional(survey, "country_name", country), "indicator_id", LISTED_INDICATORS)
+    usable = nonzero(F.col("value"))
+    is_total = F.col("characteristic_category") == F.lit("Total")
+    region = strip_leading_dots(F.col("region_label"))
+    return kept.groupBy("country_name", "indicator_id", "indicator", "survey_year").agg(
+        F.avg(F.when(is_total, usable)).alias("total_value"),
+        F.avg(F.when(~is_total, usable)).alias("regional_mean"),
+        F.count_distinct(F.when(~is_total & usable.isNotNull(), region)).alias("n_regions"),
+    )
+
+
+SURVEY_TREND_BY_YEAR_SQL = f"""
+SELECT country_name, indicator_id, indicator, survey_year,
+  avg(CASE WHEN characteristic_category = 'Total' THEN {sql_nonzero('value')} END) AS total_value,
+  avg(CASE WHEN characteristic_category <> 'Total' THEN {sql_nonzero('value')} END) AS regional_mean,
+  count(DISTINCT CASE WHEN characteristic_category <> 'Total' AND {sql_nonzero('value')} IS NOT NULL
+                      THEN regexp_replace(region_label, '^\\.+', '') END) AS n_regions
+FROM survey_values WHERE indicator_id IN ({_LISTED_SQL}) GROUP BY ALL
+"""
+
+
 # --- runners -------------------------------------------------------------------------
 
 
@@ -556,3 +581,7 @@ def run_indicator_hierarchy(spark, data_dir, indicator=DEFAULT_INDICATOR_LABEL,
 
 def run_survey_choropleth(spark, data_dir, indicator_id=WOMEN_LITERACY, country=None):
     return survey_choropleth(prepare_survey_map(_survey(spark, data_dir)), indicator_id, country)
+
+
+def run_survey_trend_by_year(spark, data_dir, country=None):
+    return survey_trend_by_year(_survey(spark, data_dir), country)

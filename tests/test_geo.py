@@ -134,3 +134,21 @@ def test_events_in_outlines_matches_brute_force(spark, folder, request):
         else:
             expected.add((int(i), None))
     assert got == expected
+
+
+def test_outline_event_agreement_counts(spark, sf001):
+    got = {r.feature_id: r for r in X.run_outline_event_agreement(spark, sf001).collect()}
+    pairs = X.run_events_in_outlines(spark, sf001).where(F.col("feature_id").isNotNull())
+    located = {r.feature_id: r["count"] for r in pairs.groupBy("feature_id").count().collect()}
+    named = dict(
+        duckdb.sql(
+            f"""WITH c AS (SELECT * FROM read_parquet('{sf001}/conflict_events.parquet')
+                QUALIFY row_number() OVER (PARTITION BY data_id ORDER BY upload_ts DESC) = 1)
+                SELECT b.feature_id, count(*) FROM c JOIN read_parquet('{sf001}/admin_boundaries.parquet') b
+                ON c.country = b.admin AND c.admin1 = b.name GROUP BY 1"""
+        ).fetchall()
+    )
+    for fid, row in got.items():
+        assert row.located_events == located.get(fid, 0)
+        assert row.named_events == named.get(fid, 0)
+        assert row.agreeing_events <= min(row.located_events, row.named_events)

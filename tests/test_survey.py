@@ -23,6 +23,7 @@ SQL_CASES = [
     ("survey_coverage", S.run_survey_coverage, S.SURVEY_COVERAGE_SQL),
     ("indicator_hierarchy", S.run_indicator_hierarchy, S.INDICATOR_HIERARCHY_SQL),
     ("survey_choropleth", S.run_survey_choropleth, S.SURVEY_CHOROPLETH_SQL),
+    ("survey_trend_by_year", S.run_survey_trend_by_year, S.SURVEY_TREND_BY_YEAR_SQL),
 ]
 
 
