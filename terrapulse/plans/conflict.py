@@ -18,6 +18,7 @@ from terrapulse.operators.aggregates import count_distinct_keys, sum_or_zero
 from terrapulse.operators.dedup import current_events, latest_rows
 from terrapulse.operators.filters import filter_optional, filter_ranges
 from terrapulse.operators.geo import cluster_points, greedy_clusters
+from terrapulse.operators.joins import bounded_broadcast
 from terrapulse.operators.ranking import top_with_ties
 from terrapulse.sources import tables
 
@@ -652,7 +653,8 @@ def fatality_trend_by_canonical_type(events: DataFrame) -> DataFrame:
         F.first("event_type").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("canonical"),
         F.count(F.lit(1)).over(Window.partitionBy("__key")).alias("spellings"),
     )
-    folded = cur.join(F.broadcast(canonical.select("__key", "event_type", "canonical", "spellings")), ["__key", "event_type"])
+    spelling_table = bounded_broadcast(canonical.select("__key", "event_type", "canonical", "spellings"))
+    folded = cur.join(spelling_table, ["__key", "event_type"])
     return folded.groupBy("year", F.col("canonical").alias("event_type")).agg(
         sum_or_zero(_fat()).alias("fatalities"),
         F.count(F.lit(1)).alias("n_events"),

@@ -12,7 +12,7 @@ from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
 from terrapulse.operators.dedup import current_events, latest_rows
 from terrapulse.operators.geo import points_in_outlines
-from terrapulse.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
+from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, row_count_at_most
 from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map
 from terrapulse.sources import tables
 from terrapulse.sources.boundaries import valid_outlines
@@ -158,7 +158,7 @@ def outline_event_agreement(events: DataFrame, boundaries: DataFrame) -> DataFra
     outlines = valid_outlines(boundaries).select("feature_id", "admin", "name")
     named_rows = latest_rows(events, "data_id", "country", "admin1")
     named = named_rows.join(
-        F.broadcast(outlines),
+        bounded_broadcast(outlines),
         (named_rows["country"] == outlines["admin"]) & (named_rows["admin1"] == outlines["name"]),
     ).select("data_id", "feature_id", F.lit(0).alias("located"), F.lit(1).alias("named"))
     pairs = inside.unionByName(named).groupBy("data_id", "feature_id").agg(
@@ -252,8 +252,9 @@ def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataF
     accents -- or nulls when no outline matches; with the events concerned.
 
     Events are first reduced to one row per region name; each rule is an
-    equi-join against a broadcast table of outline keys (one name per key),
-    so no region meets more than one outline per rule."""
+    equi-join against a table of outline keys (one name per key, broadcast
+    after its size is checked), so no region meets more than one outline per
+    rule."""
     regions = (
         latest_rows(events, "data_id", "country", "admin1")
         .groupBy("country", "admin1")
@@ -267,7 +268,7 @@ def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataF
             .agg(F.min("name").alias(f"__name_{rule}"))
         )
         out = out.join(
-            F.broadcast(keys),
+            bounded_broadcast(keys),
             (out["country"] == keys["__c"]) & (_name_key(out["admin1"], rule) == keys["__k"]),
             "left",
         ).drop("__c", "__k")
