@@ -468,13 +468,31 @@ def approx_distinct_events(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
     under 1% at the default) is built with partial aggregation, so the cost is
     one pass and a shuffle of fixed-size sketches; small groups are counted
     exactly by the sketch's list mode."""
+    return estimate_distinct_events(distinct_event_sketches(events, lg_k))
+
+
+def distinct_event_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of data_id per (country, year): the state to
+    keep between deliveries, so each delivery only sketches its own rows."""
+    return events.groupBy("country", "year").agg(F.hll_sketch_agg("data_id", lg_k).alias("sketch"))
+
+
+def merge_event_sketches(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Union the stored sketches with a delivery's sketches, group by group.
+    Sketch union is lossless, so the merged sketch equals the sketch of all
+    rows; re-merging a delivery changes nothing."""
     return (
-        events.groupBy("country", "year")
-        .agg(F.hll_sketch_agg("data_id", lg_k).alias("sketch"))
-        .select("country", "year", F.hll_sketch_estimate("sketch").alias("n_events_approx"))
+        stored.unionByName(delivered)
+        .groupBy("country", "year")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
+def estimate_distinct_events(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct event ids per (country, year) from stored sketches."""
+    return sketches.select("country", "year", F.hll_sketch_estimate("sketch").alias("n_events_approx"))
+
+
 def fatality_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of fatalities per event
     for each country, from mergeable quantile summaries (rank error about

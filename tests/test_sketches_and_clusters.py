@@ -92,3 +92,14 @@ def test_greedy_clusters_match_plain_version(spark, sf001):
     got_rows = sorted(((r.tile_x, r.tile_y), r.centre_x, r.centre_y, r.n_events) for r in got)
     assert got_rows == sorted(expected)
     assert sum(r.n_events for r in got) == len(rows)
+
+
+def test_sketches_merge_like_one_pass(spark, sf001):
+    ev = C.tables.conflict_events(spark, sf001)
+    a, b = ev.randomSplit([0.6, 0.4], seed=1)
+    merged = C.merge_event_sketches(C.distinct_event_sketches(a), C.distinct_event_sketches(b))
+    twice = C.merge_event_sketches(merged, C.distinct_event_sketches(b))
+    whole = {(r.country, r.year): r.n_events_approx for r in C.approx_distinct_events(ev).collect()}
+    for sketches in (merged, twice):
+        got = {(r.country, r.year): r.n_events_approx for r in C.estimate_distinct_events(sketches).collect()}
+        assert got == whole
