@@ -15,7 +15,7 @@ from terrapulse.functions.dates import parse_day_first
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE, day_first_date
 from terrapulse.functions.text import captioned
 from terrapulse.operators.aggregates import count_distinct_keys, sum_or_zero
-from terrapulse.operators.dedup import current_events, latest_rows
+from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.filters import filter_optional, filter_ranges
 from terrapulse.operators.geo import cluster_points, greedy_clusters
 from terrapulse.operators.joins import bounded_broadcast

@@ -10,7 +10,7 @@ from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE
 from terrapulse.functions.sqltext import nonzero as sql_nonzero
 from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
-from terrapulse.operators.dedup import current_events, latest_rows
+from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.geo import points_in_outlines
 from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, row_count_at_most
 from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map

@@ -32,7 +32,7 @@ from terrapulse.constants import (
 )
 from terrapulse.functions.numeric import recode, round_half_even, threshold_band
 from terrapulse.functions.sqltext import nonzero as sql_nonzero
-from terrapulse.operators.aggregates import mean_nonzero, nonzero
+from terrapulse.operators.aggregates import nonzero
 from terrapulse.operators.dedup import distinct_rows
 from terrapulse.operators.filters import filter_optional, year_bounds
 from terrapulse.sources import tables

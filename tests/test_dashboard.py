@@ -1,8 +1,6 @@
 """Queries over the prepared tables give the same answers as over the raw
 tables."""
 
-import os
-
 import pytest
 
 from terrapulse.plans import conflict, crossdomain, risk, series, survey

@@ -1,14 +1,10 @@
 """Geometry: WKT parsing, outline checks, value classes, cells and
 point-in-outline matching against a brute-force version."""
 
-import datetime as dt
-import math
-
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrapulse.functions import geometry as G
 from terrapulse.operators.geo import class_breaks, cluster_points

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from terrapulse.operators.aggregates import mean_nonzero
+from terrapulse.operators.dedup import current_events
 from terrapulse.plans import conflict as C
 from terrapulse.plans import survey as S
 from terrapulse.sources import tables
@@ -27,7 +28,7 @@ def test_fatality_totals_agree(spark, folder):
 
 def test_cells_count_every_located_event(spark, folder):
     ev = tables.conflict_events(spark, folder)
-    located = C.current_events(ev).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).count()
+    located = current_events(ev).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).count()
     for zoom in (0, 4, 9):
         assert C.event_clusters(ev, zoom).agg(F.sum("n_events")).first()[0] == located
 

@@ -5,7 +5,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from terrapulse.functions.dates import parse_day_first
 from terrapulse.functions.numeric import round_half_even

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrapulse.sources import tables
