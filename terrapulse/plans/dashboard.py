@@ -19,13 +19,20 @@ from terrapulse.constants import WOMEN_LITERACY
 from terrapulse.operators.dedup import mark_current
 from terrapulse.plans.risk import risk_choropleth
 from terrapulse.plans.survey import survey_choropleth
+from terrapulse.sources.sinks import latest_complete_run
 from terrapulse.streaming.events import current_table
 
 
 class PreparedTables:
-    def __init__(self, spark: SparkSession, folder: str):
+    """The newest complete run of prepared tables under ``root`` (the folder
+    given to the refresh job)."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        folder = latest_complete_run(spark, root)
+        if folder is None:
+            raise FileNotFoundError(f"no complete refresh under {root}")
+        self.folder = folder
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")

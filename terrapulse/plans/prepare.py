@@ -23,7 +23,7 @@ from terrapulse.plans.survey import prepare_survey, prepare_survey_map
 from terrapulse.sources import tables
 from terrapulse.sources.boundaries import BOUNDARY_COLUMNS, check_outlines
 from terrapulse.sources.schemas import CONFLICT_EVENTS
-from terrapulse.sources.sinks import run_folder, write_prepared
+from terrapulse.sources.sinks import mark_complete, new_run_name, run_folder, write_prepared
 from terrapulse.sources.vulnerability import parse_vulnerability_lines
 from terrapulse.streaming.events import current_table, upsert_delivery
 
@@ -163,10 +163,16 @@ def ingest_boundary_files(spark: SparkSession, folder: str, out_path: str, quara
 # --- refresh ------------------------------------------------------------------------------
 
 
-def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run every preparation job in order and rewrite the prepared tables
-    under ``out_dir``; returns one row per table with its path and row count."""
-    out_dir = out_dir.rstrip("/")
+def refresh_dashboard_tables(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Run every preparation job in order and write a new set of prepared
+    tables under ``root``; returns one row per table with its path and row
+    count.
+
+    Each refresh writes a new run folder and marks it complete at the end;
+    readers (``plans.dashboard.PreparedTables``) take the newest complete
+    run, so a refresh that fails halfway is never read and earlier runs stay
+    readable while a new one is written."""
+    out_dir = f"{root.rstrip('/')}/{new_run_name()}"
     paths: dict[str, str] = {}
     written: dict[str, DataFrame] = {}
 
@@ -193,6 +199,7 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str) -
     put("risk_map", prepare_risk_map(spark.read.parquet(paths["boundaries"]).drop("n_vertices"), cells))
     put("vulnerability", parse_vulnerability_lines(tables.vulnerability_lines(spark, data_dir)))
 
+    mark_complete(spark, out_dir)
     summary = None
     for name, path in paths.items():
         table = written.get(name) or spark.read.parquet(path)

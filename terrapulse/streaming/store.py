@@ -1,19 +1,25 @@
 """Numbered table snapshots in one folder.
 
-A table lives under ``root`` as complete snapshots ``v=000001``,
-``v=000002``, ...; a snapshot counts once its write job finished and the
-``_COMMITTED`` marker was created after it. Writing snapshot N again replaces it with
-the same content when computed from the same inputs, which makes a replayed
-micro-batch harmless. Listing uses the Hadoop file system of the path, so the
+A table lives under ``root`` as numbered snapshots ``v=000000001``, ...
+Each write of snapshot N goes to a fresh attempt folder ``v=N/a=<id>`` and is
+committed by writing the attempt id into ``v=N/_COMMITTED`` once the write
+job has finished. Writing snapshot N again (a replayed micro-batch) makes a
+new attempt and points the marker at it, so readers never see a half-written
+snapshot and the content equals the first attempt when computed from the same
+inputs. Nothing is deleted: superseded attempts stay behind, unreferenced,
+for a retention job. Listing uses the Hadoop file system of the path, so the
 same code runs on local disk, HDFS or object stores.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 PREFIX = "v="
+ATTEMPT = "a="
 MARKER = "_COMMITTED"
 
 
@@ -28,9 +34,13 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, version: int) -> str:
+    def version_folder(self, version: int) -> str:
         return f"{self.root}/{PREFIX}{version:09d}"
 
+    def _marker(self, version: int):
+        jvm, _, fs = _fs(self.spark, self.root)
+        return jvm, fs, jvm.org.apache.hadoop.fs.Path(self.version_folder(version), MARKER)
+
     def versions(self) -> list[int]:
         """Committed snapshot numbers, ascending."""
         jvm, root, fs = _fs(self.spark, self.root)
@@ -39,9 +49,7 @@ class SnapshotTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if not name.startswith(PREFIX):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+            if name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
                 found.append(int(name[len(PREFIX):]))
         return sorted(found)
 
@@ -50,6 +58,16 @@ class SnapshotTable:
         vs = [v for v in self.versions() if below is None or v < below]
         return vs[-1] if vs else None
 
+    def path(self, version: int) -> str:
+        """Folder of the committed attempt of snapshot ``version``."""
+        jvm, fs, marker = self._marker(version)
+        stream = fs.open(marker)
+        try:
+            attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+        finally:
+            stream.close()
+        return f"{self.version_folder(version)}/{attempt}"
+
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version
         if v is None:
@@ -60,14 +78,19 @@ class SnapshotTable:
         return reader.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> None:
-        """Write snapshot ``version`` (replacing any earlier attempt) and mark
-        it committed once the write job has finished."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Write snapshot ``version`` into a new attempt folder and commit it
+        once the write job has finished."""
+        attempt = f"{ATTEMPT}{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(version))
-        jvm, _, fs = _fs(self.spark, self.root)
-        fs.create(jvm.org.apache.hadoop.fs.Path(self.path(version), MARKER), True).close()
+        writer.parquet(f"{self.version_folder(version)}/{attempt}")
+        jvm, fs, marker = self._marker(version)
+        out = fs.create(marker, True)
+        try:
+            out.write(bytearray(attempt.encode("utf-8")))
+        finally:
+            out.close()
 
 
 BUCKET = "bucket"
@@ -76,8 +99,8 @@ BUCKET = "bucket"
 class BucketedSnapshotTable:
     """A keyed table kept as copy-on-write buckets of a numeric key range.
 
-    Rows belong to bucket floor(key / width). Snapshot N (``v=N``) holds
-    only the buckets that changed at N, each as ``v=N/bucket=B``; the table
+    Rows belong to bucket floor(key / width). Snapshot N holds only the
+    buckets that changed at N, each as ``bucket=B`` in its attempt folder; the table
     at N is, for every bucket, its copy in the latest committed snapshot at
     or below N. A merge therefore reads and rewrites only the buckets its
     delivery touches: with increasing event ids, new events and recent
@@ -110,11 +133,11 @@ class BucketedSnapshotTable:
         for v in self.versions():
             if upto is not None and v > upto:
                 continue
-            vpath = jvm.org.apache.hadoop.fs.Path(self._versions.path(v))
-            for status in fs.listStatus(vpath):
+            committed = self._versions.path(v)
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(committed)):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                    found[int(name.split("=", 1)[1])] = f"{self._versions.path(v)}/{name}"
+                    found[int(name.split("=", 1)[1])] = f"{committed}/{name}"
         return found
 
     def read(
