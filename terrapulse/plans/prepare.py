@@ -41,11 +41,22 @@ def typed_events(events: DataFrame) -> DataFrame:
     return with_event_date(distinct_rows(events.select(*EVENT_COLUMNS)))
 
 
-def ingest_conflict_events(spark: SparkSession, source_path: str, out_path: str) -> dict:
+def read_deliveries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Delivered event rows with the declared schema, from Parquet files or
+    from comma-separated files with a header (typed column by column, bad
+    values becoming null)."""
+    if fmt == "csv":
+        from terrapulse.sources.csv import scan_csv
+
+        return scan_csv(spark, path, CONFLICT_EVENTS)
+    return spark.read.schema(CONFLICT_EVENTS).parquet(path)
+
+
+def ingest_conflict_events(spark: SparkSession, source_path: str, out_path: str, fmt: str = "parquet") -> dict:
     """Read delivered rows with the declared schema, write the typed event
     table partitioned by year (a null year gets its own partition) and report
     the row count and the rows whose date did not parse."""
-    raw = spark.read.schema(CONFLICT_EVENTS).parquet(source_path)
+    raw = read_deliveries(spark, source_path, fmt)
     write_prepared(typed_events(raw), out_path, ["year"])
     written = spark.read.parquet(out_path)
     report = written.agg(

@@ -12,15 +12,25 @@ MISSING_TOKENS = ("", "NA")
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, missing=MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    missing=MISSING_TOKENS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read comma-separated files with a header. Cells are read as text,
     trimmed, and whole-cell missing markers (empty, 'NA') become null; with a
     schema each named column is then typed with ``try_cast`` (unreadable text
-    becomes null instead of failing the job). Without one, types are inferred."""
+    becomes null instead of failing the job). Without one, types are inferred.
+
+    ``multiline`` allows quoted values that span lines (free-text notes); it
+    makes every file a single split, so large deliveries should come as many
+    files."""
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True, escape='"', nullValue="NA")
-    raw = spark.read.csv(path, header=True, escape='"')
+        return spark.read.csv(
+            path, header=True, inferSchema=True, escape='"', nullValue="NA", multiLine=multiline
+        )
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
     cols = []
     for field in schema.fields:
         if field.name not in raw.columns:

@@ -35,12 +35,19 @@ WEEK_KEYS = ["country", "admin1", "week_start"]
 
 
 def delivery_stream(
-    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    glob: str = "*.parquet",
+    max_files: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Raw event rows from Parquet delivery files appearing in ``source_dir``."""
+    """Raw event rows from delivery files (Parquet, or CSV with a header)
+    appearing in ``source_dir``; ``max_files`` bounds each micro-batch."""
     reader = spark.readStream.schema(CONFLICT_EVENTS).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if fmt == "csv":
+        return reader.option("header", "true").option("escape", '"').csv(source_dir)
     return reader.parquet(source_dir)
 
 

@@ -199,3 +199,14 @@ def test_weekly_updates_raise_and_withdraw_alerts(spark, scratch_dir):
     updates = [SnapshotTable(spark, tables_.updates).read(v).collect() for v in (1, 2, 3)]
     assert [(u[0].fatalities, u[0].alert) for u in updates] == [(8, False), (13, True), (9, False)]
     assert updates[0][0].week_start == dt.date(2015, 1, 5)
+
+
+def test_ingest_from_csv_deliveries(spark, odd_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "csv")
+    tables.conflict_events(spark, odd_dir).write.option("header", True).option("escape", '"').csv(src)
+    out = os.path.join(scratch_dir, "events")
+    report = P.ingest_conflict_events(spark, src, out, fmt="csv")
+    from_parquet = os.path.join(scratch_dir, "events_pq")
+    expected = P.ingest_conflict_events(spark, tables.table_path(odd_dir, "conflict_events"), from_parquet)
+    assert report["rows"] == expected["rows"]
+    assert report["unparsed_dates"] == expected["unparsed_dates"]
