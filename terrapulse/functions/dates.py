@@ -41,7 +41,9 @@ def parse_day_first(text: Column) -> Column:
     parts = F.split(normalised, " ")
     names = F.create_map(*[x for k, v in _MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
     token = F.get(parts, 1)
-    month = F.coalesce(names[F.lower(token)], token.try_cast("int"))
+    # Month names are ASCII, so an ASCII case fold is enough here.
+    ascii_lower = F.translate(token, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    month = F.coalesce(names[ascii_lower], token.try_cast("int"))
     day = F.get(parts, 0).try_cast("int")
     year = F.get(parts, 2).try_cast("int")
     valid = (
