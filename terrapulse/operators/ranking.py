@@ -69,3 +69,31 @@ def sort_rows(df: DataFrame, cols: list[str | Column], descending: bool = False)
         c = F.col(c) if isinstance(c, str) else c
         exprs.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
     return df.orderBy(*exprs)
+
+
+def number_in_order(df: DataFrame, group: str, order: str, out: str = "position") -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... in ascending ``order``
+    (values of ``order`` are distinct within a group), without gathering a
+    group into one task.
+
+    The rows are range-partitioned on (group, order) and sorted within each
+    partition, so every partition holds a contiguous run of the global order;
+    the result is checkpointed to the shared checkpoint folder, which fixes
+    the partition boundaries. A row's number is the count of its group's rows
+    in earlier partitions (a table of partitions x groups) plus its place
+    within its own partition."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, group, order)
+        .sortWithinPartitions(group, order)
+        .withColumns({"__pid": F.spark_partition_id(), "__id": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    blocks = ranged.groupBy("__pid", group).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    # The offsets table has at most (partitions x groups) rows.
+    numbered = ranged.join(F.broadcast(offsets.select("__pid", group, "__first", "__before")), ["__pid", group])
+    position = (F.col("__before") + (F.col("__id") - F.col("__first")) + 1).cast("int")
+    return numbered.withColumn(out, position).drop("__pid", "__id", "__first", "__before")

@@ -19,7 +19,7 @@ from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.filters import filter_optional, filter_ranges
 from terrapulse.operators.geo import cluster_points, greedy_clusters
 from terrapulse.operators.joins import bounded_broadcast
-from terrapulse.operators.ranking import top_with_ties
+from terrapulse.operators.ranking import number_in_order, top_with_ties
 from terrapulse.sources import tables
 
 
@@ -412,14 +412,14 @@ def category_levels(events: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Sorted distinct values of the category columns with their row counts.
 
     The columns are unpivoted into (column_name, value) in the scan stage and
-    counted with a partial aggregate; levels are numbered per column over the
-    distinct values only."""
+    counted with a partial aggregate; levels are numbered over the distinct
+    values with a range-partitioned sort, so a column with very many values
+    is not numbered in one task."""
     long = events.select(*columns).unpivot([], list(columns), "column_name", "value")
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    w = Window.partitionBy("column_name").orderBy("value")
-    return counts.select("column_name", "value", F.row_number().over(w).alias("level"), "n_rows")
+    return number_in_order(counts, "column_name", "value", "level").select("column_name", "value", "level", "n_rows")
 
 
 CATEGORY_LEVELS_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.constants import WOMEN_LITERACY
@@ -13,6 +13,7 @@ from terrapulse.operators.aggregates import nonzero, sum_or_zero
 from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.geo import points_in_outlines
 from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, row_count_at_most
+from terrapulse.operators.ranking import number_in_order
 from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map
 from terrapulse.sources import tables
 from terrapulse.sources.boundaries import valid_outlines
@@ -184,8 +185,8 @@ def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
     """Valid control values: survey countries, event countries, event types,
     and the year and fatality bounds, each numbered in binary text order.
 
-    Each domain is a distinct or a min/max aggregate; the numbering window is
-    partitioned by domain and runs over distinct values only."""
+    Each domain is a distinct or a min/max aggregate; values are numbered
+    with a range-partitioned sort over the distinct values."""
     cur = latest_rows(events, "data_id", "country", "event_type", "year", "fatalities")
     texts = (
         survey.select(F.lit("survey_country").alias("domain"), F.col("country_name").alias("value"))
@@ -194,8 +195,7 @@ def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("domain").orderBy(F.col("value").cast("binary"))
-    numbered = texts.withColumn("position", F.row_number().over(w))
+    numbered = number_in_order(texts, "domain", "value", "position")
     bounds = cur.agg(
         F.min("year").alias("year_min"),
         F.max("year").alias("year_max"),

@@ -306,3 +306,17 @@ def test_left_join_null_safe_keys(spark):
     assert sorted((r.name or "", r.c, r.s) for r in by_both.collect()) == [
         ("", "C", 3), ("Centre", "A", 1), ("Centre", "B", 2), ("North", "A", None)
     ]
+
+
+def test_number_in_order_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from terrapulse.operators.ranking import number_in_order
+
+    df = spark.range(5000).select(
+        (F.col("id") % 3).cast("string").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("v")
+    )
+    got = {(r.g, r.v): r.position for r in number_in_order(df, "g", "v").collect()}
+    w = Window.partitionBy("g").orderBy("v")
+    expected = {(r.g, r.v): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+    assert got == expected
