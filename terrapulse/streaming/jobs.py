@@ -12,6 +12,9 @@ late they arrive.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +54,17 @@ def delivery_stream(
     return reader.parquet(source_dir)
 
 
+@contextmanager
+def kept(df: DataFrame):
+    """Keep ``df`` in executor memory (spilling to disk) while a micro-batch
+    reads it several times; lost blocks are recomputed from the batch's files."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -72,7 +86,8 @@ def current_events_stream(
     parsed date) up to date from a delivery folder. Returns the running query."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_delivery(spark, batch, table_root, version=batch_id + 1, width=width)
+        with kept(batch):
+            upsert_delivery(spark, batch, table_root, version=batch_id + 1, width=width)
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
 
@@ -116,6 +131,10 @@ def aggregate_batch(
         state = state_store.read(upto=base, buckets=buckets, schema=STATE_SCHEMA)
     totals = totals_store.read(totals_store.latest(below=version))
     replaced, arriving = newer_versions(state, batch)
+    # The newer versions feed the totals, the updates and the next state.
+    arriving = arriving.persist(StorageLevel.MEMORY_AND_DISK)
+    if replaced is not None:
+        replaced = replaced.persist(StorageLevel.MEMORY_AND_DISK)
 
     def keyed(df: DataFrame | None) -> DataFrame | None:
         if df is None:
@@ -141,6 +160,9 @@ def aggregate_batch(
         )
         SnapshotTable(spark, tables.updates).write(updates, version)
     state_store.write(next_state(state, arriving), version)
+    arriving.unpersist()
+    if replaced is not None:
+        replaced.unpersist()
 
 
 def fatality_trend_stream(
@@ -158,7 +180,8 @@ def fatality_trend_stream(
     tables = AggregateTables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        aggregate_batch(spark, batch, batch_id + 1, tables, TREND_KEYS)
+        with kept(batch):
+            aggregate_batch(spark, batch, batch_id + 1, tables, TREND_KEYS)
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
 
@@ -186,8 +209,9 @@ def weekly_totals_stream(
     tables = AggregateTables(root, with_updates=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        aggregate_batch(
-            spark, batch, batch_id + 1, tables, WEEK_KEYS, {"week_start": week_start()}, threshold=threshold
-        )
+        with kept(batch):
+            aggregate_batch(
+                spark, batch, batch_id + 1, tables, WEEK_KEYS, {"week_start": week_start()}, threshold=threshold
+            )
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
