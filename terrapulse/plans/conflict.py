@@ -2,7 +2,10 @@
 
 Deliveries of the event table repeat rows and revise events; nearly every
 query therefore starts from the *current events*: per data_id, the delivered
-row with the greatest upload_ts (``operators.dedup.current_events``).
+row with the greatest upload_ts (``operators.dedup.current_events``). A
+table that already holds current events, such as the stored current-event
+table, can be marked with ``operators.dedup.mark_current`` so the queries
+skip that step and its shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from terrapulse.operators.ranking import number_in_order, top_with_ties
 from terrapulse.sources import tables
 
 
-
 def _fat():
     return F.col("fatalities")
 
