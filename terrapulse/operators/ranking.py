@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrapulse.session import ensure_checkpoint_dir
+
 _CNT = "__cnt"
 _BROADCAST_LIMIT = 100_000
 
@@ -83,6 +85,7 @@ def number_in_order(df: DataFrame, group: str, order: str, out: str = "position"
     in earlier partitions (a table of partitions x groups) plus its place
     within its own partition."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, group, order)

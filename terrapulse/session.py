@@ -63,3 +63,13 @@ def require_checkpoint_root(spark: SparkSession) -> str:
             "(for example on the cluster file system) before running this job"
         )
     return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point Spark's checkpointing at the shared checkpoint folder named by
+    the session (``spark.checkpoint.dir``) and return it; raises when the
+    session names none."""
+    root = require_checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
