@@ -51,3 +51,15 @@ def test_broadcast_size_checks(spark):
     assert fits_broadcast(small)
     assert not fits_broadcast(small, max_rows=5)
     assert not fits_broadcast(small, max_bytes=20)
+
+
+def test_year_filter_prunes_ingested_partitions(spark, sf0001, scratch_dir):
+    import os
+
+    from terrapulse.plans.prepare import ingest_conflict_events
+    from terrapulse.sources import tables
+
+    out = os.path.join(scratch_dir, "events")
+    ingest_conflict_events(spark, tables.table_path(sf0001, "conflict_events"), out)
+    plan = _plan(spark.read.parquet(out).where(F.col("year") == 2015))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan.split("PartitionFilters:")[1].split("]")[0]
