@@ -38,24 +38,32 @@ def touched_buckets(store: BucketedSnapshotTable, delivery: DataFrame) -> list[i
 
 
 def upsert_delivery(
-    spark: SparkSession, delivery: DataFrame, table_root: str, version: int | None = None, width: int = 1_000_000
+    spark: SparkSession,
+    delivery: DataFrame,
+    table_root: str,
+    version: int | None = None,
+    width: int = 1_000_000,
+    full: bool = False,
 ) -> int:
     """Merge ``delivery`` into the stored current-event table and commit the
     result as snapshot ``version`` (or the next number).
 
-    Only the key-range buckets the delivery touches are read and rewritten.
-    The base is the latest committed copy of each bucket below that number,
-    so writing the same version twice from the same delivery gives the same
-    table, and a replayed micro-batch is harmless."""
+    Only the key-range buckets the delivery touches are read and rewritten,
+    unless ``full`` asks for a complete snapshot (a compaction point that
+    spares readers the older snapshots). The base is the latest committed
+    copy of each bucket below that number, so writing the same version twice
+    from the same delivery gives the same table, and a replayed micro-batch
+    is harmless."""
     store = BucketedSnapshotTable(spark, table_root, "data_id", width)
     base_version = store.latest(below=version)
     target = version if version is not None else (base_version or 0) + 1
-    buckets = touched_buckets(store, delivery)
     base = None
-    if base_version is not None and buckets:
-        base = store.read(upto=base_version, buckets=buckets, schema=CURRENT_EVENTS)
+    if base_version is not None:
+        buckets = None if full else touched_buckets(store, delivery)
+        if full or buckets:
+            base = store.read(upto=base_version, buckets=buckets, schema=CURRENT_EVENTS)
     merged = merge_events(base, delivery)
-    store.write(merged, target)
+    store.write(merged, target, full=full or base_version is None)
     return target
 
 

@@ -81,13 +81,19 @@ def current_events_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     width: int = 1_000_000,
+    compact_every: int = 100,
 ):
     """Keep the current-event table (one row per data_id, newest upload,
-    parsed date) up to date from a delivery folder. Returns the running query."""
+    parsed date) up to date from a delivery folder. Every ``compact_every``
+    batches the snapshot is written whole, so readers list at most that many
+    snapshots. Returns the running query."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with kept(batch):
-            upsert_delivery(spark, batch, table_root, version=batch_id + 1, width=width)
+            upsert_delivery(
+                spark, batch, table_root, version=version, width=width, full=version % compact_every == 0
+            )
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
 
@@ -113,6 +119,7 @@ def aggregate_batch(
     keys: list[str],
     key_exprs: dict[str, Column] | None = None,
     threshold: int | None = None,
+    full: bool = False,
 ) -> None:
     """Fold one delivery into an aggregate of event counts and fatalities.
 
@@ -124,10 +131,11 @@ def aggregate_batch(
     state_store = BucketedSnapshotTable(spark, tables.state, "data_id", tables.width)
     totals_store = SnapshotTable(spark, tables.totals)
     base = state_store.latest(below=version)
-    buckets = touched_buckets(state_store, batch)
-    # Only the buckets this delivery touches can hold versions it replaces.
+    # Only the buckets this delivery touches can hold versions it replaces;
+    # a full (compacting) batch reads and rewrites every bucket.
+    buckets = None if full else touched_buckets(state_store, batch)
     state = None
-    if base is not None and buckets:
+    if base is not None and (full or buckets):
         state = state_store.read(upto=base, buckets=buckets, schema=STATE_SCHEMA)
     totals = totals_store.read(totals_store.latest(below=version))
     replaced, arriving = newer_versions(state, batch)
@@ -159,7 +167,7 @@ def aggregate_batch(
             (F.coalesce(F.col("t.fatalities"), F.lit(0)) > F.lit(threshold or 0)).alias("alert"),
         )
         SnapshotTable(spark, tables.updates).write(updates, version)
-    state_store.write(next_state(state, arriving), version)
+    state_store.write(next_state(state, arriving), version, full=full or base is None)
     arriving.unpersist()
     if replaced is not None:
         replaced.unpersist()
@@ -174,14 +182,16 @@ def fatality_trend_stream(
     max_files: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = 100,
 ):
     """Keep fatalities and event counts per (year, event_type) over current
     events up to date; a revision replaces its event's earlier contribution."""
     tables = AggregateTables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with kept(batch):
-            aggregate_batch(spark, batch, batch_id + 1, tables, TREND_KEYS)
+            aggregate_batch(spark, batch, version, tables, TREND_KEYS, full=version % compact_every == 0)
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
 
@@ -201,6 +211,7 @@ def weekly_totals_stream(
     max_files: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = 100,
 ):
     """Keep fatalities and event counts per (country, admin1, calendar week)
     over current events with a readable date, and record per batch the weeks
@@ -209,9 +220,11 @@ def weekly_totals_stream(
     tables = AggregateTables(root, with_updates=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with kept(batch):
             aggregate_batch(
-                spark, batch, batch_id + 1, tables, WEEK_KEYS, {"week_start": week_start()}, threshold=threshold
+                spark, batch, version, tables, WEEK_KEYS, {"week_start": week_start()}, threshold=threshold,
+                full=version % compact_every == 0,
             )
 
     return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)

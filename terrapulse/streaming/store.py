@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 PREFIX = "v="
 ATTEMPT = "a="
 MARKER = "_COMMITTED"
+FULL = "full"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -58,15 +59,21 @@ class SnapshotTable:
         vs = [v for v in self.versions() if below is None or v < below]
         return vs[-1] if vs else None
 
-    def path(self, version: int) -> str:
-        """Folder of the committed attempt of snapshot ``version``."""
+    def _commit_record(self, version: int) -> list[str]:
         jvm, fs, marker = self._marker(version)
         stream = fs.open(marker)
         try:
-            attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
         finally:
             stream.close()
-        return f"{self.version_folder(version)}/{attempt}"
+
+    def path(self, version: int) -> str:
+        """Folder of the committed attempt of snapshot ``version``."""
+        return f"{self.version_folder(version)}/{self._commit_record(version)[0]}"
+
+    def is_full(self, version: int) -> bool:
+        """Whether snapshot ``version`` was written as a complete table."""
+        return FULL in self._commit_record(version)[1:]
 
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version
@@ -77,9 +84,10 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(self.path(v))
 
-    def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> None:
+    def write(self, df: DataFrame, version: int, partition_by: str | None = None, full: bool = True) -> None:
         """Write snapshot ``version`` into a new attempt folder and commit it
-        once the write job has finished."""
+        once the write job has finished; ``full`` records whether it holds
+        the complete table or only changed parts."""
         attempt = f"{ATTEMPT}{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -88,7 +96,7 @@ class SnapshotTable:
         jvm, fs, marker = self._marker(version)
         out = fs.create(marker, True)
         try:
-            out.write(bytearray(attempt.encode("utf-8")))
+            out.write(bytearray((attempt + (f" {FULL}" if full else "")).encode("utf-8")))
         finally:
             out.close()
 
@@ -130,14 +138,16 @@ class BucketedSnapshotTable:
         below ``upto`` (all committed snapshots when None)."""
         jvm, _, fs = _fs(self.spark, self.root)
         found: dict[int, str] = {}
-        for v in self.versions():
-            if upto is not None and v > upto:
-                continue
+        # Newest first; a full snapshot holds every bucket, so older ones
+        # need not be listed.
+        for v in sorted((v for v in self.versions() if upto is None or v <= upto), reverse=True):
             committed = self._versions.path(v)
             for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(committed)):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                    found[int(name.split("=", 1)[1])] = f"{committed}/{name}"
+                    found.setdefault(int(name.split("=", 1)[1]), f"{committed}/{name}")
+            if self._versions.is_full(v):
+                break
         return found
 
     def read(
@@ -156,6 +166,10 @@ class BucketedSnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(*chosen)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        """Commit snapshot ``version`` holding the buckets present in ``df``."""
-        self._versions.write(df.withColumn(BUCKET, self.bucket_of(self.key)), version, partition_by=BUCKET)
+    def write(self, df: DataFrame, version: int, full: bool = False) -> None:
+        """Commit snapshot ``version`` holding the buckets present in ``df``;
+        ``full`` when ``df`` is the whole table, which lets readers stop
+        listing older snapshots there (a compaction point)."""
+        self._versions.write(
+            df.withColumn(BUCKET, self.bucket_of(self.key)), version, partition_by=BUCKET, full=full
+        )

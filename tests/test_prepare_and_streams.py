@@ -210,3 +210,25 @@ def test_ingest_from_csv_deliveries(spark, odd_dir, scratch_dir):
     expected = P.ingest_conflict_events(spark, tables.table_path(odd_dir, "conflict_events"), from_parquet)
     assert report["rows"] == expected["rows"]
     assert report["unparsed_dates"] == expected["unparsed_dates"]
+
+
+def test_compaction_point_stops_listing(spark, odd_dir, scratch_dir):
+    events = tables.conflict_events(spark, odd_dir)
+    root = os.path.join(scratch_dir, "current")
+    parts = events.randomSplit([0.4, 0.3, 0.3], seed=9)
+    upsert_delivery(spark, parts[0], root, width=WIDTH)
+    upsert_delivery(spark, parts[1], root, width=WIDTH, full=True)
+    upsert_delivery(spark, parts[2], root, width=WIDTH)
+    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
+    assert {p.split("/v=")[1][:9] for p in store.bucket_paths().values()} <= {"000000002", "000000003"}
+    assert _rows(current_table(spark, root, WIDTH)) == _rows(merge_events(None, events))
+
+
+def test_streams_compact_and_stay_exact(spark, odd_dir, scratch_dir):
+    staged = _write_deliveries(spark, odd_dir, os.path.join(scratch_dir, "staged"), 5, seed=4)
+    source = os.path.join(scratch_dir, "source")
+    _move_files(spark, staged, source)
+    table, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
+    current_events_stream(spark, source, table, ckpt, max_files=1, width=WIDTH, compact_every=2).awaitTermination()
+    expected = _rows(merge_events(None, tables.conflict_events(spark, odd_dir)))
+    assert _rows(current_table(spark, table, WIDTH)) == expected
