@@ -204,7 +204,11 @@ def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
     )
     cols = ["year_min", "year_max", "fatalities_min", "fatalities_max"]
     bound_rows = (
-        bounds.select(F.explode(F.array(*[F.struct(F.lit(c).alias("domain"), F.col(c).cast("string").alias("value")) for c in cols])).alias("b"))
+        bounds.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("domain"), F.col(c).cast("string").alias("value")) for c in cols])
+            ).alias("b")
+        )
         .select("b.domain", "b.value")
         .where(F.col("value").isNotNull())
         .withColumn("position", F.lit(1))
@@ -295,9 +299,15 @@ def _sql_key(col: str, rule: str) -> str:
 ADMIN_NAME_RECONCILIATION_SQL = f"""
 WITH {CURRENT_EVENTS_CTE},
 r AS (SELECT country, admin1, count(*) AS n_events FROM current_events GROUP BY ALL),
-{", ".join(f"k_{rule} AS (SELECT admin, {_sql_key('name', rule)} AS k, min(name) AS name FROM admin_boundaries GROUP BY ALL)" for rule in MATCH_RULES)},
+{", ".join(
+    f"k_{rule} AS (SELECT admin, {_sql_key('name', rule)} AS k, min(name) AS name FROM admin_boundaries GROUP BY ALL)"
+    for rule in MATCH_RULES
+)},
 m AS (SELECT r.*, {", ".join(f"k_{rule}.name AS n_{rule}" for rule in MATCH_RULES)} FROM r
-      {" ".join(f"LEFT JOIN k_{rule} ON k_{rule}.admin = r.country AND k_{rule}.k = {_sql_key('r.admin1', rule)}" for rule in MATCH_RULES)})
+      {" ".join(
+          f"LEFT JOIN k_{rule} ON k_{rule}.admin = r.country AND k_{rule}.k = {_sql_key('r.admin1', rule)}"
+          for rule in MATCH_RULES
+      )})
 SELECT country, admin1, coalesce({", ".join(f"n_{rule}" for rule in MATCH_RULES)}) AS outline_name,
   CASE {" ".join(f"WHEN n_{rule} IS NOT NULL THEN '{rule}'" for rule in MATCH_RULES)} END AS rule, n_events
 FROM m
