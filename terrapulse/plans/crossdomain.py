@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.constants import WOMEN_LITERACY
+from terrapulse.constants import PRIMARY_ATTENDANCE, RISK_SCORE_SHEET, SECONDARY_ATTENDANCE, WOMEN_LITERACY
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE
 from terrapulse.functions.sqltext import nonzero as sql_nonzero
 from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
 from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.geo import points_in_outlines
-from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, row_count_at_most
+from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, country_codes, row_count_at_most
 from terrapulse.operators.ranking import number_in_order
-from terrapulse.plans.risk import PREPARE_RISK_MAP_SQL, prepare_risk_map
+from terrapulse.plans.risk import INGEST_RISK_WORKBOOKS_SQL, PREPARE_RISK_MAP_SQL, prepare_risk_map, workbook_scores
 from terrapulse.sources import tables
 from terrapulse.sources.boundaries import valid_outlines
 
@@ -181,6 +181,59 @@ def outline_event_agreement(events: DataFrame, boundaries: DataFrame) -> DataFra
     )
 
 
+def risk_vs_survey(survey: DataFrame, names: DataFrame, cells: DataFrame, workbook: str | None = None) -> DataFrame:
+    """Per scored region of one risk workbook (default: the latest): the
+    overall risk score next to the non-zero mean women's literacy and
+    primary and secondary attendance of the survey region with the same
+    country (ISO3 through the spelling lookup) and the same name once white
+    space is trimmed. Regions without a survey match keep null survey values.
+
+    Both sides are reduced to one row per (iso3, region) before the join."""
+    scores = (
+        workbook_scores(cells, workbook)
+        .select("iso3", _strip_space(F.col("admin1")).alias("region"), "risk")
+        .groupBy("iso3", "region")
+        .agg(F.avg("risk").alias("risk"))
+    )
+    region = _strip_space(strip_leading_dots(F.col("region_label")))
+    coded = country_codes(survey, "country_name", names, "iso3").where(F.col("iso3").isNotNull())
+
+    def mean_of(indicator_id: str):
+        return F.avg(F.when(F.col("indicator_id") == F.lit(indicator_id), nonzero(F.col("value"))))
+
+    surveyed = (
+        coded.select("iso3", region.alias("region"), "indicator_id", "value")
+        .where(F.col("region").isNotNull() & (F.col("region") != F.lit("Total")))
+        .groupBy("iso3", "region")
+        .agg(
+            mean_of(WOMEN_LITERACY).alias("literacy"),
+            mean_of(PRIMARY_ATTENDANCE).alias("primary_attendance"),
+            mean_of(SECONDARY_ATTENDANCE).alias("secondary_attendance"),
+        )
+    )
+    return scores.join(surveyed, ["iso3", "region"], "left").select(
+        "iso3", "region", "risk", "literacy", "primary_attendance", "secondary_attendance"
+    )
+
+
+RISK_VS_SURVEY_SQL = f"""
+WITH r AS ({INGEST_RISK_WORKBOOKS_SQL}),
+s AS (SELECT iso3, regexp_replace(admin1, '^\\s+|\\s+$', '', 'g') AS region, avg(risk) AS risk
+      FROM r WHERE workbook = (SELECT max(workbook) FROM risk_cells WHERE sheet = '{RISK_SCORE_SHEET}') GROUP BY ALL),
+n AS (SELECT lower(trim(name)) AS k, min(iso3) AS iso3 FROM country_names GROUP BY 1),
+v AS (SELECT n.iso3, regexp_replace(regexp_replace(sv.region_label, '^\\.+', ''), '^\\s+|\\s+$', '', 'g') AS region,
+             sv.indicator_id, sv.value
+      FROM survey_values sv JOIN n ON lower(trim(sv.country_name)) = n.k),
+m AS (SELECT iso3, region,
+        avg(CASE WHEN indicator_id = '{WOMEN_LITERACY}' THEN {sql_nonzero('value')} END) AS literacy,
+        avg(CASE WHEN indicator_id = '{PRIMARY_ATTENDANCE}' THEN {sql_nonzero('value')} END) AS primary_attendance,
+        avg(CASE WHEN indicator_id = '{SECONDARY_ATTENDANCE}' THEN {sql_nonzero('value')} END) AS secondary_attendance
+      FROM v WHERE region IS NOT NULL AND region <> 'Total' GROUP BY ALL)
+SELECT s.iso3, s.region, s.risk, m.literacy, m.primary_attendance, m.secondary_attendance
+FROM s LEFT JOIN m ON s.iso3 = m.iso3 AND s.region = m.region
+"""
+
+
 def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
     """Valid control values: survey countries, event countries, event types,
     and the year and fatality bounds, each numbered in binary text order.
@@ -344,3 +397,12 @@ def run_admin_name_reconciliation(spark, data_dir):
 
 def run_outline_event_agreement(spark, data_dir):
     return outline_event_agreement(tables.conflict_events(spark, data_dir), tables.admin_boundaries(spark, data_dir))
+
+
+def run_risk_vs_survey(spark, data_dir, workbook=None):
+    return risk_vs_survey(
+        tables.survey_values(spark, data_dir),
+        tables.country_names(spark, data_dir),
+        tables.risk_cells(spark, data_dir),
+        workbook,
+    )

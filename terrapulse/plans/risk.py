@@ -44,7 +44,7 @@ SELECT * FROM w WHERE iso3 IN ({", ".join(f"'{c}'" for c in SAHEL_ISO3)})
 """
 
 
-def _workbook_rows(cells: DataFrame, workbook: str | None) -> DataFrame:
+def workbook_scores(cells: DataFrame, workbook: str | None) -> DataFrame:
     """Score rows of one workbook; by default the latest release (greatest
     file name), found by a scalar subquery of the same plan."""
     chosen = F.lit(workbook) if workbook is not None else latest_workbook(cells)
@@ -58,7 +58,7 @@ def prepare_risk_map(
     latest release) by exact region name, optionally also by country code.
     Every outline is kept; an outline with several matching score rows
     repeats once per match."""
-    scores = _workbook_rows(cells, workbook).withColumnRenamed("row_no", "score_row")
+    scores = workbook_scores(cells, workbook).withColumnRenamed("row_no", "score_row")
     cond = boundaries["name"] == scores["admin1"]
     if same_country:
         cond = cond & (boundaries["adm0_a3"] == scores["iso3"])
@@ -100,7 +100,7 @@ def risk_ranking(cells: DataFrame, workbook: str | None = None, score: str = "ri
     ties at the cut kept."""
     if score not in RISK_SCORES:
         raise ValueError(f"unknown score {score}")
-    rows = _workbook_rows(cells, workbook).select("row_no", "iso3", "admin1", F.col(score).alias("value"))
+    rows = workbook_scores(cells, workbook).select("row_no", "iso3", "admin1", F.col(score).alias("value"))
     return top_with_ties(rows, "value", n).select("row_no", "iso3", "admin1", "value", "rank").orderBy(
         F.col("value").desc(), "row_no"
     )

@@ -10,6 +10,7 @@ SQL_CASES = [
     ("survey_conflict_by_region", X.run_survey_conflict_by_region, X.SURVEY_CONFLICT_BY_REGION_SQL),
     ("filter_domains", X.run_filter_domains, X.FILTER_DOMAINS_SQL),
     ("admin_name_reconciliation", X.run_admin_name_reconciliation, X.ADMIN_NAME_RECONCILIATION_SQL),
+    ("risk_vs_survey", X.run_risk_vs_survey, X.RISK_VS_SURVEY_SQL),
 ]
 
 
