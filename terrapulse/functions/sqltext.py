@@ -1,7 +1,8 @@
-"""SQL text shared by the reference queries written for DuckDB.
+"""SQL text shared by the plain-SQL statements of the queries.
 
 The named queries keep a plain-SQL statement of what they return beside
-their code; these helpers spell out the expressions those statements share.
+their code (DuckDB dialect; the tests compare the two); these helpers spell
+out the expressions those statements share.
 """
 
 from __future__ import annotations
