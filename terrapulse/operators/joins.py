@@ -27,9 +27,11 @@ def text_size_at_most(df: DataFrame, max_bytes: int) -> bool:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """Both checks: first the row count (which stops reading early), then
-    the measured size of the rows."""
-    return row_count_at_most(df, max_rows) and text_size_at_most(df, max_bytes)
+    """Both checks in one small job: at most ``max_rows`` rows (reading stops
+    after max_rows + 1) whose JSON text totals at most ``max_bytes``."""
+    size = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
 def bounded_broadcast(
