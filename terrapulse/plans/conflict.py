@@ -717,6 +717,58 @@ SELECT outlet, count(*) AS n_events, coalesce(sum(fatalities), 0)::BIGINT AS fat
 """
 
 
+# --- reporting delay -----------------------------------------------------------
+
+
+def reporting_delay(deliveries: DataFrame) -> DataFrame:
+    """Per country and year: how many days pass between an event and its
+    first delivery. Country, year and event date come from the event's latest
+    version (revisions may correct them), the first delivery is the earliest
+    upload of any version. Events whose date does not parse are left out;
+    ``early_events`` counts events first delivered before the day they are
+    dated, a sign of a wrong date.
+
+    ``deliveries`` must hold every delivered version, not only the current
+    rows. Two aggregations, both partially aggregated before their shuffle:
+    one per event id (a heavily re-delivered id collapses map-side), then one
+    per country and year."""
+    per_event = deliveries.groupBy("data_id").agg(
+        F.min("upload_ts").alias("first_upload"),
+        F.max_by(F.struct("country", "year", "event_date"), "upload_ts").alias("cur"),
+    )
+    delay = F.datediff(F.to_date("first_upload"), F.col("event_day"))
+    picked = per_event.select("cur.country", "cur.year", "cur.event_date", "first_upload")
+    dated = (
+        picked.withColumn("event_day", event_day(picked))
+        .where(F.col("event_day").isNotNull())
+        .select("country", "year", delay.alias("delay_days"))
+    )
+    return dated.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.avg("delay_days").alias("mean_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+        F.count_if(F.col("delay_days").between(0, 7)).alias("within_7_days"),
+        F.count_if(F.col("delay_days").between(0, 30)).alias("within_30_days"),
+        F.count_if(F.col("delay_days") < 0).alias("early_events"),
+    )
+
+
+REPORTING_DELAY_SQL = f"""
+WITH f AS (SELECT data_id, min(upload_ts) AS first_upload FROM conflict_events GROUP BY data_id),
+{CURRENT_EVENTS_CTE},
+d AS (SELECT c.country, c.year,
+             datediff('day', {day_first_date('c.event_date')}, CAST(f.first_upload AS DATE)) AS delay_days
+      FROM current_events c JOIN f ON c.data_id = f.data_id
+      WHERE {day_first_date('c.event_date')} IS NOT NULL)
+SELECT country, year, count(*) AS n_events, avg(delay_days) AS mean_delay_days,
+       max(delay_days)::INTEGER AS max_delay_days,
+       count(*) FILTER (WHERE delay_days BETWEEN 0 AND 7) AS within_7_days,
+       count(*) FILTER (WHERE delay_days BETWEEN 0 AND 30) AS within_30_days,
+       count(*) FILTER (WHERE delay_days < 0) AS early_events
+FROM d GROUP BY country, year
+"""
+
+
 # --- runners: read the raw tables from a folder and run the query ----------------
 
 
@@ -814,3 +866,7 @@ def run_fatality_trend_by_canonical_type(spark, data_dir):
 
 def run_source_outlets(spark, data_dir):
     return source_outlets(_events(spark, data_dir))
+
+
+def run_reporting_delay(spark, data_dir):
+    return reporting_delay(_events(spark, data_dir))
