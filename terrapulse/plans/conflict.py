@@ -717,6 +717,53 @@ SELECT outlet, count(*) AS n_events, coalesce(sum(fatalities), 0)::BIGINT AS fat
 """
 
 
+# --- geographic spread -----------------------------------------------------------
+
+
+def conflict_spread(events: DataFrame) -> DataFrame:
+    """Per country and year: how many first-level regions, second-level
+    regions and places had at least one current event, and how many places
+    had at least one death. A second-level region is its (admin1, admin2)
+    pair and a place its (admin1, admin2, location) triple, since names repeat
+    across regions; missing names are not counted.
+
+    Events are first reduced to one row per place and year (partially
+    aggregated before the shuffle, so a country holding most events is cut
+    down map-side); the distinct counts then run over places, not events."""
+    cur = latest_rows(events, "data_id", "country", "year", "admin1", "admin2", "location", "fatalities")
+    places = cur.groupBy("country", "year", "admin1", "admin2", "location").agg(
+        F.count(F.lit(1)).alias("n_events"), sum_or_zero(_fat()).alias("fatalities")
+    )
+    admin2 = F.when(F.col("admin1").isNotNull() & F.col("admin2").isNotNull(), F.struct("admin1", "admin2"))
+    place = F.when(
+        F.col("admin1").isNotNull() & F.col("admin2").isNotNull() & F.col("location").isNotNull(),
+        F.struct("admin1", "admin2", "location"),
+    )
+    return places.groupBy("country", "year").agg(
+        F.sum("n_events").alias("n_events"),
+        F.count_distinct("admin1").alias("admin1_areas"),
+        F.count_distinct(admin2).alias("admin2_areas"),
+        F.count_distinct(place).alias("locations"),
+        F.count_distinct(F.when(F.col("fatalities") > 0, place)).alias("deadly_locations"),
+    )
+
+
+CONFLICT_SPREAD_SQL = f"""
+WITH {CURRENT_EVENTS_CTE},
+p AS (SELECT country, year, admin1, admin2, location, count(*) AS n_events,
+             coalesce(sum(fatalities), 0) AS fatalities
+      FROM current_events GROUP BY country, year, admin1, admin2, location)
+SELECT country, year, sum(n_events)::BIGINT AS n_events,
+       count(DISTINCT admin1) AS admin1_areas,
+       count(DISTINCT CASE WHEN admin1 IS NOT NULL AND admin2 IS NOT NULL THEN (admin1, admin2) END) AS admin2_areas,
+       count(DISTINCT CASE WHEN admin1 IS NOT NULL AND admin2 IS NOT NULL AND location IS NOT NULL
+                           THEN (admin1, admin2, location) END) AS locations,
+       count(DISTINCT CASE WHEN admin1 IS NOT NULL AND admin2 IS NOT NULL AND location IS NOT NULL
+                                AND fatalities > 0 THEN (admin1, admin2, location) END) AS deadly_locations
+FROM p GROUP BY country, year
+"""
+
+
 # --- reporting delay -----------------------------------------------------------
 
 
@@ -870,3 +917,7 @@ def run_source_outlets(spark, data_dir):
 
 def run_reporting_delay(spark, data_dir):
     return reporting_delay(_events(spark, data_dir))
+
+
+def run_conflict_spread(spark, data_dir):
+    return conflict_spread(_events(spark, data_dir))
