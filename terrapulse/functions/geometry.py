@@ -109,44 +109,53 @@ def bbox(geometry: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def _ring_edges(ring: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size(ring) - 2, F.lit(0)))
+    """Indexes of a ring's edges (vertex i to vertex i + 1); none for a ring
+    of fewer than two vertices."""
+    return F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(
+        F.array().cast("array<int>")
+    )
 
 
-def _on_edge(ring: Column, x: Column, y: Column) -> Column:
-    def edge_hit(i: Column) -> Column:
-        a, b = F.get(ring, i), F.get(ring, i + 1)
-        ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
-        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        return (
-            (cross == 0)
-            & x.between(F.least(ax, bx), F.greatest(ax, bx))
-            & y.between(F.least(ay, by), F.greatest(ay, by))
-        )
-
-    return (F.size(ring) >= 2) & F.exists(_ring_edges(ring), edge_hit)
+def contains_point(geometry: Column, lon: Column, lat: Column) -> Column:
+    """True when (lon, lat) is inside an odd number of the rings of one of the
+    polygons (even-odd rule, plane coordinates), or lies on any edge or vertex.
 
+    Each edge is visited once: the state carried over the rings of a polygon
+    holds the number of rings crossed an odd number of times by the rightward
+    ray from the point, and whether the point lies on an edge; the state
+    carried over the edges of a ring adds that ring's crossing count."""
+    x, y = lon, lat
 
-def _crosses_odd(ring: Column, x: Column, y: Column) -> Column:
-    def crossing(i: Column) -> Column:
+    def edge_step(acc: Column, i: Column, ring: Column) -> Column:
         a, b = F.get(ring, i), F.get(ring, i + 1)
         ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
         straddles = (ay > y) != (by > y)
-        x_cut = F.try_divide((bx - ax) * (y - ay), by - ay) + ax
-        return straddles & (x < x_cut)
+        crosses = straddles & (x < F.try_divide((bx - ax) * (y - ay), by - ay) + ax)
+        on_edge = (
+            ((bx - ax) * (y - ay) - (by - ay) * (x - ax) == 0)
+            & x.between(F.least(ax, bx), F.greatest(ax, bx))
+            & y.between(F.least(ay, by), F.greatest(ay, by))
+        )
+        return F.struct(
+            (acc["n"] + F.when(crosses, 1).otherwise(0)).alias("n"),
+            acc["odd"].alias("odd"),
+            (acc["on"] | F.coalesce(on_edge, F.lit(False))).alias("on"),
+        )
 
-    hits = F.size(F.filter(_ring_edges(ring), crossing))
-    return (F.size(ring) >= 2) & (hits % 2 == 1)
+    def ring_step(acc: Column, ring: Column) -> Column:
+        start = F.struct(F.lit(0).alias("n"), acc["odd"].alias("odd"), acc["on"].alias("on"))
+        return F.aggregate(
+            _ring_edges(ring),
+            start,
+            lambda s, i: edge_step(s, i, ring),
+            lambda s: F.struct((s["odd"] + s["n"] % 2).alias("odd"), s["on"].alias("on")),
+        )
 
+    def polygon_hit(poly: Column) -> Column:
+        state = F.aggregate(poly, F.struct(F.lit(0).alias("odd"), F.lit(False).alias("on")), ring_step)
+        return state["on"] | (state["odd"] % 2 == 1)
 
-def contains_point(geometry: Column, lon: Column, lat: Column) -> Column:
-    """True when (lon, lat) is inside an odd number of the rings of one of the
-    polygons (even-odd rule, plane coordinates), or lies on any edge or vertex."""
-    on_boundary = F.exists(F.flatten(geometry), lambda r: _on_edge(r, lon, lat))
-    inside = F.exists(
-        geometry,
-        lambda poly: F.size(F.filter(poly, lambda r: _crosses_odd(r, lon, lat))) % 2 == 1,
-    )
-    return on_boundary | inside
+    return F.exists(geometry, polygon_hit)
 
 
 MERCATOR_MAX_LAT = 85.0511

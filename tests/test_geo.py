@@ -34,6 +34,33 @@ def test_wkt_forms(spark):
     assert got[3:] == [None, None, None, None]
 
 
+def test_contains_point_holes_edges_and_parts(spark):
+    # a 4 x 4 square with a 2 x 2 hole, plus a second part far away
+    wkt = (
+        "MULTIPOLYGON (((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 3 1, 3 3, 1 3, 1 1)),"
+        " ((10 10, 11 10, 11 11, 10 11, 10 10)))"
+    )
+    points = [
+        (0.5, 0.5, True),  # between the outer ring and the hole
+        (2.0, 2.0, False),  # inside the hole
+        (4.0, 2.0, True),  # on the outer edge
+        (1.0, 2.0, True),  # on the edge of the hole
+        (3.0, 3.0, True),  # on a vertex of the hole
+        (0.0, 0.0, True),  # on an outer vertex
+        (10.5, 10.5, True),  # inside the second part
+        (5.0, 2.0, False),  # outside, level with both rings
+        (-1.0, 4.0, False),  # outside, level with the top edge
+    ]
+    df = spark.createDataFrame([(x, y, wkt) for x, y, _ in points], "x double, y double, t string")
+    got = [
+        r.inside
+        for r in df.select(
+            G.contains_point(G.wkt_to_geometry(F.col("t")), F.col("x"), F.col("y")).alias("inside")
+        ).collect()
+    ]
+    assert got == [expected for _, _, expected in points]
+
+
 def test_outline_checks(spark):
     square = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     rows = [
