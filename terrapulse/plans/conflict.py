@@ -458,6 +458,57 @@ FROM r WHERE actor IS NOT NULL GROUP BY actor, role
 """
 
 
+def actor_dyads(events: DataFrame) -> DataFrame:
+    """Events and fatalities per pair of actors facing each other, whichever
+    side each was delivered on: actor_a is the lower name in binary text
+    order and actor_b the higher; an event with one named actor counts under
+    that actor with a null actor_b. Also the first and last event year and
+    the number of countries the pair met in. Events naming no actor are left
+    out.
+
+    Two aggregations, each partially aggregated before its shuffle: per pair
+    and country, then per pair, so a pair holding most events is cut down
+    map-side and the country count needs no distinct aggregate."""
+    cur = latest_rows(events, "data_id", "actor1", "actor2", "country", "year", "fatalities")
+    a1, a2 = F.col("actor1"), F.col("actor2")
+    both = a1.isNotNull() & a2.isNotNull()
+    pairs = cur.where(a1.isNotNull() | a2.isNotNull()).select(
+        F.when(both, F.least(a1, a2)).otherwise(F.coalesce(a1, a2)).alias("actor_a"),
+        F.when(both, F.greatest(a1, a2)).alias("actor_b"),
+        "country",
+        "year",
+        "fatalities",
+    )
+    per_country = pairs.groupBy("actor_a", "actor_b", "country").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        sum_or_zero(_fat()).alias("fatalities"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return per_country.groupBy("actor_a", "actor_b").agg(
+        F.sum("n_events").alias("n_events"),
+        F.sum("fatalities").alias("fatalities"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.count("country").alias("n_countries"),
+    )
+
+
+ACTOR_DYADS_SQL = f"""
+WITH {CURRENT_EVENTS_CTE},
+p AS (SELECT CASE WHEN actor1 IS NOT NULL AND actor2 IS NOT NULL
+                  THEN CASE WHEN actor1 <= actor2 THEN actor1 ELSE actor2 END
+                  ELSE coalesce(actor1, actor2) END AS actor_a,
+             CASE WHEN actor1 IS NOT NULL AND actor2 IS NOT NULL
+                  THEN CASE WHEN actor1 <= actor2 THEN actor2 ELSE actor1 END END AS actor_b,
+             country, year, fatalities
+      FROM current_events WHERE actor1 IS NOT NULL OR actor2 IS NOT NULL)
+SELECT actor_a, actor_b, count(*) AS n_events, coalesce(sum(fatalities), 0)::BIGINT AS fatalities,
+       min(year) AS first_year, max(year) AS last_year, count(DISTINCT country) AS n_countries
+FROM p GROUP BY actor_a, actor_b
+"""
+
+
 # --- sketches -------------------------------------------------------------------
 
 HLL_LG_K = 14
@@ -921,3 +972,7 @@ def run_reporting_delay(spark, data_dir):
 
 def run_conflict_spread(spark, data_dir):
     return conflict_spread(_events(spark, data_dir))
+
+
+def run_actor_dyads(spark, data_dir):
+    return actor_dyads(_events(spark, data_dir))
