@@ -244,6 +244,43 @@ FROM p GROUP BY country_label, indicator
 """
 
 
+def series_trends(series: DataFrame) -> DataFrame:
+    """Per country and indicator with a value in at least one year: the
+    number of years with data, first and last such year, the mean value, the
+    least-squares slope of value on year (per year; null with one year) and
+    the change that slope gives from the first year to the last.
+
+    Exact repeats count once (one partial aggregate on the year and value
+    before the shuffle); a year holding two different values keeps both as
+    points of the fit."""
+    points = (
+        series.where(F.col("value").isNotNull())
+        .select("country_label", "indicator", F.year("period").alias("year"), "value")
+        .distinct()
+    )
+    return (
+        points.groupBy("country_label", "indicator")
+        .agg(
+            F.count_distinct("year").alias("n_years"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.avg("value").alias("mean_value"),
+            F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope_per_year"),
+        )
+        .withColumn("fitted_change", F.col("slope_per_year") * (F.col("last_year") - F.col("first_year")))
+    )
+
+
+SERIES_TRENDS_SQL = """
+WITH p AS (SELECT DISTINCT country_label, indicator, CAST(year(period) AS INTEGER) AS year, value
+           FROM indicator_series WHERE value IS NOT NULL)
+SELECT country_label, indicator, count(DISTINCT year) AS n_years, min(year) AS first_year, max(year) AS last_year,
+       avg(value) AS mean_value, regr_slope(value, CAST(year AS DOUBLE)) AS slope_per_year,
+       regr_slope(value, CAST(year AS DOUBLE)) * (max(year) - min(year)) AS fitted_change
+FROM p GROUP BY country_label, indicator
+"""
+
+
 def series_coverage(series: DataFrame) -> DataFrame:
     """How complete each indicator is: distinct rows, missing values,
     countries and first and last year with data."""
@@ -391,3 +428,7 @@ def run_series_gender_gap(spark, data_dir):
 
 def run_sahel_series_means(spark, data_dir):
     return sahel_series_means(_series(spark, data_dir))
+
+
+def run_series_trends(spark, data_dir):
+    return series_trends(_series(spark, data_dir))
