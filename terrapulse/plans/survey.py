@@ -508,6 +508,53 @@ FROM survey_values WHERE indicator_id IN ({_LISTED_SQL}) GROUP BY ALL
 """
 
 
+def regional_inequality(survey: DataFrame, country: str | None = None) -> DataFrame:
+    """How unequal the regions of a country are on each listed indicator in
+    each survey year: over the regions with a usable value (the non-zero mean
+    of the region's rows), their number, the lowest and highest value with
+    the region holding each (ties go to the name first in binary text order),
+    the spread between them and the coefficient of variation (population
+    standard deviation over mean; null when the mean is 0).
+
+    Two aggregations: per region, then per country, indicator and year; both
+    are partially aggregated before their shuffle."""
+    kept = filter_in(filter_optional(survey, "country_name", country), "indicator_id", LISTED_INDICATORS)
+    keys = ["country_name", "indicator_id", "indicator", "survey_year"]
+    per_region = (
+        kept.where(F.col("characteristic_category") != F.lit("Total"))
+        .withColumn("region", strip_leading_dots(F.col("region_label")))
+        .where(F.col("region").isNotNull())
+        .groupBy(*keys, "region")
+        .agg(F.avg(nonzero(F.col("value"))).alias("v"))
+        .where(F.col("v").isNotNull())
+    )
+    return per_region.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_regions"),
+        F.min("v").alias("lowest_value"),
+        F.min(F.struct("v", "region"))["region"].alias("lowest_region"),
+        F.max("v").alias("highest_value"),
+        F.min(F.struct((-F.col("v")).alias("k"), "region"))["region"].alias("highest_region"),
+        (F.max("v") - F.min("v")).alias("spread"),
+        F.try_divide(F.stddev_pop("v"), F.avg("v")).alias("variation"),
+    )
+
+
+REGIONAL_INEQUALITY_SQL = f"""
+WITH r AS (
+  SELECT country_name, indicator_id, indicator, survey_year, regexp_replace(region_label, '^\\.+', '') AS region,
+         avg({sql_nonzero('value')}) AS v
+  FROM survey_values
+  WHERE indicator_id IN ({_LISTED_SQL}) AND characteristic_category <> 'Total' AND region_label IS NOT NULL
+  GROUP BY ALL)
+SELECT country_name, indicator_id, indicator, survey_year, count(*) AS n_regions,
+       min(v) AS lowest_value, first(region ORDER BY v, region) AS lowest_region,
+       max(v) AS highest_value, first(region ORDER BY v DESC, region) AS highest_region,
+       max(v) - min(v) AS spread,
+       CASE WHEN avg(v) = 0 THEN NULL ELSE stddev_pop(v) / avg(v) END AS variation
+FROM r WHERE v IS NOT NULL GROUP BY country_name, indicator_id, indicator, survey_year
+"""
+
+
 # --- runners -------------------------------------------------------------------------
 
 
@@ -585,3 +632,7 @@ def run_survey_choropleth(spark, data_dir, indicator_id=WOMEN_LITERACY, country=
 
 def run_survey_trend_by_year(spark, data_dir, country=None):
     return survey_trend_by_year(_survey(spark, data_dir), country)
+
+
+def run_regional_inequality(spark, data_dir, country=None):
+    return regional_inequality(_survey(spark, data_dir), country)
