@@ -8,7 +8,6 @@ to the open sequence that meets every capacity and suits it best.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrapulse.llm.tokens import encode_documents
+
 
 @dataclass(frozen=True)
 class Capacities:
@@ -99,31 +100,30 @@ def pack(
     return pieces.select(*(f"`{c}`" for c in kept)).groupBy(part.alias("part")).applyInPandas(pack_group, schema)
 
 
-def cut_pieces(encoded: DataFrame, longest: int, id_col: str = "doc_id") -> DataFrame:
-    """Token ids cut into pieces of at most ``longest`` tokens.
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, longest: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Token ids of all documents, each followed by ``end_id``, in pieces of
+    at most ``longest`` tokens.
 
-    Takes ``(doc_id, ids)`` with ids as little-endian unsigned 32-bit
-    integers; gives ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
-    document before it), ``length`` and ``ids``. Only the last piece of a
-    document can be shorter; a document without ids gives no piece.
+    Gives ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
+    before it), ``length`` and ``ids`` (little-endian unsigned 32-bit
+    integers). Only a document's last piece can be shorter. Null texts count
+    as empty and give a piece with the end id.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (i, at // (4 * longest), at // 4, ids[at:at + 4 * longest])
-                for i, ids in enumerate(batch.column(1).to_pylist())
-                for at in range(0, len(ids or b""), 4 * longest)
-            ]
-            where, piece, start, ids = zip(*rows) if rows else ((), (), (), ())
-            yield pa.record_batch([
-                batch.column(0).take(pa.array(where, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-            ], names=[id_col, "piece", "start", "length", "ids"])
-
-    kind = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, "ids").mapInArrow(
-        cut, f"`{id_col}` {kind}, piece int, start long, length long, ids binary"
+    def cut(documents: list[bytes]) -> tuple[list[int], list[pa.Array]]:
+        step = 4 * longest
+        of, piece, ids = zip(*(
+            (i, at // step, whole[at:at + step]) for i, whole in enumerate(documents) for at in range(0, len(whole), step)
+        ))
+        start, length = [longest * n for n in piece], [len(x) // 4 for x in ids]
+        return list(of), [
+            pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())
+        ]
+
+    return encode_documents(
+        docs, tokenizer_path, end_id, id_col, text_col, cut, "piece int, start long, length long, ids binary"
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from terrapulse.llm import mixing, packing, pseudonyms, token_files
 from terrapulse.llm.storage import new_folder, stored
-from terrapulse.llm.tokens import encode_documents
 from terrapulse.sources.tables import read_table
 
 #: Pseudonyms differ between keys; a deployment sets its own.
@@ -23,8 +22,8 @@ def tokenizer_file(name: str) -> str:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    encoded = encode_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    pieces = packing.cut_pieces(encoded, 2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, longest=2048)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, packing.group_count(docs.count()))
 
 
@@ -38,12 +37,10 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents written to token files, and what the files
     hold: position, number of tokens and checksum of each document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_documents(
-        docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), tokenizer_file("byte_bpe_50k.json"), end_id=2
-    )
     path = new_folder(spark, "token_ids")
-    token_files.write_token_files(encoded, path)
+    token_files.write_token_files(
+        read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2
+    )
     files = token_files.with_checksum(token_files.read_token_files(spark, path))
     return token_files.token_starts(files).select("doc_id", "start", "n_tokens", "ids_crc32")
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrapulse.llm.tokens import encode_documents
+
 #: Writer settings by encoding of the id column. Dictionary pages hold the
 #: distinct ids and the data pages bit-packed positions; delta pages hold
 #: bit-packed differences and suit ids that rise slowly.
@@ -25,29 +27,29 @@ ENCODINGS = {
 }
 
 
+def _lists(ids: list[bytes]) -> tuple[list[int], list[pa.Array]]:
+    """The number of tokens and the list of ids of each document."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+    values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+    return list(range(len(ids))), [pa.array(np.diff(ends)), lists]
+
+
 def write_token_files(
-    encoded: DataFrame, path: str, encoding: str = "dictionary", row_group_bytes: int = 32 << 20,
-    page_bytes: int = 256 << 10, id_col: str = "doc_id",
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, encoding: str = "dictionary",
+    row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10, id_col: str = "doc_id", text_col: str = "text",
 ) -> None:
-    """Write ``(doc_id, ids)`` rows, which must be range-partitioned and
-    sorted by ``doc_id``, as a new folder of token files.
+    """Write the token ids of ``docs``, each followed by ``end_id``, as a new
+    folder of files in ascending order of ``doc_id``.
 
-    ``ids`` are little-endian unsigned 32-bit integers below 2**31. ``part``
-    numbers the files in document order. Repeated ids keep all their rows.
+    Texts are dealt by ranges of ``doc_id``, so that no file depends on
+    another; ``part`` numbers them in order. Null texts count as empty.
+    Rows with the same id are all kept, next to each other.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x or b"", dtype="<i4") for x in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
-            values = pa.array(np.concatenate([np.empty(0, "<i4"), *ids]))
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(np.diff(ends)), lists], names=[id_col, "n_tokens", "token_ids"]
-            )
-
-    kind = encoded.schema[id_col].dataType.simpleString()
-    rows = encoded.select(id_col, "ids").mapInArrow(unpack, f"`{id_col}` {kind}, n_tokens long, token_ids array<int>")
+    in_order = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    rows = encode_documents(
+        in_order, tokenizer_path, end_id, id_col, text_col, _lists, "n_tokens long, token_ids array<int>"
+    )
     rows.withColumn("part", F.spark_partition_id()).write.options(
         **ENCODINGS[encoding], **{"parquet.block.size": str(row_group_bytes), "parquet.page.size": str(page_bytes)}
     ).parquet(path)

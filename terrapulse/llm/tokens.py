@@ -98,24 +98,32 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def _whole(ids: list[bytes]) -> tuple[list[int], list[pa.Array]]:
+    return list(range(len(ids))), [pa.array(ids, pa.binary())]
+
+
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+    shape: Callable[[list[bytes]], tuple[list[int], list[pa.Array]]] = _whole, columns: str = "ids binary",
 ) -> DataFrame:
-    """``(doc_id, ids)``: the ids of each whole text and ``end_id`` after them,
-    as little-endian unsigned 32-bit integers.
+    """The ids of each whole text and ``end_id`` after them, as little-endian
+    unsigned 32-bit integers: ``doc_id`` and ``ids``.
 
     Every row gives one row; null and empty texts hold the end id alone.
+    ``shape`` can turn the ids of some documents into other ``columns``: it
+    returns the document's index for each output row, and the columns' values.
     """
     end = array("I", [end_id]).tobytes()
+    names = [id_col, *(c.split()[0] for c in columns.split(", "))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [encoder.encode(t.as_py() or "") + end for t in part.column(1)]
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
+                of, values = shape([encoder.encode(t.as_py() or "") + end for t in part.column(1)])
+                yield pa.record_batch([part.column(0).take(pa.array(of, pa.int64())), *values], names=names)
 
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(encode, f"`{id_col}` {kind}, ids binary")
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, {columns}")
