@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.llm import mixing, packing, pseudonyms, token_files
+from terrapulse.llm import mixing, packing, pseudonyms, rotated_codes, simhash, sorted_lists, token_files
 from terrapulse.llm.storage import new_folder, stored
 from terrapulse.sources.tables import read_table
 
@@ -48,3 +48,21 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms."""
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return rotated_codes.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def highest_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return sorted_lists.highest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
