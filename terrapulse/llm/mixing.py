@@ -147,8 +147,10 @@ def mix_sources(
     first, last = F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)
     overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last))).withColumn("overlap", overlap)
+    # The slots come from a few rows of counts, which hides their size from the
+    # planner; both sides grow with the corpus, so neither is broadcast.
     taken = (
-        pieces.join(used, ["source_no", "block"])
+        pieces.join(used.hint("merge"), ["source_no", "block"])
         .groupBy("source_no", "run", "row").agg(F.sum(F.col("overlap") * F.col("uses")).alias("taken"))
     )
     mixed = placed.join(taken, ["source_no", "run", "row"], "left").select(
