@@ -43,9 +43,15 @@ def search_blocks(
     """
     blocks = max(1, ceil(vectors.count() / block_rows))
     chunks = max(1, ceil(queries.count() / chunk_rows))
-    part = F.xxhash64("vec_id")
-    left = queries.withColumn("chunk", F.pmod(part, F.lit(chunks))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = vectors.withColumn("block", F.pmod(part, F.lit(blocks))).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    left = queries.withColumn("chunk", dealt(chunks)).withColumn("block", every(blocks))
+    right = vectors.withColumn("chunk", every(chunks)).withColumn("block", dealt(blocks))
 
     def meet(asked: pa.Table, block: pa.Table) -> pa.Table:
         if asked.num_rows and block.num_rows:
