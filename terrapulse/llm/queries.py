@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.llm import mixing, packing, pseudonyms, rotated_codes, simhash, sorted_lists, token_files
+from terrapulse.llm import (
+    backoff, language_id, mixing, packing, pseudonyms, rotated_codes, simhash, sorted_lists, token_files, toxicity,
+)
 from terrapulse.llm.storage import new_folder, stored
 from terrapulse.sources.tables import read_table
 
@@ -66,3 +68,30 @@ def highest_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest inner products of every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return sorted_lists.highest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(_fold(4) != 2), tokenizer_file("piece_bpe_32k.model"))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    weights, bias = toxicity.train(docs.join(labels, "doc_id"))
+    scored = toxicity.score(docs, weights, bias)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the corpus predicts each document, by stupid backoff."""
+    docs = read_table(spark, data_dir, "documents")
+    return backoff.score_documents(docs, docs.count())
