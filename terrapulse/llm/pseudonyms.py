@@ -68,7 +68,7 @@ def _dressed(signs: Column, original: Column, kept: str = "0-9") -> Column:
 def luhn_sum(digits: Column) -> Column:
     """The Luhn checksum of a digit string; 0 modulo 10 if it is valid."""
     def weighed(digit: Column, at: Column) -> Column:
-        doubled = digit.cast("int") * (1 + (F.length(digits) - at + 1) % 2)
+        doubled = digit.cast("int") * (1 + (F.length(digits) - at) % 2)
         return doubled - F.when(doubled > 9, 9).otherwise(0)
 
     places = F.sequence(F.lit(1), F.length(digits))
