@@ -11,7 +11,7 @@ _SEPARATORS = r"[ \-/.]+"
 _MONTH_NUMBERS = {name: number for full, short, number in MONTH_NAMES for name in (full, short)}
 _MONTH_WORDS = "|".join(sorted(_MONTH_NUMBERS, key=len, reverse=True))
 # The separator-normalised text must be exactly: day, month (number or name), four-digit year.
-_SHAPE = rf"(?i)^[0-9]{{1,2}} ([0-9]{{1,2}}|{_MONTH_WORDS}) [0-9]{{4}}$"
+_SHAPE = rf"(?i)^[0-9]{{1,2}} ([0-9]{{1,2}}|{_MONTH_WORDS}) [0-9]{{4}}\z"
 
 
 def _days_in_month(year: Column, month: Column) -> Column:

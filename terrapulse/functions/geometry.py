@@ -16,11 +16,12 @@ from terrapulse.sources.schemas import GEOMETRY
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _VERTEX = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_VERTEX}(?:\s*,\s*{_VERTEX})*\s*\)"
-_POLYGON = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
+_RING = rf"\(\s*{_VERTEX}(?:\s*,\s*{_VERTEX})*+\s*\)"
+_POLYGON = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*+\s*\)"
 # Whole-text patterns of the two accepted WKT forms (keywords in any case).
+# Repeats are possessive: outlines of any length match without recursion.
 WKT_POLYGON = rf"(?i)^\s*POLYGON\s*{_POLYGON}\s*$"
-WKT_MULTIPOLYGON = rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLYGON}(?:\s*,\s*{_POLYGON})*\s*\)\s*$"
+WKT_MULTIPOLYGON = rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLYGON}(?:\s*,\s*{_POLYGON})*+\s*\)\s*$"
 
 
 def _strip(text: Column) -> Column:
@@ -80,7 +81,12 @@ def outline_problem(geometry: Column) -> Column:
     return (
         F.when(geometry.isNull(), F.lit("missing geometry"))
         .when(F.size(geometry) == 0, F.lit("no polygon"))
-        .when(F.exists(geometry, lambda p: F.size(p) == 0), F.lit("polygon without ring"))
+        .when(F.exists(geometry, lambda p: p.isNull() | (F.size(p) == 0)), F.lit("polygon without ring"))
+        .when(F.exists(geometry, lambda p: F.exists(p, lambda r: r.isNull())), F.lit("ring with fewer than 4 vertices"))
+        .when(
+            F.exists(geometry, lambda p: F.exists(p, lambda r: F.exists(r, lambda v: v.isNull()))),
+            F.lit("vertex is not two numbers"),
+        )
         .when(
             F.exists(verts, lambda v: (F.size(v) != 2) | F.exists(v, lambda n: n.isNull() | F.isnan(n))),
             F.lit("vertex is not two numbers"),

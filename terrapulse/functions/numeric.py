@@ -32,3 +32,10 @@ def recode(value: Column, mapping: list[tuple[str, str]]) -> Column:
         cond = value == F.lit(source)
         expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
     return expr
+
+
+def number_from_text(text: Column) -> Column:
+    """Trimmed text as a double. Anything but digits with an optional sign,
+    point and exponent gives null, so neither ``12f`` nor ``NaN`` is a number."""
+    shape = r"^[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
+    return F.when(F.trim(text).rlike(shape), F.trim(text).try_cast("double"))

@@ -68,12 +68,15 @@ def wkt_geometry(col: str) -> str:
     polygons of rings of [lon, lat] (null for anything else)."""
     from terrapulse.functions.geometry import WKT_MULTIPOLYGON, WKT_POLYGON
 
+    # DuckDB's patterns have no possessive repeats.
+    polygon, multipolygon = (p.replace("*+", "*") for p in (WKT_POLYGON, WKT_MULTIPOLYGON))
+
     body = f"regexp_replace({col}, '(?i)^\\s*(MULTI)?POLYGON\\s*', '')"
     multi = (
         f"list_transform(string_split_regex({body}, '\\)\\s*\\)\\s*,\\s*\\(\\s*\\('), "
         f"lambda p: {_wkt_polygon('p')})"
     )
     return (
-        f"(CASE WHEN regexp_full_match({col}, '{WKT_POLYGON}') THEN [{_wkt_polygon(body)}] "
-        f"WHEN regexp_full_match({col}, '{WKT_MULTIPOLYGON}') THEN {multi} END)"
+        f"(CASE WHEN regexp_full_match({col}, '{polygon}') THEN [{_wkt_polygon(body)}] "
+        f"WHEN regexp_full_match({col}, '{multipolygon}') THEN {multi} END)"
     )

@@ -18,7 +18,10 @@ from terrapulse.streaming.jobs import (
 from terrapulse.streaming.events import current_table as stored_current_events
 from terrapulse.streaming.store import SnapshotTable
 
-EVENTS_GLOB = "conflict_events*.parquet"
+#: The event table, be it one file or a folder of part files.
+EVENTS = "conflict_events*.parquet"
+#: Files that one micro-batch takes at most; later batches take the others.
+FILES_PER_BATCH = 200
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -40,14 +43,14 @@ def weekly_alerts(spark: SparkSession, root: str, threshold: int = 10) -> DataFr
 
 def run_stream_conflict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_conflict_events")
-    q = current_events_stream(spark, data_dir, f"{run}/current", f"{run}/checkpoint", glob=EVENTS_GLOB)
+    q = current_events_stream(spark, f"{data_dir}/{EVENTS}", f"{run}/current", f"{run}/checkpoint", max_files=FILES_PER_BATCH)
     q.awaitTermination()
     return current_table(spark, f"{run}/current")
 
 
 def run_streaming_fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "streaming_fatality_trend")
-    q = fatality_trend_stream(spark, data_dir, f"{run}/trend", f"{run}/checkpoint", glob=EVENTS_GLOB)
+    q = fatality_trend_stream(spark, f"{data_dir}/{EVENTS}", f"{run}/trend", f"{run}/checkpoint", max_files=FILES_PER_BATCH)
     q.awaitTermination()
     return trend_table(spark, f"{run}/trend")
 
@@ -55,7 +58,7 @@ def run_streaming_fatality_trend(spark: SparkSession, data_dir: str) -> DataFram
 def run_weekly_fatality_alerts(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     run = run_folder(spark, "weekly_fatality_alerts")
     q = weekly_totals_stream(
-        spark, data_dir, f"{run}/weekly", f"{run}/checkpoint", threshold=threshold, glob=EVENTS_GLOB
+        spark, f"{data_dir}/{EVENTS}", f"{run}/weekly", f"{run}/checkpoint", threshold=threshold, max_files=FILES_PER_BATCH
     )
     q.awaitTermination()
     return weekly_alerts(spark, f"{run}/weekly", threshold)

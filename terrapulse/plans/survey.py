@@ -32,7 +32,6 @@ from terrapulse.operators.dedup import first_per_key
 from terrapulse.operators.filters import filter_in, filter_optional
 from terrapulse.operators.geo import class_breaks
 from terrapulse.operators.joins import country_codes as attach_country_codes
-from terrapulse.operators.ranking import bottom_with_ties
 from terrapulse.sources import tables
 
 _LISTED_SQL = ", ".join(f"'{i}'" for i in LISTED_INDICATORS)
@@ -180,7 +179,10 @@ def vulnerable_regions(
     means = region_means(survey, country).where(
         (F.col("indicator") == F.lit(indicator)) & F.col("value").isNotNull()
     )
-    return bottom_with_ties(means, "value", n).select("location", "indicator_id", "value").orderBy("value")
+    # Means are ranked where they are computed: matching them by value against
+    # a second computation could miss rows, as sums of doubles depend on order.
+    ranked = means.withColumn("rank", F.rank().over(Window.orderBy("value"))).where(F.col("rank") <= n)
+    return ranked.select("location", "indicator_id", "value").orderBy("value")
 
 
 def _vulnerable_sql(descending: bool) -> str:

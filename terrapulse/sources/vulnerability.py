@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrapulse.functions.numeric import number_from_text
 from terrapulse.operators.joins import bounded_broadcast
 
 FIRST_VALUE_FIELD = 3
@@ -14,7 +15,7 @@ LAST_FIELD = 37
 def decimal_comma(text) -> F.Column:
     """Text with ',' as the decimal point read as a double ('3,70E-05' is
     0.000037); empty or unreadable text is null."""
-    return F.regexp_replace(F.trim(text), ",", ".").try_cast("double")
+    return number_from_text(F.regexp_replace(text, ",", "."))
 
 
 def parse_vulnerability_lines(lines: DataFrame, last_field: int = LAST_FIELD) -> DataFrame:

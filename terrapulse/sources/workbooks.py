@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrapulse.functions.numeric import number_from_text
 from terrapulse.constants import NULL_MARKERS, RISK_SCORE_SHEET, RISK_SCORES, SAHEL_ISO3
 from terrapulse.functions.text import clean_header
 from terrapulse.operators.joins import bounded_broadcast
@@ -60,7 +61,7 @@ def score_rows(cells: DataFrame, sheet: str = RISK_SCORE_SHEET, countries=SAHEL_
         "row_no",
         "iso3",
         "admin1",
-        *[F.trim(F.col(s)).try_cast("double").alias(s) for s in RISK_SCORES],
+        *[number_from_text(F.col(s)).alias(s) for s in RISK_SCORES],
     )
 
 
