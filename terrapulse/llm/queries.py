@@ -85,8 +85,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    weights, bias = toxicity.train(docs.join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0).where("toxic in (0, 1)").select("doc_id", "toxic")
+    # Only as many labels as training looks at go to the documents, by broadcast.
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.LABELLED_ROWS)
+    weights, bias = toxicity.train(docs.join(F.broadcast(labels), "doc_id"))
     scored = toxicity.score(docs, weights, bias)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 #: Insults that vote from the start, whatever the labelled texts hold.
 LEXICON = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: How many labelled texts training looks at, at most.
+LABELLED_ROWS = 20_000
 #: Surface patterns that vote: shouting, and rows of exclamation marks.
 PATTERNS = (re.compile(r"(?:\b[A-Z]{2,}\b\W+){5}"), re.compile(r"!{2,}"))
 
@@ -99,7 +101,7 @@ def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.1, rou
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, rows: int = 20_000, terms: int = 500, voters: int = 100) -> tuple[dict[str, float], float]:
+def train(labelled: DataFrame, rows: int = LABELLED_ROWS, terms: int = 500, voters: int = 100) -> tuple[dict[str, float], float]:
     """Weights by feature, and the bias, from ``doc_id``, ``text`` and
     ``toxic`` (0 or 1).
 
