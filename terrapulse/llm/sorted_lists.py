@@ -17,33 +17,47 @@ from pyspark.sql import functions as F
 from terrapulse.llm.vector_blocks import found, matrix, search_blocks, usable
 
 
-def best_products(
-    values: np.ndarray, ordered: np.ndarray, places: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int
-) -> np.ndarray:
-    """Rows of ``values`` (integers) that hold the ``k`` highest products with
-    ``query``, best first; ties go to the smaller id.
+def best_products(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, at_once: int = 256) -> list[np.ndarray]:
+    """For each row of ``queries``, the rows of ``values`` (both integers) with
+    the ``k`` highest products, best first; ties go to the smaller id.
 
-    ``ordered`` has each component's values in ascending order, ``places``
-    where each row's value stands there."""
-    n, alive = len(values), np.arange(len(values))
-    weight = query.astype(np.float64)
+    At each depth, all queries that still read share the same lists. What is
+    unread counts as the list's worst value for the lower bound and as the
+    next unread value for the upper one, so both are matrix products."""
+    n = len(values)
+    ordered, places = np.sort(values, axis=0), np.empty(values.shape, dtype=np.int32)
+    np.put_along_axis(places, np.argsort(values, axis=0, kind="stable"), np.arange(n, dtype=np.int32)[:, None], axis=0)
     low, high = ordered[0], ordered[-1]
-    worst = np.where(weight > 0, low, high) * weight
-    slack = 1e-12 * (np.maximum(np.abs(low), np.abs(high)) @ np.abs(weight))
+    # Positive weights read a list from its highest value, negative ones from its lowest.
+    weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
+    largest = np.maximum(np.abs(low), np.abs(high)).astype(np.float64) @ np.abs(queries).astype(np.float64).T
+    slack, exact = 1e-12 * largest, largest < 2**53
+    alive: list[np.ndarray] = [np.arange(n)] * len(queries)
+    reading = np.arange(len(queries))
     step = max(1, n // 4)
     for depth in range(step, n, step):
-        if len(alive) <= 4 * k:
+        reading = reading[[len(alive[i]) > 4 * k for i in reading]]
+        if not len(reading):
             break
-        # The next unread value of each list: no unread one adds more.
-        front = np.where(weight > 0, ordered[n - 1 - depth], ordered[depth]) * weight
-        place = places[alive]
-        read = np.where(weight > 0, place >= n - depth, place < depth)
-        known = values[alive] * weight
-        lower, upper = np.where(read, known, worst).sum(axis=1), np.where(read, known, front).sum(axis=1)
-        limit = np.partition(lower, len(lower) - k)[len(lower) - k]
-        alive = alive[upper >= limit - slack]
-    scores = values[alive].astype(np.int64) @ query.astype(np.int64)
-    return alive[np.lexsort((ids[alive], -scores))[:k]]
+        top, bottom = places >= n - depth, places < depth
+        lower = np.hstack([np.where(top, values, low), np.where(bottom, values, high)]).astype(np.float64)
+        upper = np.hstack([np.where(top, values, ordered[n - 1 - depth]), np.where(bottom, values, ordered[depth])]).astype(np.float64)
+        for at in range(0, len(reading), at_once):
+            part = reading[at:at + at_once]
+            limit = np.partition(weights[part] @ lower.T, n - k, axis=1)[:, n - k] - slack[part]
+            possible = weights[part] @ upper.T >= limit[:, None]
+            for i, row in zip(part, possible):
+                alive[i] = np.flatnonzero(row)
+    out, floats = [], values.astype(np.float64)
+    for rows, query, safe in zip(alive, queries, exact):
+        # Doubles hold products of whole numbers exactly up to 2**53.
+        table = floats if safe else values
+        scores = (table if len(rows) == n else table[rows]) @ query.astype(table.dtype)
+        if len(rows) > k:
+            best = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
+            rows, scores = rows[best], scores[best]
+        out.append(rows[np.lexsort((ids[rows], -scores))[:k]])
+    return out
 
 
 def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -64,13 +78,10 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
         return np.floor(scale * matrix(column).astype(np.float64)).astype(np.int64)
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        values, ids = whole(block["embedding"]), block["vec_id"].to_numpy()
-        order = np.argsort(values, axis=0, kind="stable")
-        ordered, places = np.take_along_axis(values, order, axis=0), np.empty(order.shape, dtype=np.int32)
-        np.put_along_axis(places, order, np.arange(len(values), dtype=np.int32)[:, None], axis=0)
+        values, ids, wanted = whole(block["embedding"]), block["vec_id"].to_numpy(), whole(asked["embedding"])
         out = []
-        for query_id, query in zip(asked["vec_id"].to_pylist(), whole(asked["embedding"])):
-            best = best_products(values, ordered, places, ids, query, k + 1)  # one more: the query itself may be here
+        # One more than asked for: the query itself may be here.
+        for query_id, query, best in zip(asked["vec_id"].to_pylist(), wanted, best_products(values, ids, wanted, k + 1)):
             best = best[ids[best] != query_id][:k]
             out.append((np.full(len(best), query_id), ids[best], values[best] @ query))
         return found(*(np.concatenate(x) for x in zip(*out)))
