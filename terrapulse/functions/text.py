@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,17 @@ def strip_leading_dots(label: Column) -> Column:
     return F.regexp_replace(label, r"^\.+", "")
 
 
+#: Latin letters with an accent, and the same letters without.
+_ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c)[0].isascii()]
+_PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
+
+
+def fold_accents(text: Column) -> Column:
+    """Latin letters without their accents ('Ségou' -> 'Segou'), whether an
+    accent is part of the letter or follows it as a mark of its own."""
+    return F.regexp_replace(F.translate(text, "".join(_ACCENTED), "".join(_PLAIN)), r"\p{M}+", "")
+
+
 def na_text(value: Column) -> Column:
     """A value as text, with 'NA' for a missing value."""
     return F.coalesce(value.cast("string"), F.lit(NA))
