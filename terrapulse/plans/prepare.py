@@ -44,11 +44,12 @@ def typed_events(events: DataFrame) -> DataFrame:
 def read_deliveries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Delivered event rows with the declared schema, from Parquet files or
     from comma-separated files with a header (typed column by column, bad
-    values becoming null)."""
+    values becoming null). Quoted notes may hold line breaks, commas and
+    doubled quotation marks."""
     if fmt == "csv":
         from terrapulse.sources.csv import scan_csv
 
-        return scan_csv(spark, path, CONFLICT_EVENTS)
+        return scan_csv(spark, path, CONFLICT_EVENTS, multiline=True)
     return spark.read.schema(CONFLICT_EVENTS).parquet(path)
 
 

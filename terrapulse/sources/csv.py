@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrapulse.functions.numeric import number_from_text
 from terrapulse.sources.vulnerability import decimal_comma
 
 MISSING_TOKENS = ("", "NA")
@@ -19,7 +20,7 @@ def scan_csv(
     multiline: bool = False,
 ) -> DataFrame:
     """Read comma-separated files with a header. Cells are read as text,
-    trimmed, and whole-cell missing markers (empty, 'NA') become null; with a
+    lose spaces and tabs at both ends, and whole-cell missing markers (empty, 'NA') become null; with a
     schema each named column is then typed with ``try_cast`` (unreadable text
     becomes null instead of failing the job). Without one, types are inferred.
 
@@ -28,17 +29,21 @@ def scan_csv(
     files."""
     if schema is None:
         return spark.read.csv(
-            path, header=True, inferSchema=True, escape='"', nullValue="NA", multiLine=multiline
+            path, header=True, inferSchema=True, escape='"', nullValue="NA", multiLine=multiline,
+            ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True,
         )
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    raw = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=multiline)
     cols = []
     for field in schema.fields:
         if field.name not in raw.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.trim(F.col(f"`{field.name}`"))
+        text = F.btrim(F.col(f"`{field.name}`"), F.lit(" \t"))
         cleaned = F.when(~text.isin(list(missing)), text)
-        typed = cleaned if isinstance(field.dataType, T.StringType) else cleaned.try_cast(field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            typed = number_from_text(cleaned)
+        else:
+            typed = cleaned if isinstance(field.dataType, T.StringType) else cleaned.try_cast(field.dataType)
         cols.append(typed.alias(field.name))
     return raw.select(*cols)
 

@@ -35,3 +35,15 @@ def test_semicolon_decimal_comma(spark, sf0001, scratch_dir):
         text = parts[2].strip() if len(parts) > 2 else ""
         expected = float(text.replace(",", ".")) if text else None
         assert parsed[iso3].f3 == expected
+
+
+def test_csv_notes_keep_line_breaks_commas_and_quotation_marks(spark, tmp_path):
+    """The rows are made up for the test."""
+    (tmp_path / "a.csv").write_text(
+        'data_id,notes,latitude,country\n'
+        '1,"  Raid, at dawn.\nThey said ""leave"".\n",12.5, Mali\t\n'
+        '2,"NA",12f,""\n'
+    )
+    schema = T.StructType().add("data_id", "long").add("notes", "string").add("latitude", "double").add("country", "string")
+    rows = [tuple(r) for r in scan_csv(spark, str(tmp_path), schema, multiline=True).orderBy("data_id").collect()]
+    assert rows == [(1, 'Raid, at dawn.\nThey said "leave".\n', 12.5, "Mali"), (2, None, None, None)]
