@@ -196,7 +196,8 @@ def risk_vs_survey(survey: DataFrame, names: DataFrame, cells: DataFrame, workbo
         .agg(F.avg("risk").alias("risk"))
     )
     region = _strip_space(strip_leading_dots(F.col("region_label")))
-    coded = country_codes(survey, "country_name", names, "iso3").where(F.col("iso3").isNotNull())
+    measured = survey.where(F.col("indicator_id").isin(WOMEN_LITERACY, PRIMARY_ATTENDANCE, SECONDARY_ATTENDANCE))
+    coded = country_codes(measured, "country_name", names, "iso3").where(F.col("iso3").isNotNull())
 
     def mean_of(indicator_id: str):
         return F.avg(F.when(F.col("indicator_id") == F.lit(indicator_id), nonzero(F.col("value"))))
