@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapulse.plans import conflict, crossdomain, prepare, risk, series, streams, survey
+from terrapulse.plans import conflict, crossdomain, incidents, prepare, risk, series, streams, survey, trends
 from terrapulse.session import build_session
 
-MODULES = (conflict, survey, series, risk, crossdomain, prepare, streams)
+MODULES = (conflict, incidents, trends, survey, series, risk, crossdomain, prepare, streams)
 
 
 def runners() -> dict[str, Callable[..., DataFrame]]:

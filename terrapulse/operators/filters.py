@@ -37,8 +37,3 @@ def year_bounds(years: tuple[int | None, int | None] | None, first_year: int) ->
     """(lo, hi) of a year range, defaulting to first_year .. the current year."""
     lo, hi = years if years is not None else (None, None)
     return (first_year if lo is None else lo, dt.date.today().year if hi is None else hi)
-
-
-def date_in_years(date_col: str, lo: int, hi: int):
-    """Predicate on a date column written as date bounds, so it can reach the scan."""
-    return F.col(date_col).between(F.lit(dt.date(lo, 1, 1)), F.lit(dt.date(hi, 12, 31)))

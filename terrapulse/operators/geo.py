@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.functions import geometry as G
 from terrapulse.operators.aggregates import sum_or_zero
-from terrapulse.operators.joins import bounded_broadcast
+from terrapulse.sources.sinks import run_folder, write_prepared
 
 
 def round_step(lo: float, hi: float, n: int = 5) -> float:
@@ -121,12 +121,11 @@ def points_in_outlines(
 ) -> DataFrame:
     """Each point with the array ``matches`` of outlines containing it.
 
-    Candidates come from an equi-join on the grid cell (a broadcast hash join
-    against the outline lookup, whose size is checked); the exact test runs
-    as higher-order array functions on the candidate list, so the events are
-    never shuffled.
+    Candidates come from an equi-join on the grid cell; the exact test runs
+    as higher-order array functions on the candidate list. Points without
+    coordinates match nothing.
     """
-    lookup = bounded_broadcast(outline_lookup(outlines, keep, grid))
+    lookup = outline_lookup(outlines, keep, grid)
     px = F.floor(F.col(lon) / grid)
     py = F.floor(F.col(lat) / grid)
     keyed = points.withColumns({"gx": px, "gy": py})
@@ -143,47 +142,32 @@ def points_in_outlines(
     ).drop("gx", "gy", "candidates")
 
 
-GREEDY_SCHEMA = (
-    "tile_x long, tile_y long, cluster int, centre_x double, centre_y double, "
-    "n_events long, fatalities long, lat_sum double, lon_sum double"
+_SHARES = (
+    "px long, py long, first_id long, own boolean, n_events long, fatalities long, lat_sum double, lon_sum double"
 )
 
 
-def _greedy_tile(pdf, radius_px: float):
-    """Greedy marker clustering of one tile: points are taken in order and
-    each joins the first existing cluster whose centre lies within
-    ``radius_px``; otherwise it starts a new cluster centred on itself."""
+def _cluster_tile(pixels, radius_px: float):
+    """One greedy pass over a tile: pixels are taken in event order and each
+    joins the first centre within ``radius_px``, or becomes a centre. Pixels
+    marked ``given`` are centres of neighbouring tiles. Returns what each
+    centre gathers in this tile; its own centres are marked ``own``."""
     import numpy as np
-    import pandas as pd
-
-    pdf = pdf.sort_values(["first_id", "px", "py"], kind="mergesort")
-    xs, ys = pdf["px"].to_numpy(float) + 0.5, pdf["py"].to_numpy(float) + 0.5
-    cx, cy, owner = [], [], np.empty(len(pdf), dtype=np.int64)
-    r2 = radius_px * radius_px
-    for i in range(len(pdf)):
-        if cx:
-            ax, ay = np.asarray(cx), np.asarray(cy)
-            near = np.flatnonzero((ax - xs[i]) ** 2 + (ay - ys[i]) ** 2 <= r2)
+
+    pixels = pixels.sort_values(["first_id", "px", "py"], ignore_index=True)
+    at = pixels[["px", "py"]].to_numpy(float)
+    centres: list[int] = []
+    joined = np.arange(len(pixels))
+    for i, given in enumerate(pixels["given"]):
+        if not given:
+            near = np.flatnonzero(((at[centres] - at[i]) ** 2).sum(axis=1) <= radius_px**2)
             if near.size:
-                owner[i] = near[0]
+                joined[i] = centres[near[0]]
                 continue
-        cx.append(xs[i])
-        cy.append(ys[i])
-        owner[i] = len(cx) - 1
-    pdf = pdf.assign(cluster=owner)
-    out = pdf.groupby("cluster", sort=True).agg(
-        n_events=("n_events", "sum"),
-        fatalities=("fatalities", "sum"),
-        lat_sum=("lat_sum", "sum"),
-        lon_sum=("lon_sum", "sum"),
-    )
-    out = out.reset_index()
-    out["centre_x"] = np.asarray(cx)[out["cluster"].to_numpy()]
-    out["centre_y"] = np.asarray(cy)[out["cluster"].to_numpy()]
-    out["tile_x"] = int(pdf["tile_x"].iloc[0])
-    out["tile_y"] = int(pdf["tile_y"].iloc[0])
-    cols = ["tile_x", "tile_y", "cluster", "centre_x", "centre_y", "n_events", "fatalities", "lat_sum", "lon_sum"]
-    return pd.DataFrame(out[cols]).astype({"cluster": "int32", "n_events": "int64", "fatalities": "int64"})
+        centres.append(i)
+    sums = pixels.groupby(joined)[["n_events", "fatalities", "lat_sum", "lon_sum"]].sum()
+    shares = pixels.loc[sums.index, ["px", "py", "first_id"]].assign(own=~pixels.loc[sums.index, "given"])
+    return shares.join(sums)
 
 
 def greedy_clusters(
@@ -195,26 +179,24 @@ def greedy_clusters(
     lat: str = "latitude",
     lon: str = "longitude",
 ) -> DataFrame:
-    """Greedy marker clusters of located events at ``zoom``.
-
-    Events are first reduced to one weighted point per screen pixel (a
-    partial aggregate, so a place holding a third of all events becomes one
-    row). Pixels are then grouped into square tiles of ``tile_px`` pixels and
-    each tile is clustered greedily in event order with ``applyInPandas``. A
-    tile holds at most tile_px**2 pixels, so no group can grow with the data.
-    Clusters do not cross tile edges; a larger tile trades group size for
-    fewer edge effects.
+    """Greedy marker clusters of located events at ``zoom``: the first event
+    and screen position of each centre, and the events, fatalities and mean
+    position of what joined it.
+
+    Events are first reduced to one weighted point per screen pixel, so a
+    place holding a third of all events becomes one row. Square tiles of
+    ``tile_px`` pixels are clustered side by side, and again with the centres
+    that their neighbours found within the radius of their edge, until no
+    centre changes; that is the result of one pass over all pixels. A tile
+    holds at most tile_px**2 pixels and the centres around it.
     """
     if zoom < 0:
         raise ValueError("zoom must be at least 0")
-    width = 256.0 * (2**zoom)
+    spark = events.sparkSession
     located = events.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    x = (F.col(lon) + F.lit(180.0)) / F.lit(360.0) * F.lit(width)
-    p = F.radians(F.least(F.greatest(F.col(lat), F.lit(-G.MERCATOR_MAX_LAT)), F.lit(G.MERCATOR_MAX_LAT)))
-    y = (F.lit(1.0) - F.log(F.tan(p) + F.lit(1.0) / F.cos(p)) / F.lit(math.pi)) / F.lit(2.0) * F.lit(width)
+    px, py = G.mercator_cell(F.col(lat), F.col(lon), zoom, 1)
     pixels = (
-        located.withColumns({"px": F.floor(x), "py": F.floor(y)})
-        .groupBy("px", "py")
+        located.groupBy(px.alias("px"), py.alias("py"))
         .agg(
             F.min(order_col).alias("first_id"),
             F.count(F.lit(1)).alias("n_events"),
@@ -222,17 +204,40 @@ def greedy_clusters(
             F.sum(lat).alias("lat_sum"),
             F.sum(lon).alias("lon_sum"),
         )
-        .withColumns({"tile_x": F.floor(F.col("px") / tile_px), "tile_y": F.floor(F.col("py") / tile_px)})
+        .withColumns({
+            "tile_x": F.floor(F.col("px") / tile_px), "tile_y": F.floor(F.col("py") / tile_px), "given": F.lit(False)
+        })
     )
-    clusters = pixels.groupBy("tile_x", "tile_y").applyInPandas(
-        lambda pdf: _greedy_tile(pdf, float(radius_px)), GREEDY_SCHEMA
+    folder = run_folder(spark, "marker_clusters")
+    write_prepared(pixels, f"{folder}/pixels")
+    pixels = members = spark.read.parquet(f"{folder}/pixels")
+
+    def tiles_near(axis: str):
+        low, high = (F.floor((F.col(axis) + side * radius_px) / tile_px) for side in (-1, 1))
+        return F.explode(F.sequence(low, high))
+
+    before, step = None, 0
+    while True:
+        shares = members.groupBy("tile_x", "tile_y").applyInPandas(lambda tile: _cluster_tile(tile, radius_px), _SHARES)
+        write_prepared(shares, f"{folder}/step={step}")
+        shares = spark.read.parquet(f"{folder}/step={step}")
+        centres = shares.where("own").select("px", "py", "first_id")
+        found = centres.agg(F.count("*"), F.sum(F.xxhash64("px", "py").cast("decimal(38,0)"))).first()
+        if found == before:
+            break
+        before, step = found, step + 1
+        handed = centres.withColumn("tile_x", tiles_near("px")).withColumn("tile_y", tiles_near("py")).where(
+            (F.col("tile_x") != F.floor(F.col("px") / tile_px)) | (F.col("tile_y") != F.floor(F.col("py") / tile_px))
+        )
+        nothing = {c: F.lit(0) for c in ("n_events", "fatalities", "lat_sum", "lon_sum")}
+        members = pixels.unionByName(handed.withColumns({**nothing, "given": F.lit(True)}))
+    sums = shares.groupBy("px", "py", "first_id").agg(
+        *(F.sum(c).alias(c) for c in ("n_events", "fatalities", "lat_sum", "lon_sum"))
     )
-    return clusters.select(
-        "tile_x",
-        "tile_y",
-        "cluster",
-        "centre_x",
-        "centre_y",
+    return sums.where("n_events > 0").select(
+        "first_id",
+        (F.col("px") + 0.5).alias("centre_x"),
+        (F.col("py") + 0.5).alias("centre_y"),
         "n_events",
         "fatalities",
         (F.col("lat_sum") / F.col("n_events")).alias("latitude"),

@@ -1,60 +1,10 @@
-"""Joins: bounded broadcasts, the null-safe left join and the country lookup."""
+"""The country lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table broadcast to every executor by the helpers below: a row
-# count, and a size measured as the length of the rows written as JSON text
-# (an overestimate of the in-memory size for numbers).
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than
-    max_rows + 1 rows to find out."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def text_size_at_most(df: DataFrame, max_bytes: int) -> bool:
-    """True when the rows of ``df``, written as JSON, total at most
-    ``max_bytes`` characters."""
-    size = F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-    total = df.agg(size.alias("n")).first()["n"]
-    return (total or 0) <= max_bytes
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """Both checks in one small job: at most ``max_rows`` rows (reading stops
-    after max_rows + 1) whose JSON text totals at most ``max_bytes``."""
-    size = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
-    return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count and size are
-    checked to be small; larger inputs are left to the planner (sort-merge
-    or shuffled hash join)."""
-    if fits_broadcast(df, max_rows, max_bytes):
-        return F.broadcast(df)
-    return df
-
-
-def left_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
-    """Left equi-join on differently named keys: missing matches missing, a
-    row repeats once per match, and the right-hand keys are dropped."""
-    cond = None
-    for lkey, rkey in on:
-        c = left[lkey].eqNullSafe(right[rkey])
-        cond = c if cond is None else cond & c
-    out = left.join(right, cond, "left")
-    return out.drop(*[right[rkey] for _, rkey in on])
-
 
 def normalised_name(col: str):
     """Whole-name match key: trimmed and lower-cased, accents kept."""
@@ -71,4 +21,4 @@ def country_codes(df: DataFrame, name_col: str, lookup: DataFrame, out_col: str
         .agg(F.min("iso3").alias(out_col))
     )
     keyed = df.withColumn("__name_key", normalised_name(name_col))
-    return keyed.join(bounded_broadcast(codes), "__name_key", "left").drop("__name_key")
+    return keyed.join(codes, "__name_key", "left").drop("__name_key")

@@ -1,4 +1,4 @@
-"""Top-n and bottom-n with ties kept, and null-aware sorting.
+"""Top-n with ties kept, and numbering in sorted order.
 
 Ranking with ties is done without a single-partition window over all rows:
 
@@ -15,62 +15,35 @@ cluster; nothing gathers the tied rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapulse.session import ensure_checkpoint_dir
 
 _CNT = "__cnt"
-_BROADCAST_LIMIT = 100_000
 
 
-def rank_with_ties(
-    df: DataFrame,
-    col: str,
-    n: int,
-    descending: bool = True,
-    rank_col: str = "rank",
-) -> DataFrame:
-    """Rows whose rank is at most ``n``; rank is 1 plus the number of rows with
-    a strictly better value. Rows with a null value never rank; n = 0 gives none.
+def top_with_ties(df: DataFrame, col: str, n: int, rank_col: str = "rank") -> DataFrame:
+    """The n highest rows plus ties at the cut; rank is 1 plus the number of
+    rows with a strictly higher value. Rows with a null value never rank; n = 0
+    gives none. ``col`` holds stored or whole numbers: rows are matched to
+    their rank by value, so it must not change between computations.
 
     The cut is a scalar subquery of the same plan, so the input's shuffles are
     computed once and reused by the subquery and the main query."""
     ranked_input = df.where(F.col(col).isNotNull())
     if n <= 0:
         return ranked_input.withColumn(rank_col, F.lit(1)).limit(0)
-    order = F.col(col).desc() if descending else F.col(col).asc()
-    best = ranked_input.select(col).orderBy(order).limit(n)
-    cut = best.agg((F.min(col) if descending else F.max(col)).alias("cut")).scalar()
-    survivors = ranked_input.where(F.col(col) >= cut if descending else F.col(col) <= cut)
+    order = F.col(col).desc()
+    cut = ranked_input.select(col).orderBy(order).limit(n).agg(F.min(col)).scalar()
+    survivors = ranked_input.where(F.col(col) >= cut)
     counts = survivors.groupBy(col).agg(F.count(F.lit(1)).alias(_CNT))
     # At most n distinct values survive, so this window and broadcast are bounded by n.
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
         col, (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) + 1).cast("int").alias(rank_col)
     )
-    if n <= _BROADCAST_LIMIT:
-        ranks = F.broadcast(ranks)
-    return survivors.join(ranks, on=col, how="inner")
-
-
-def top_with_ties(df: DataFrame, col: str, n: int, rank_col: str = "rank") -> DataFrame:
-    """The n highest rows plus ties at the cut."""
-    return rank_with_ties(df, col, n, descending=True, rank_col=rank_col)
-
-
-def bottom_with_ties(df: DataFrame, col: str, n: int, rank_col: str = "rank") -> DataFrame:
-    """The n lowest rows plus ties at the cut."""
-    return rank_with_ties(df, col, n, descending=False, rank_col=rank_col)
-
-
-def sort_rows(df: DataFrame, cols: list[str | Column], descending: bool = False) -> DataFrame:
-    """Sort with missing values last in either direction."""
-    exprs = []
-    for c in cols:
-        c = F.col(c) if isinstance(c, str) else c
-        exprs.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
-    return df.orderBy(*exprs)
+    return survivors.join(F.broadcast(ranks), on=col, how="inner")
 
 
 def number_in_order(df: DataFrame, group: str, order: str, out: str = "position") -> DataFrame:

@@ -21,7 +21,6 @@ from terrapulse.operators.aggregates import count_distinct_keys, sum_or_zero
 from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.filters import filter_optional, filter_ranges
 from terrapulse.operators.geo import cluster_points, greedy_clusters
-from terrapulse.operators.joins import bounded_broadcast
 from terrapulse.operators.ranking import number_in_order, top_with_ties
 from terrapulse.sources import tables
 
@@ -687,14 +686,11 @@ FROM c GROUP BY cell_x, cell_y
 """
 
 
-def greedy_marker_clusters(
-    events: DataFrame, zoom: int = DEFAULT_ZOOM, radius_px: float = 80.0, tile_px: int = 512
-) -> DataFrame:
+def greedy_marker_clusters(events: DataFrame, zoom: int = DEFAULT_ZOOM, radius_px: float = 80.0) -> DataFrame:
     """Marker clusters of located current events as a map viewer builds
     them: in event order, each point joins the first cluster centre within
     ``radius_px`` screen pixels at ``zoom``, else starts a new cluster."""
-    cur = latest_rows(events, "data_id", "latitude", "longitude", "fatalities")
-    return greedy_clusters(cur, zoom, radius_px, tile_px)
+    return greedy_clusters(latest_rows(events, "data_id", "latitude", "longitude", "fatalities"), zoom, radius_px)
 
 
 # --- cleaning views -------------------------------------------------------------------
@@ -711,24 +707,27 @@ def fatality_trend_by_canonical_type(events: DataFrame) -> DataFrame:
     variants of a type folded together under its most frequent spelling
     (ties to the smallest text); ``spellings`` counts the variants folded in.
 
-    Spellings are counted first (one row per distinct spelling), so choosing
-    the canonical one is a window over a table the size of the type list."""
-    cur = latest_rows(events, "data_id", "year", "event_type", "fatalities").withColumn(
-        "__key", _type_key(F.col("event_type"))
-    )
-    spellings = cur.groupBy("__key", "event_type").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy("__key").orderBy(F.col("__n").desc(), "event_type")
-    canonical = spellings.select(
-        "__key",
-        "event_type",
-        F.first("event_type").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("canonical"),
-        F.count(F.lit(1)).over(Window.partitionBy("__key")).alias("spellings"),
-    )
-    spelling_table = bounded_broadcast(canonical.select("__key", "event_type", "canonical", "spellings"))
-    folded = cur.join(spelling_table, ["__key", "event_type"])
+    Events are summed per year and spelling first; choosing the canonical
+    spelling and folding the others into it works on that small table."""
+    sums = (
+        latest_rows(events, "data_id", "year", "event_type", "fatalities")
+        .where(F.col("event_type").isNotNull())
+        .groupBy("year", "event_type")
+        .agg(sum_or_zero(_fat()).alias("fatalities"), F.count(F.lit(1)).alias("n_events"))
+        .withColumn("key", _type_key(F.col("event_type")))
+        .withColumn("total", F.sum("n_events").over(Window.partitionBy("key", "event_type")))
+    )
+    same_type = Window.partitionBy("key")
+    commonest_first = same_type.orderBy(F.col("total").desc(), "event_type").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    folded = sums.withColumns({
+        "canonical": F.first("event_type").over(commonest_first),
+        "spellings": F.size(F.collect_set("event_type").over(same_type)).cast("long"),
+    })
     return folded.groupBy("year", F.col("canonical").alias("event_type")).agg(
-        sum_or_zero(_fat()).alias("fatalities"),
-        F.count(F.lit(1)).alias("n_events"),
+        F.sum("fatalities").alias("fatalities"),
+        F.sum("n_events").alias("n_events"),
         F.max("spellings").alias("spellings"),
     )
 

@@ -12,11 +12,10 @@ from terrapulse.functions.text import strip_leading_dots
 from terrapulse.operators.aggregates import nonzero, sum_or_zero
 from terrapulse.operators.dedup import latest_rows
 from terrapulse.operators.geo import points_in_outlines
-from terrapulse.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, country_codes, row_count_at_most
+from terrapulse.operators.joins import country_codes
 from terrapulse.operators.ranking import number_in_order
 from terrapulse.plans.risk import INGEST_RISK_WORKBOOKS_SQL, PREPARE_RISK_MAP_SQL, prepare_risk_map, workbook_scores
 from terrapulse.sources import tables
-from terrapulse.sources.boundaries import valid_outlines
 
 
 def _strip_space(col):
@@ -114,25 +113,17 @@ FULL OUTER JOIN e ON s.country IS NOT DISTINCT FROM e.country AND s.region IS NO
 
 
 def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Every located current event with each valid outline containing its
-    point (one row per pair), or one row with a null feature when none does;
+    """Every located current event with each outline containing its point
+    (one row per pair), or one row with a null feature when none does;
     name_matches compares the outline name with the delivered admin1.
 
     Many events share a place, so the exact test runs once per distinct
-    coordinate pair (a partial aggregate, which also absorbs a place holding
-    a large share of all events); the per-place answers are joined back,
-    broadcast when the number of places is checked to be small."""
-    located = latest_rows(events, "data_id", "admin1", "latitude", "longitude").where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
-    places = located.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("__n")).drop("__n")
-    outlines = valid_outlines(boundaries).select("feature_id", "name", "geometry")
-    # The exact test is compute-bound; spread the places evenly over the
-    # shuffle partitions so every core takes a share.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matched = points_in_outlines(places.repartition(partitions), outlines, ["feature_id", "name"])
-    if row_count_at_most(places, BROADCAST_MAX_ROWS):
-        matched = F.broadcast(matched)
+    coordinate pair. The pairs come from all delivered rows, which need no
+    deduplication: places that only superseded rows name meet no event."""
+    on_map = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    places = events.select("latitude", "longitude").where(on_map).distinct()
+    matched = points_in_outlines(places, boundaries, ["feature_id", "name"])
+    located = latest_rows(events, "data_id", "admin1", "latitude", "longitude").where(on_map)
     pairs = located.join(matched, ["latitude", "longitude"]).select(
         "data_id", "admin1", F.explode_outer("matches").alias("m")
     )
@@ -145,39 +136,40 @@ def events_in_outlines(events: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def outline_event_agreement(events: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Per valid outline: current events located inside it, events whose
-    delivered country and admin1 name it, and events that are both, to find
-    regions whose names and coordinates disagree.
-
-    Both memberships are (data_id, feature_id) pairs; they are unioned and
-    aggregated twice, so no event row meets more than its own pairs."""
-    inside = (
-        events_in_outlines(events, boundaries)
-        .where(F.col("feature_id").isNotNull())
-        .select("data_id", "feature_id", F.lit(1).alias("located"), F.lit(0).alias("named"))
+    """Per outline: current events located inside it, events whose delivered
+    country and admin1 name it, and events that are both, to find regions
+    whose names and coordinates disagree.
+
+    Events are counted per place and delivered region name first; outlines are
+    then matched to those counts, both by position and by name."""
+    counts = (
+        latest_rows(events, "data_id", "country", "admin1", "latitude", "longitude")
+        .groupBy("country", "admin1", "latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("n_events"))
     )
-    outlines = valid_outlines(boundaries).select("feature_id", "admin", "name")
-    named_rows = latest_rows(events, "data_id", "country", "admin1")
-    named = named_rows.join(
-        bounded_broadcast(outlines),
-        (named_rows["country"] == outlines["admin"]) & (named_rows["admin1"] == outlines["name"]),
-    ).select("data_id", "feature_id", F.lit(0).alias("located"), F.lit(1).alias("named"))
-    pairs = inside.unionByName(named).groupBy("data_id", "feature_id").agg(
-        F.max("located").alias("located"), F.max("named").alias("named")
+    outlines = boundaries.select("feature_id", "admin", "name")
+    by_name = outlines.groupBy(F.col("admin").alias("country"), F.col("name").alias("admin1")).agg(
+        F.collect_list("feature_id").alias("named")
     )
-    counts = pairs.groupBy("feature_id").agg(
-        F.sum("located").cast("long").alias("located_events"),
-        F.sum("named").cast("long").alias("named_events"),
-        F.count_if((F.col("located") == 1) & (F.col("named") == 1)).alias("agreeing_events"),
+    no_features = F.array().cast("array<long>")
+    matched = (
+        points_in_outlines(counts, boundaries, ["feature_id"])
+        .join(by_name, ["country", "admin1"], "left")
+        .select(
+            "n_events",
+            F.coalesce(F.col("matches.feature_id"), no_features).alias("located"),
+            F.coalesce("named", no_features).alias("named"),
+        )
+        .withColumn("feature_id", F.explode(F.array_union("located", "named")))
     )
-    zero = F.lit(0).cast("long")
-    return outlines.join(counts, "feature_id", "left").select(
-        "feature_id",
-        "admin",
-        "name",
-        F.coalesce("located_events", zero).alias("located_events"),
-        F.coalesce("named_events", zero).alias("named_events"),
-        F.coalesce("agreeing_events", zero).alias("agreeing_events"),
+    located, named = (F.array_contains(c, F.col("feature_id")) for c in ("located", "named"))
+    per_outline = matched.groupBy("feature_id").agg(
+        F.sum(F.when(located, F.col("n_events"))).alias("located_events"),
+        F.sum(F.when(named, F.col("n_events"))).alias("named_events"),
+        F.sum(F.when(located & named, F.col("n_events"))).alias("agreeing_events"),
+    )
+    return outlines.join(per_outline, "feature_id", "left").fillna(
+        0, ["located_events", "named_events", "agreeing_events"]
     )
 
 
@@ -310,9 +302,8 @@ def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataF
     accents -- or nulls when no outline matches; with the events concerned.
 
     Events are first reduced to one row per region name; each rule is an
-    equi-join against a table of outline keys (one name per key, broadcast
-    after its size is checked), so no region meets more than one outline per
-    rule."""
+    equi-join against a table of outline keys (one name per key), so no region
+    meets more than one outline per rule."""
     regions = (
         latest_rows(events, "data_id", "country", "admin1")
         .groupBy("country", "admin1")
@@ -326,7 +317,7 @@ def admin_name_reconciliation(events: DataFrame, boundaries: DataFrame) -> DataF
             .agg(F.min("name").alias(f"__name_{rule}"))
         )
         out = out.join(
-            bounded_broadcast(keys),
+            keys,
             (out["country"] == keys["__c"]) & (_name_key(out["admin1"], rule) == keys["__k"]),
             "left",
         ).drop("__c", "__k")

@@ -29,13 +29,3 @@ def check_outlines(outlines: DataFrame) -> DataFrame:
         F.when(geom.isNotNull(), G.vertex_count(geom)).cast("long").alias("n_vertices"),
         G.outline_problem(geom).alias("problem"),
     )
-
-
-def valid_outlines(outlines: DataFrame) -> DataFrame:
-    """Outlines whose geometry is usable, with their vertex count."""
-    return check_outlines(outlines).where(F.col("problem").isNull()).drop("problem")
-
-
-def quarantined_outlines(outlines: DataFrame) -> DataFrame:
-    """Outlines set aside, with the reason."""
-    return check_outlines(outlines).where(F.col("problem").isNotNull())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.functions.numeric import number_from_text
-from terrapulse.operators.joins import bounded_broadcast
 
 FIRST_VALUE_FIELD = 3
 LAST_FIELD = 37
@@ -23,7 +22,7 @@ def parse_vulnerability_lines(lines: DataFrame, last_field: int = LAST_FIELD) ->
     field_no, header (the header text at that position, unchanged) and value.
 
     Fields are found by position, so the two identically named headers stay
-    apart. The header lookup holds one row per field and is broadcast."""
+    apart. The header lookup holds one row per field."""
     header = (
         lines.where(F.col("line_no") == 1)
         .select(F.posexplode(F.split(F.col("line"), ";", -1)).alias("pos", "header"))
@@ -40,7 +39,7 @@ def parse_vulnerability_lines(lines: DataFrame, last_field: int = LAST_FIELD) ->
         F.explode(F.sequence(F.lit(FIRST_VALUE_FIELD), F.lit(last_field))).alias("field_no"),
         "fields",
     )
-    return long.join(bounded_broadcast(header), "field_no", "left").select(
+    return long.join(header, "field_no", "left").select(
         "line_no",
         "country",
         "iso3",

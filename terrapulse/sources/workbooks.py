@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from terrapulse.functions.numeric import number_from_text
 from terrapulse.constants import NULL_MARKERS, RISK_SCORE_SHEET, RISK_SCORES, SAHEL_ISO3
 from terrapulse.functions.text import clean_header
-from terrapulse.operators.joins import bounded_broadcast
 
 
 def header_names(cells: DataFrame) -> DataFrame:
@@ -41,10 +40,9 @@ def score_rows(cells: DataFrame, sheet: str = RISK_SCORE_SHEET, countries=SAHEL_
 
     Row 2 (scale markers) is dropped; no-data markers and absent cells are
     null; score text is read as a double (exponents allowed), anything else
-    is null. The header lookup is sized by workbooks x columns and is
-    broadcast when that size is checked to be small."""
+    is null. The header lookup holds one row per workbook and column."""
     sheet_cells = cells.where(F.col("sheet") == F.lit(sheet))
-    names = bounded_broadcast(header_names(sheet_cells))
+    names = header_names(sheet_cells)
     body = sheet_cells.where(F.col("row_no") > 2).join(names, ["workbook", "col_no"])
     text = null_markers(F.col("cell_text"))
 

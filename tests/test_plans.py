@@ -4,7 +4,6 @@ hot keys before shuffling."""
 import pytest
 from pyspark.sql import functions as F
 
-from terrapulse.operators.joins import fits_broadcast
 from terrapulse.plans import conflict, crossdomain, risk, series, survey
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -27,9 +26,12 @@ def test_no_python_in_plan(spark, sf0001, run):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_greedy_clusters_use_one_pandas_step(spark, sf0001):
-    plan = _plan(conflict.run_greedy_marker_clusters(spark, sf0001))
-    assert "FlatMapGroupsInPandas" in plan
+@pytest.mark.parametrize("run", [
+    crossdomain.run_events_in_outlines, crossdomain.run_outline_event_agreement,
+    conflict.run_fatality_trend_by_canonical_type,
+])
+def test_events_are_deduplicated_once(spark, sf0001, run):
+    assert run(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number()") == 1
 
 
 def test_latest_version_is_cut_before_the_shuffle(spark, sf0001):
@@ -46,13 +48,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "coordinates" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_broadcast_size_checks(spark):
-    small = spark.range(10).withColumn("t", F.lit("x"))
-    assert fits_broadcast(small)
-    assert not fits_broadcast(small, max_rows=5)
-    assert not fits_broadcast(small, max_bytes=20)
-
-
 def test_year_filter_prunes_ingested_partitions(spark, sf0001, scratch_dir):
     import os
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from terrapulse.functions.dates import parse_day_first
 from terrapulse.functions.numeric import round_half_even
 from terrapulse.functions.text import clean_header, location_key
-from terrapulse.operators.aggregates import count_distinct_keys, has_data, max_nonzero, mean_nonzero
+from terrapulse.operators.aggregates import count_distinct_keys, max_nonzero, mean_nonzero
 from terrapulse.operators.filters import filter_ranges
 from terrapulse.operators.joins import country_codes
-from terrapulse.operators.ranking import bottom_with_ties, top_with_ties
+from terrapulse.operators.ranking import top_with_ties
 from terrapulse.plans import conflict as C
 from terrapulse.plans import risk as R
 from terrapulse.plans import series as S
@@ -44,26 +44,12 @@ def test_count_distinct_counts_missing_once(spark):
     assert df.agg(count_distinct_keys(F.col("k")).alias("n")).first().n == 3
 
 
-def test_has_data(spark):
-    df = spark.createDataFrame([(None, None, None, None)], "a double, b double, c double, d double")
-    assert df.agg(has_data(df, ["a", "b", "c", "d"]).alias("h")).first().h is False
-    df2 = df.union(spark.createDataFrame([(None, None, 1.0, None)], df.schema))
-    assert df2.agg(has_data(df2, ["a", "b", "c", "d"]).alias("h")).first().h is True
-
-
 @pytest.mark.parametrize("n", [2, 3])
 def test_top_with_ties(spark, n):
     df = spark.createDataFrame([(9.0,), (7.0,), (7.0,), (3.0,), (None,)], "v double")
     assert sorted((r.v, r["rank"]) for r in top_with_ties(df, "v", n).collect()) == [(7.0, 2), (7.0, 2), (9.0, 1)]
 
 
-def test_bottom_with_ties(spark):
-    df = spark.createDataFrame([(9.0,), (7.0,), (7.0,), (3.0,), (None,)], "v double")
-    assert [r.v for r in bottom_with_ties(df, "v", 1).collect()] == [3.0]
-    assert bottom_with_ties(df, "v", 0).count() == 0
-    assert sorted(r.v for r in bottom_with_ties(df, "v", 2).collect()) == [3.0, 7.0, 7.0]
-
-
 def test_top_with_ties_keeps_a_huge_tie(spark):
     df = spark.range(5000).select(F.when(F.col("id") < 4000, F.lit(0.0)).otherwise(F.col("id") * 1.0).alias("v"))
     got = top_with_ties(df, "v", 1001)
@@ -280,34 +266,6 @@ def test_vulnerability_decimal_comma(spark):
     assert len(got) == 2 * 35
 
 
-def test_pivot_wide_and_back(spark):
-    from terrapulse.operators.reshape import pivot_wide, unpivot_long
-
-    long = spark.createDataFrame([("p1", "a", 1.0), ("p1", "b", None), ("p2", "a", 3.0)], "id string, k string, v double")
-    wide = pivot_wide(long, ["id"], "k", "v", ["a", "b", "c"])
-    got = {r.id: (r.a, r.b, r.c) for r in wide.collect()}
-    assert got == {"p1": (1.0, None, None), "p2": (3.0, None, None)}
-    back = unpivot_long(wide, ["id"], ["a", "b"], "k", "v")
-    assert back.count() == 4
-    clash = long.union(spark.createDataFrame([("p1", "a", 2.0)], long.schema))
-    with pytest.raises(Exception):
-        pivot_wide(clash, ["id"], "k", "v", ["a", "b"]).collect()
-
-
-def test_left_join_null_safe_keys(spark):
-    from terrapulse.operators.joins import left_join
-
-    # Region names made up for the test; 'Centre' exists in two countries.
-    left = spark.createDataFrame([("Centre", "A"), ("Centre", "B"), (None, "C"), ("North", "A")], "name string, c string")
-    right = spark.createDataFrame([("Centre", "A", 1), ("Centre", "B", 2), (None, "C", 3)], "admin1 string, iso string, s int")
-    by_name = left_join(left, right, [("name", "admin1")])
-    assert by_name.count() == 2 + 2 + 1 + 1
-    by_both = left_join(left, right, [("name", "admin1"), ("c", "iso")])
-    assert sorted((r.name or "", r.c, r.s) for r in by_both.collect()) == [
-        ("", "C", 3), ("Centre", "A", 1), ("Centre", "B", 2), ("North", "A", None)
-    ]
-
-
 def test_number_in_order_matches_row_number(spark):
     from pyspark.sql import Window
 

@@ -67,9 +67,9 @@ def _plain_greedy(points, radius):
     return sorted(zip(centres, members))
 
 
-def test_greedy_clusters_match_plain_version(spark, sf001):
-    zoom, radius, tile = 6, 80.0, 512
-    got = C.greedy_marker_clusters(C.tables.conflict_events(spark, sf001), zoom, radius, tile).collect()
+@pytest.mark.parametrize("zoom,radius", [(6, 80.0), (8, 60.0)])
+def test_greedy_clusters_match_one_plain_pass(spark, sf001, zoom, radius):
+    got = C.run_greedy_marker_clusters(spark, sf001, zoom, radius).collect()
     width = 256.0 * 2**zoom
     rows = duckdb.sql(f"SELECT data_id, latitude, longitude FROM ({CURRENT.format(d=sf001)}) "
                       "WHERE latitude IS NOT NULL AND longitude IS NOT NULL").fetchall()
@@ -81,16 +81,9 @@ def test_greedy_clusters_match_plain_version(spark, sf001):
         key = (math.floor(x), math.floor(y))
         first, n = pixels.get(key, (data_id, 0))
         pixels[key] = (min(first, data_id), n + 1)
-    tiles = {}
-    for (px, py), (first, n) in pixels.items():
-        tiles.setdefault((px // tile, py // tile), []).append((first, px, py, n))
-    expected = []
-    for t, pts in tiles.items():
-        pts.sort()
-        for (cx, cy), n in _plain_greedy([(px + 0.5, py + 0.5, n) for _, px, py, n in pts], radius):
-            expected.append((t, cx, cy, n))
-    got_rows = sorted(((r.tile_x, r.tile_y), r.centre_x, r.centre_y, r.n_events) for r in got)
-    assert got_rows == sorted(expected)
+    in_order = sorted((first, px + 0.5, py + 0.5, n) for (px, py), (first, n) in pixels.items())
+    expected = _plain_greedy([point[1:] for point in in_order], radius)
+    assert sorted(((r.centre_x, r.centre_y), r.n_events) for r in got) == expected
     assert sum(r.n_events for r in got) == len(rows)
 
 
