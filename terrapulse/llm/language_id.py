@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts of this length.
-LONGEST = 40
+LONGEST = 30
+#: The least probability of a piece: that of an unknown letter. A run of
+#: ``LONGEST`` such pieces still has a likelihood above what a double can hold.
+LEAST = 1e-9
 #: Rows of the piece table for strings that aren't pieces and for unknown letters.
 NO_PIECE, UNKNOWN = 0, 1
 
@@ -75,7 +78,8 @@ def train(labelled: DataFrame, vocabulary: str, rows_per_language: int = 1000) -
         table[2:, at] = 0.1
         table[of["piece"].to_numpy() + 2, at] += of["n"].to_numpy()
     table /= table.sum(axis=0)
-    table[UNKNOWN] = 1e-9
+    table[2:] = np.maximum(table[2:], LEAST)
+    table[UNKNOWN] = LEAST
     rows = {pieces.id_to_piece(i): i + 2 for i in range(size) if not pieces.is_control(i) and not pieces.is_byte(i)}
     return LanguageModel(languages, rows, table)
 
