@@ -48,9 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     sizes = stored(docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "sizes")
     taken = mixing.mix_sources(sizes)[0].groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("times"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    copies = taken.select(F.col("doc_id").alias("taken_id"), F.floor(F.col("times") + chance).cast("int").alias("copies"))
-    repeated = docs.join(copies.where("copies > 0"), docs["doc_id"].eqNullSafe(copies["taken_id"]))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[c] for c in docs.columns))
+    copies = F.floor(F.col("times") + chance).cast("int")
+    repeats = taken.where(copies > 0).select(
+        F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), copies)).alias("copy")
+    )
+    return docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["taken_id"])).select(*(docs[f"`{c}`"] for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
