@@ -4,6 +4,7 @@
     python -m terrapulse run fatality_trend --data s3://bucket/raw --set country='"Mali"' --show 20
     python -m terrapulse run vulnerable_regions --data DIR --set n=5 --out s3://bucket/answers/q1
     python -m terrapulse refresh --data s3://bucket/raw --out s3://bucket/prepared
+    python -m terrapulse run fatality_trend --prepared s3://bucket/prepared --set country='"Mali"'
 
 Parameters given with --set are JSON values (numbers, quoted text, lists
 for ranges such as years=[2010,2018]). With spark-submit, pass this file or
@@ -18,10 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapulse.plans import conflict, crossdomain, incidents, prepare, risk, series, streams, survey, trends
+from terrapulse.plans import bundle, conflict, crossdomain, incidents, prepare, risk, series, streams, survey, trends
+from terrapulse.plans.dashboard import PreparedTables
 from terrapulse.session import build_session
 
-MODULES = (conflict, incidents, trends, survey, series, risk, crossdomain, prepare, streams)
+MODULES = (conflict, incidents, trends, survey, series, risk, crossdomain, prepare, bundle, streams)
 
 
 def runners() -> dict[str, Callable[..., DataFrame]]:
@@ -50,7 +52,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     sub.add_parser("list", help="list the queries")
     run = sub.add_parser("run", help="run one query")
     run.add_argument("name")
-    run.add_argument("--data", required=True, help="folder of <table>.parquet files")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of <table>.parquet files")
+    source.add_argument("--prepared", help="root folder that 'refresh' wrote to; its newest run answers")
     run.add_argument("--set", action="append", default=[], metavar="KEY=JSON", help="query parameter")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
@@ -70,7 +74,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     table = runners().get(args.name)
     if table is None:
         parser.error(f"unknown query {args.name}; see 'list'")
-    df = table(spark, args.data, **_params(args.set))
+    params = _params(args.set)
+    if args.prepared:
+        try:
+            df = PreparedTables(spark, args.prepared).answer(args.name, **params)
+        except KeyError as missing:
+            parser.error(missing.args[0])
+    else:
+        df = table(spark, args.data, **params)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

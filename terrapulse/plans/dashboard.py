@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapulse.constants import WOMEN_LITERACY
 from terrapulse.operators.dedup import mark_current
+from terrapulse.plans import conflict, series, survey
 from terrapulse.plans.risk import risk_choropleth
 from terrapulse.plans.survey import survey_choropleth
 from terrapulse.sources.sinks import latest_complete_run
@@ -72,3 +73,34 @@ class PreparedTables:
 
     def risk_choropleth(self, score: str = "risk") -> DataFrame:
         return risk_choropleth(self.risk_map(), score)
+
+    def answer(self, name: str, **params) -> DataFrame:
+        """The answer of one of the queries that ``QUERIES`` lists."""
+        if name in ("survey_choropleth", "risk_choropleth"):
+            return getattr(self, name)(**params)
+        for table, queries in QUERIES.items():
+            for query in queries:
+                if query.__name__ == name:
+                    return query(getattr(self, table)(), **params)
+        raise KeyError(f"{name} has no answer from prepared tables; run it on the raw ones")
+
+
+#: The queries that need one prepared table, by that table. Queries about
+#: deliveries and revisions need the raw ones.
+QUERIES = {
+    "current_events": (
+        conflict.fatality_trend, conflict.fatality_distribution, conflict.fatality_trend_all_countries,
+        conflict.conflict_headlines, conflict.headlines_by_country, conflict.event_points, conflict.event_clusters,
+        conflict.deadliest_events, conflict.deadliest_locations, conflict.fatalities_by_admin_year,
+        conflict.monthly_event_counts, conflict.civilian_share_by_year, conflict.events_by_actor,
+    ),
+    "survey": (
+        survey.vulnerable_regions, survey.vulnerable_regions_fixed10, survey.vulnerable_regions_all,
+        survey.indicator_gauges, survey.indicator_peaks, survey.country_profiles, survey.parity_vs_literacy,
+        survey.parity_by_location, survey.indicator_hierarchy, survey.literacy_gender_gap, survey.wealth_profile,
+    ),
+    "series": (
+        series.out_of_school_by_sex, series.primary_completion_by_sex, series.secondary_completion_by_sex,
+        series.gender_parity_by_level, series.enrolment_funnel, series.pupil_teacher_ratios,
+    ),
+}

@@ -75,14 +75,15 @@ SELECT DISTINCT topic, country, country_label, period, indicator, indicator_labe
 
 
 def sex_split_series(
-    series: DataFrame, topic: str, female: str, male: str, country: str | None = None
+    series: DataFrame, topic: str, female: str, male: str, country: str | None = None, by_country: bool = False
 ) -> DataFrame:
     """Female and male values of one pair of series per period.
 
     With a country: its stored values (zeros and nulls kept), one row per
     period in which it has either series. Without: the mean over countries of
-    values neither null nor 0. Exact repeats count once; two different values
-    for one country, period and series fail the query."""
+    values neither null nor 0. ``by_country`` gives every country's stored
+    values at once, with ``country_label``. Exact repeats count once; two
+    different values for one country, period and series fail the query."""
     picked = series.where((F.col("topic") == F.lit(topic)) & F.col("indicator").isin(female, male))
     picked = filter_optional(picked, "country_label", country)
     v = F.col("value")
@@ -102,11 +103,11 @@ def sex_split_series(
     def pick(code: str):
         return F.when(F.col("indicator") == F.lit(code), F.col("value"))
 
-    if country is not None:
+    if country is not None or by_country:
         aggs = [F.max(pick(female)).alias("female"), F.max(pick(male)).alias("male")]
     else:
         aggs = [F.avg(nonzero(pick(female))).alias("female"), F.avg(nonzero(pick(male))).alias("male")]
-    return cells.groupBy("period").agg(*aggs)
+    return cells.groupBy(*(["country_label"] if by_country else []), "period").agg(*aggs)
 
 
 def _sex_split_sql(topic: str, female: str, male: str) -> str:
@@ -143,7 +144,7 @@ SECONDARY_COMPLETION_BY_SEX_SQL = _sex_split_sql(*SECONDARY_COMPLETION)
 # --- pooled means by level -------------------------------------------------------------
 
 
-def _pooled_by_label(series: DataFrame, topic: str, country: str | None, years) -> DataFrame:
+def _pooled_by_label(series: DataFrame, topic: str, country: str | None, years, by: tuple[str, ...]) -> DataFrame:
     """Per label of ``topic`` among country-kept rows: the non-zero mean over
     distinct rows whose period year is in range, all countries pooled.
 
@@ -153,28 +154,35 @@ def _pooled_by_label(series: DataFrame, topic: str, country: str | None, years)
     lo, hi = year_bounds(years, SERIES_FIRST_YEAR)
     kept = distinct_rows(filter_optional(series.where(F.col("topic") == F.lit(topic)), "country_label", country))
     in_range = F.col("period").between(F.lit(dt.date(lo, 1, 1)), F.lit(dt.date(hi, 12, 31)))
-    return kept.groupBy("indicator_label").agg(F.avg(F.when(in_range, nonzero(F.col("value")))).alias("m"))
+    return kept.groupBy(*by, "indicator_label").agg(F.avg(F.when(in_range, nonzero(F.col("value")))).alias("m"))
 
 
-def _levels(series, topic, mapping, country, years) -> DataFrame:
-    pooled = _pooled_by_label(series, topic, country, years)
+def _levels(series, topic, mapping, country, years, by) -> DataFrame:
+    pooled = _pooled_by_label(series, topic, country, years, by)
     return pooled.select(
+        *by,
         "indicator_label",
         recode(F.col("indicator_label"), list(mapping)).alias("level"),
         round_half_even(F.col("m"), 2).alias("value"),
     )
 
 
-def gender_parity_by_level(series: DataFrame, country: str | None = None, years=None) -> DataFrame:
+def gender_parity_by_level(
+    series: DataFrame, country: str | None = None, years=None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Gender parity index of gross enrolment by school level, pooled over
-    countries and the year range (default 2010 to this year), to two places."""
-    return _levels(series, GENDER_PARITY_TOPIC, GENDER_PARITY_LEVELS, country, years)
+    countries and the year range (default 2010 to this year), to two places;
+    separately for each value of the columns ``by``."""
+    return _levels(series, GENDER_PARITY_TOPIC, GENDER_PARITY_LEVELS, country, years, by)
 
 
-def enrolment_funnel(series: DataFrame, country: str | None = None, years=None) -> DataFrame:
+def enrolment_funnel(
+    series: DataFrame, country: str | None = None, years=None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Gross enrolment by school level, pooled over countries and the year
-    range (default 2010 to this year), to two places."""
-    return _levels(series, ENROLMENT_TOPIC, ENROLMENT_LEVELS, country, years)
+    range (default 2010 to this year), to two places; separately for each
+    value of the columns ``by``."""
+    return _levels(series, ENROLMENT_TOPIC, ENROLMENT_LEVELS, country, years, by)
 
 
 def _levels_sql(topic: str, mapping) -> str:
@@ -192,19 +200,22 @@ GENDER_PARITY_BY_LEVEL_SQL = _levels_sql(GENDER_PARITY_TOPIC, GENDER_PARITY_LEVE
 ENROLMENT_FUNNEL_SQL = _levels_sql(ENROLMENT_TOPIC, ENROLMENT_LEVELS)
 
 
-def pupil_teacher_ratios(series: DataFrame, country: str | None = None, years=None) -> DataFrame:
+def pupil_teacher_ratios(
+    series: DataFrame, country: str | None = None, years=None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Pupil-teacher ratio for primary, lower and upper secondary: the pooled
     non-zero mean rounded to whole pupils, with a status from the mean at two
-    places ('danger' above 40, 'warning' above 20, else 'primary')."""
+    places ('danger' above 40, 'warning' above 20, else 'primary');
+    separately for each value of the columns ``by``."""
     pooled = _pooled_by_label(
-        series.where(F.col("indicator_label").isin(list(PUPIL_TEACHER_STAGES))), PUPIL_TEACHER_TOPIC, country, years
+        series.where(F.col("indicator_label").isin(list(PUPIL_TEACHER_STAGES))), PUPIL_TEACHER_TOPIC, country, years, by
     )
     status = threshold_band(
         round_half_even(F.col("m"), 2),
         [(PUPIL_TEACHER_DANGER_ABOVE, "danger"), (PUPIL_TEACHER_WARNING_ABOVE, "warning")],
         "primary",
     )
-    return pooled.select("indicator_label", round_half_even(F.col("m"), 0).alias("value"), status.alias("status"))
+    return pooled.select(*by, "indicator_label", round_half_even(F.col("m"), 0).alias("value"), status.alias("status"))
 
 
 PUPIL_TEACHER_RATIOS_SQL = f"""

@@ -247,11 +247,12 @@ SELECT scope, indicator, location, indicator_id, value, rank FROM r WHERE rank <
 GAUGE_INDICATORS = (WOMEN_LITERACY, MEN_LITERACY, SECONDARY_ATTENDANCE, PRIMARY_ATTENDANCE)
 
 
-def indicator_gauges(survey: DataFrame, country: str | None = None) -> DataFrame:
+def indicator_gauges(survey: DataFrame, country: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Non-zero means over all rows (not over regional means) of women's and
-    men's literacy and secondary and primary attendance, to two places."""
+    men's literacy and secondary and primary attendance, to two places;
+    separately for each value of the columns ``by``."""
     kept = filter_in(filter_optional(survey, "country_name", country), "indicator_id", GAUGE_INDICATORS)
-    return kept.groupBy("indicator_id", "indicator").agg(
+    return kept.groupBy(*by, "indicator_id", "indicator").agg(
         round_half_even(mean_nonzero(F.col("value")), 2).alias("value")
     )
 
@@ -315,28 +316,31 @@ FROM (SELECT *, {_LOC_SQL} AS location FROM survey_values) s GROUP BY country_na
 PARITY_BY_LOCATION_SQL = _parity_sql("")
 
 
-def parity_vs_literacy(survey: DataFrame, country: str | None = None, size_by: str = WOMEN_LITERACY) -> DataFrame:
-    """Per region, primary and secondary parity next to the chosen literacy
-    rate. Empty when no region has a value for either parity index or either
-    literacy rate; the guard is a scalar subquery over the same aggregate."""
+def parity_and_literacy(survey: DataFrame, size_by: str = WOMEN_LITERACY) -> DataFrame:
+    """Per region, primary and secondary parity and the chosen literacy rate;
+    ``has_data`` says whether any of them or the other literacy rate is known."""
     if size_by not in (WOMEN_LITERACY, MEN_LITERACY):
         raise ValueError(f"size_by must be {WOMEN_LITERACY} or {MEN_LITERACY}")
-    per_region = (
-        _with_location(filter_optional(survey, "country_name", country))
+    known = F.coalesce(*(_mean_of(i) for i in (PRIMARY_PARITY, SECONDARY_PARITY, WOMEN_LITERACY, MEN_LITERACY)))
+    return (
+        _with_location(survey)
         .groupBy("country_name", "location")
         .agg(
             _mean_of(PRIMARY_PARITY).alias("primary_parity"),
             _mean_of(SECONDARY_PARITY).alias("secondary_parity"),
             _mean_of(size_by).alias("literacy"),
-            _mean_of(WOMEN_LITERACY).alias("__w"),
-            _mean_of(MEN_LITERACY).alias("__m"),
+            known.isNotNull().alias("has_data"),
         )
     )
-    guard_cols = ["primary_parity", "secondary_parity", "__w", "__m"]
-    has_any = per_region.agg((F.count(F.coalesce(*[F.col(c) for c in guard_cols])) > 0).alias("h")).scalar()
-    return per_region.where(has_any).select(
-        "country_name", "location", "primary_parity", "secondary_parity", "literacy"
-    )
+
+
+def parity_vs_literacy(survey: DataFrame, country: str | None = None, size_by: str = WOMEN_LITERACY) -> DataFrame:
+    """Per region, primary and secondary parity next to the chosen literacy
+    rate. Empty when no region has a value for either parity index or either
+    literacy rate; the guard is a scalar subquery over the same aggregate."""
+    per_region = parity_and_literacy(filter_optional(survey, "country_name", country), size_by)
+    any_data = per_region.agg(F.coalesce(F.max("has_data"), F.lit(False))).scalar()
+    return per_region.where(any_data).drop("has_data")
 
 
 PARITY_VS_LITERACY_SQL = f"""

@@ -3,6 +3,7 @@ tables."""
 
 import pytest
 
+from terrapulse.cli import main
 from terrapulse.plans import conflict, crossdomain, risk, series, survey
 from terrapulse.plans.dashboard import PreparedTables
 from terrapulse.plans.prepare import refresh_dashboard_tables
@@ -54,3 +55,16 @@ def test_maps_and_series_from_prepared_tables(spark, sf001, prepared):
         series.run_gender_parity_by_level(spark, sf001)
     )
     assert _rows(survey.vulnerable_regions(prepared.survey())) == _rows(survey.run_vulnerable_regions(spark, sf001))
+
+
+def test_command_line_answers_from_prepared_tables(spark, sf001, prepared, tmp_path):
+    root = prepared.folder.rsplit("/", 1)[0]
+    for name, setting in (("fatality_trend", 'country="Mali"'), ("vulnerable_regions", "n=4"), ("enrolment_funnel", "years=[2012, 2015]")):
+        for source, folder in (("--prepared", root), ("--data", sf001)):
+            assert main(["run", name, source, folder, "--set", setting, "--out", str(tmp_path / name / source)], spark) == 0
+        answers = [_rows(spark.read.parquet(str(tmp_path / name / source))) for source in ("--prepared", "--data")]
+        assert answers[0] == answers[1] != []
+    plan = prepared.answer("fatality_trend")._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number()" not in plan
+    with pytest.raises(SystemExit):
+        main(["run", "reporting_delay", "--prepared", root], spark)
