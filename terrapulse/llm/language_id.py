@@ -39,18 +39,16 @@ class LanguageModel:
 def sample_per_language(labelled: DataFrame, rows: int) -> DataFrame:
     """``lang`` and ``text`` of the ``rows`` documents of each language whose
     ids hash lowest."""
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    known = known.select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("place"))
-
-    def lowest(docs: DataFrame) -> DataFrame:
-        order = Window.partitionBy("lang").orderBy("place", "doc_id")
-        return docs.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
-
-    # Ids alone tell how far to go in each language, so other texts never move.
-    # The limits have one row for each language, as the model does.
-    limits = lowest(known.select("lang", "doc_id", "place")).groupBy("lang").agg(F.max("place").alias("last"))
-    near = known.join(F.broadcast(limits), "lang").where(F.col("place") <= F.col("last"))
-    return lowest(near).select("lang", "text")
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", "lang", "text", F.xxhash64("doc_id").alias("place")
+    )
+    # Hashes are spread evenly, so a language's count tells below which place
+    # about twice as many documents lie as are wanted. Only those are ranked.
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.col("place") / 2.0**64 + 0.5
+    near = known.join(F.broadcast(counts), "lang").where(share <= (2 * rows + 100) / F.col("n"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("lang", "text")
 
 
 def train(labelled: DataFrame, vocabulary: str, rows_per_language: int = 1000) -> LanguageModel:
