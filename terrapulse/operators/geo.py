@@ -128,7 +128,9 @@ def points_in_outlines(
     lookup = outline_lookup(outlines, keep, grid)
     px = F.floor(F.col(lon) / grid)
     py = F.floor(F.col(lat) / grid)
-    keyed = points.withColumns({"gx": px, "gy": py})
+    # The exact test is compute-bound: few small rows still need every core.
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = points.repartition(partitions).withColumns({"gx": px, "gy": py})
     joined = keyed.join(lookup, ["gx", "gy"], "left")
     x, y = F.col(lon), F.col(lat)
     matches = F.filter(
