@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![/-]?\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<!\w)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = r"(?<!\w)(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
 ID_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+#: Cards in one piece or in the groups they are printed in; other digits may stand beside them.
+PRINTED_CARD = (
+    r"(?<!\d)(?<!(?:^|\D)-)(?:\d{13,19}|\d{6}[ -]\d{13}"
+    rf"|\d{{4}}[ -](?:\d{{4}}[ -]\d{{4}}[ -]\d{{4}}(?:[ -](?!{PHONE}|{ID_NUMBER})\d{{3}}(?!\d))?"
+    r"|\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{5}|\d{3}[ -]\d{3}[ -]\d{3}))(?!\d)"
+)
+#: Cards spaced in any other way, if no further digits and no other format are in the row of digits.
+SPACED_CARD = (
+    r"(?<![\d-])(?<!\d )(?=\d(?:[ -]?\d){12,18}(?![ -]?\d))"
+    rf"(?!(?:\d+[ -])+(?:{ADDRESS}|{DATE}|{PHONE}|{ID_NUMBER}|{PRINTED_CARD}))\d(?:[ -]?\d){{12,18}}"
+)
+CARD = f"{PRINTED_CARD}|{SPACED_CARD}"
 SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b(?i:password|passwd|token|secret|api_?key)\b\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}"
-PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, DATE, CARD, PHONE, ID_NUMBER))
+PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, DATE, PHONE, ID_NUMBER, CARD))
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days: to 2099-12-31
 
@@ -79,7 +90,8 @@ def luhn_sum(digits: Column) -> Column:
 
 def card_pseudonym(text: Column, key: str) -> Column:
     """Card numbers that pass the Luhn check: the first digit stays, the check
-    digit follows from the rest."""
+    digit follows from the rest. Three digits after four groups of four are a
+    security code, which stays, if the card is valid without them."""
     def changed(d: Column) -> Column:
         n = F.length(d) - 2
         low = F.floor(n / 2).cast("int")
@@ -91,8 +103,15 @@ def card_pseudonym(text: Column, key: str) -> Column:
         body = F.concat(F.substr(d, F.lit(1), F.lit(1)), F.lpad(a.cast("string"), high, "0"), F.lpad(b.cast("string"), low, "0"))
         return _with(body, lambda x: F.concat(x, F.pmod(-luhn_sum(F.concat(x, F.lit("0"))), F.lit(10)).cast("string")))
 
-    valid = luhn_sum(_digits(text)) % 10 == 0
-    return F.when(valid, _with(_digits(text), lambda d: _dressed(_with(d, changed), text))).otherwise(text)
+    def valid(card: Column) -> Column:
+        return luhn_sum(_digits(card)) % 10 == 0
+
+    def replaced(card: Column) -> Column:
+        return _with(_digits(card), lambda d: _dressed(_with(d, changed), card))
+
+    groups = F.substring(text, 1, 19)
+    coded = text.rlike(r"^(?:\d{4}[ -]){4}\d{3}$") & valid(groups)
+    return F.when(coded, F.concat(replaced(groups), F.substring(text, 20, 4))).when(valid(text), replaced(text)).otherwise(text)
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
