@@ -141,16 +141,42 @@ def address_pseudonym(text: Column, key: str) -> Column:
 
 
 def date_pseudonym(text: Column, key: str) -> Column:
-    """Real days from 1900 to 2099, year first or day first."""
-    iso, sign = text.rlike("^[0-9]{4}-"), F.substring(text, 3, 1)
-    day = F.when(iso, text).otherwise(F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
-    number = F.datediff(F.try_to_date(day, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    a, b = feistel(F.floor(number / DAYS[1]), F.pmod(number, F.lit(DAYS[1])), DAYS, f"{key}:date")
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS[1] + b).cast("int"))
-    shown = F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(new, "dd"), sign, F.date_format(new, "MM"), sign, F.date_format(new, "yyyy"))
-    )
-    return F.when(number.between(0, DAYS[0] * DAYS[1] - 1), shown).otherwise(text)
+    """Real days from 1900 to 2099, year first or day first; month first if
+    the text is no day otherwise.
+
+    Days after the twelfth are permuted among themselves. So what was month
+    first can't be read day first afterwards, and a day gets the same
+    pseudonym in every notation."""
+    start = F.lit(FIRST_DAY).cast("date")
+
+    def part(at: int, n: int = 2) -> Column:
+        return F.substring(text, at, n)
+
+    def permuted(n: Column) -> Column:
+        a, b = feistel(F.floor(n / DAYS[1]), F.pmod(n, F.lit(DAYS[1])), DAYS, f"{key}:date")
+        return a * DAYS[1] + b
+
+    def late(n: Column) -> Column:
+        return F.dayofmonth(F.date_add(start, n.cast("int"))) > 12
+
+    def changed(n: Column) -> Column:
+        # Two or three steps on average; a hundred don't suffice once in 10^20 times.
+        steps = F.sequence(F.lit(1), F.lit(100))
+        return F.aggregate(steps, permuted(n), lambda new, _: F.when(late(new) != late(n), permuted(new)).otherwise(new))
+
+    iso, sign = text.rlike("^[0-9]{4}-"), part(3, 1)
+    usual = F.try_to_date(F.when(iso, text).otherwise(F.concat_ws("-", part(7, 4), part(4), part(1))), "yyyy-MM-dd")
+    month_first = F.try_to_date(F.concat_ws("-", part(7, 4), part(1), part(4)), "yyyy-MM-dd")
+    number = F.datediff(F.when(usual.isNull() & ~iso, month_first).otherwise(usual), start).cast("long")
+
+    def shown(new: Column) -> Column:
+        year, month, day = (F.date_format(F.date_add(start, new.cast("int")), x) for x in ("yyyy", "MM", "dd"))
+        return F.when(iso, F.concat_ws("-", year, month, day)).when(usual.isNull(), F.concat(month, sign, day, sign, year)).otherwise(
+            F.concat(day, sign, month, sign, year)
+        )
+
+    real = number.between(0, DAYS[0] * DAYS[1] - 1)
+    return F.when(real, _with(_with(number, changed), shown)).otherwise(text)
 
 
 def email_pseudonym(text: Column, key: str) -> Column:
