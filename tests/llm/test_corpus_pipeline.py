@@ -60,3 +60,14 @@ def test_stages_on_an_empty_table(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    # Invented texts; the last two rows repeat others.
+    rows = [(None, text("en", i)) for i in range(20)] + [(7, text("de", i)) for i in range(20)]
+    copies = [(None, text("en", 3)), (9, text("de", 5))]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows + copies], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(rows)
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    assert {(r.doc_id, r.text) for r in mixed.collect()} == set(rows)
