@@ -36,8 +36,12 @@ def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters and those that no language stands out
-    for. Learns from the documents' own ``lang``."""
-    found = language_id.identify(_keyed(docs), language_id.train(docs, tokenizer_file("piece_bpe_32k.model")))
+    for. Learns from the documents' own ``lang``; if none has one, all
+    documents with letters stay."""
+    model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(_keyed(docs), model)
     return _only(docs, found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)))
 
 

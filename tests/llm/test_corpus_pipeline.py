@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -71,3 +72,10 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(rows)
     mixed = corpus_pipeline.mix_sources(spark, kept, "")
     assert {(r.doc_id, r.text) for r in mixed.collect()} == set(rows)
+
+
+def test_documents_with_letters_stay_if_no_language_is_known(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    ids = Counter(r.doc_id for r in documents.collect())
+    assert Counter(r.doc_id for r in kept.collect()) == ids - Counter([102, 103, 104])
