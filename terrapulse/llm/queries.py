@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.llm import (
-    backoff, language_id, mixing, packing, pseudonyms, rotated_codes, simhash, sorted_lists, token_files, toxicity,
+    backoff, hard_negatives, language_id, line_labels, mixing, packing, pseudonyms, rotated_codes, simhash, sorted_lists,
+    token_alignment, token_files, toxicity,
 )
 from terrapulse.llm.storage import new_folder, stored
 from terrapulse.sources.tables import read_table
@@ -97,3 +98,27 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the corpus predicts each document, by stupid backoff."""
     docs = read_table(spark, data_dir, "documents")
     return backoff.score_documents(docs, docs.count())
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Every seventh row moves to the
+    next of the ten labels first, so that some near rows differ in label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is content enough to keep, learned from documents
+    labelled good or poor."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where("quality in (0, 1)").select("doc_id", "quality")
+    # Only as many labels as training looks at go to the documents, by broadcast.
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(line_labels.TRAINING_DOCUMENTS)
+    return line_labels.judge(docs, line_labels.train(docs.join(F.broadcast(labels), "doc_id")))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 PUNCTUATION = '.,;:!?()"'
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The letter that stands for each byte in byte-level vocabularies:
     printable bytes stand for themselves, the others follow from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -35,19 +35,25 @@ class _Known(dict):
         return value
 
 
+class _Entangled(Exception):
+    """A word whose ids depend on more of the text than the word."""
+
+
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids.
 
-    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``,
-    with special-token strings taken as ordinary text. Both families of
-    vocabulary break texts at white space, so each word is encoded once and
-    then looked up; texts with unusual white space are encoded in one piece.
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``;
+    with ``special_as_text``, special-token strings count as ordinary text.
+    Both families of vocabulary break texts at white space, so each word is
+    encoded once and then looked up; texts with unusual white space or
+    special-token strings are encoded in one piece.
     """
 
-    def __init__(self, path: str, known_words: int = 300_000):
+    def __init__(self, path: str, known_words: int = 300_000, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.letters = _byte_letters()
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = byte_letters()
         #: whether a word's ids depend on the space before it
         self.spaced = self._plain(" a") != self._plain("a")
         self.parts = _Known(self._part, known_words)
@@ -69,7 +75,11 @@ class TextEncoder:
     def _word(self, word: str, space: str = "") -> bytes:
         core = word.strip(PUNCTUATION)
         if not core.isalpha():
+            if word != word.strip() or any(t in word for t in self.special):
+                raise _Entangled
             return self._plain(space + word)
+        if not self.spaced and not word.isascii() and max(word) > "\xff":
+            return self._plain(word)
         at = word.index(core)
         before, after = word[:at], word[at + len(core):]
         found = self.parts[space + before] + self.parts[core] if before else self.parts[space + core]
@@ -79,6 +89,12 @@ class TextEncoder:
         return self._word(word, " ")
 
     def encode(self, text: str) -> bytes:
+        try:
+            return self._by_word(text)
+        except _Entangled:
+            return self._plain(text)
+
+    def _by_word(self, text: str) -> bytes:
         if not self.spaced:
             if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
                 return self._plain(text)
@@ -93,9 +109,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, special_as_text: bool = False) -> TextEncoder:
     """One encoder per Python worker; its known words serve all tasks there."""
-    return TextEncoder(path)
+    return TextEncoder(path, special_as_text=special_as_text)
 
 
 def _whole(ids: list[bytes]) -> tuple[list[int], list[pa.Array]]:
