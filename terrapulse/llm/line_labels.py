@@ -85,9 +85,10 @@ class LineModel:
         return labels[::-1]
 
 
-def _fit(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int = 150, ridge: float = 0.01) -> LineModel:
+def _fit(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, chained: bool = True, steps: int = 150, ridge: float = 0.01) -> LineModel:
     """Most likely weights by gradient steps, from runs of lines (runs by
-    lines by measures) of which ``mask`` marks the real ones."""
+    lines by measures) of which ``mask`` marks the real ones. Unless
+    ``chained``, each line stands for itself."""
     runs, length, _ = features.shape
     w, t = np.zeros((FEATURES, 2)), np.zeros((2, 2))
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (w, t)]
@@ -108,7 +109,7 @@ def _fit(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int
         single = np.exp(ahead + behind - whole[:, None, None]) * mask[:, :, None]
         pair = np.exp(ahead[:, :-1, :, None] + t + (score + behind)[:, 1:, None, :] - whole[:, None, None, None]) * linked[:, :, None, None]
         expected = np.einsum("rtf,rtk->fk", features, single), pair.sum(axis=(0, 1))
-        for x, seen, model, (mean, square) in zip((w, t), observed, expected, moments):
+        for x, seen, model, (mean, square) in zip((w, t) if chained else (w,), observed, expected, moments):
             slope = (seen - model) / mask.sum() - ridge * x / len(mask)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -143,7 +144,8 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, turns: int =
         lines = np.frombuffer(row["run"], np.float32).reshape(-1, FEATURES)
         features[i, :len(lines)], mask[i, :len(lines)] = lines, True
     labels = np.where(poor[:, None] & mask, BOILERPLATE, CONTENT)
-    model = _fit(features, mask, labels)
+    # At first no line is held to what its neighbours are labelled as.
+    model = _fit(features, mask, labels, chained=False)
     for _ in range(turns - 1):
         for i in np.flatnonzero(poor):
             found = model.viterbi(features[i, mask[i]])

@@ -123,19 +123,20 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_boilerplate_lines_decide(spark):
     # Invented texts: poor ones start well and go on as menus.
-    prose = "Some quiet words about water {} and green hills beyond the old town number {}."
-    menu = "HOME | SHOP {} | LOGIN | HELP | TERMS {} | MORE | CART | FAQ"
+    random = np.random.default_rng(7)
+    words = ["".join(random.choice(list("aeioulnrst"), 5)) for _ in range(400)]
 
-    def text(i, poor):
-        return "\n".join((menu if poor and j > 1 else prose).format(i * 7 + j, j) for j in range(10))
+    def text(poor):
+        lines = [random.choice(words, 12).tolist() for _ in range(10)]
+        return "\n".join(" | ".join(line).upper() if poor and i > 1 else " ".join(line) + "." for i, line in enumerate(lines))
 
-    rows = [(i, text(i, i % 4 == 0), int(i % 4 > 0)) for i in range(120)]
-    odd = [(200, None, 0), (201, "", 1), (202, "few words", None), (203, text(3, False), 1)]
+    rows = [(i, text(i % 4 == 0), int(i % 4 > 0)) for i in range(120)]
+    odd = [(200, None, 0), (201, "", 1), (202, "few words", None), (203, text(False), 1)]
     docs = spark.createDataFrame([(*r, 0, "x") for r in rows + odd], "doc_id long, text string, quality int, n_words int, kept string")
     model = line_labels.train(docs.where("doc_id % 5 > 0"))
     found = {r["doc_id"]: r for r in line_labels.judge(docs, model).collect()}
     assert all(found[i]["kept"] == bool(quality) for i, _, quality in rows)
-    assert found[4]["content_share"] == pytest.approx(0.2, abs=0.1) and not found[4]["base_failed"]
+    assert found[4]["content_share"] == pytest.approx(24 / (24 + 8 * 23)) and not found[4]["base_failed"]
     assert [found[i]["kept"] for i in (200, 201, 202, 203)] == [False, False, False, True]
     # Without poor documents to learn from, only the base rules decide.
     plain = line_labels.train(docs.where("quality = 1"))
