@@ -44,32 +44,34 @@ class Capacities:
 def best_fit(lengths: np.ndarray, room: Capacities) -> tuple[np.ndarray, np.ndarray]:
     """The sequence number and the offset of each piece; ``lengths`` must
     fall. Ties go to the sequence that was opened first."""
-    full = room.vector()
-    weights = np.array(room.weights)
-    free = np.empty((len(lengths), 3))
-    number = np.empty(len(lengths), dtype=np.int64)
-    sequence, offset = np.empty(len(lengths), dtype=np.int64), np.empty(len(lengths), dtype=np.int64)
-    smallest, opened, used = lengths[-1] if len(lengths) else 0, 0, 0
-    for i, length in enumerate(lengths):
-        need = np.array([length, 1.0, float(length) ** 2])
-        if (need > full).any():
-            raise ValueError(f"a piece of {length} tokens does not fit an empty sequence")
-        fits = np.flatnonzero((free[:used] >= need).all(axis=1))
+    full, weights = room.vector()[:, None], np.array(room.weights)
+    needs = np.stack([lengths, np.ones(len(lengths)), lengths.astype(np.float64) ** 2])
+    if (needs > full).any():
+        raise ValueError(f"a piece of {lengths.max()} tokens does not fit an empty sequence")
+    sequence, offset = np.empty(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+    smallest = lengths[-1] if len(lengths) else 0
+    # Pieces that leave no room for the smallest one have a sequence each.
+    opened = int(np.count_nonzero(full[0] - lengths < smallest))
+    sequence[:opened] = np.arange(opened)
+    free, number, used = np.empty((3, len(lengths))), np.empty(len(lengths), dtype=np.int64), 0
+    for i in range(opened, len(lengths)):
+        need = needs[:, i:i + 1]
+        fits = np.flatnonzero((free[:, :used] >= need).all(axis=0))
         if len(fits):
-            left = free[fits]
+            left = free[:, fits]
             if room.rule == "dot":
-                score = -((left / full) * (need / full)) @ weights
+                score = -weights @ ((left / full) * (need / full))
             else:
-                score = (((left - need) / full) ** 2) @ weights
+                score = weights @ ((left - need) / full) ** 2
             at = fits[np.argmin(score)]
         else:
             at, used = used, used + 1
-            free[at], number[at] = full, opened
+            free[:, at], number[at] = full[:, 0], opened
             opened += 1
-        sequence[i], offset[i] = number[at], full[0] - free[at, 0]
-        free[at] -= need
-        if free[at, 0] < smallest or free[at, 1] < 1:  # closed: the others move up, in order
-            free[at:used - 1], number[at:used - 1] = free[at + 1:used].copy(), number[at + 1:used].copy()
+        sequence[i], offset[i] = number[at], full[0, 0] - free[0, at]
+        free[:, at] -= need[:, 0]
+        if free[0, at] < smallest or free[1, at] < 1:  # closed: the others move up, in order
+            free[:, at:used - 1], number[at:used - 1] = free[:, at + 1:used].copy(), number[at + 1:used].copy()
             used -= 1
     return sequence, offset
 

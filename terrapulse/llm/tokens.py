@@ -54,36 +54,46 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = special_as_text
         self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
+        self.merge = self.tokenizer.model.tokenize
         #: whether a word's ids depend on the space before it
         self.spaced = self._plain(" a") != self._plain("a")
-        self.parts = _Known(self._part, known_words)
-        self.words = _Known(self._spaced_word if self.spaced else self._word, known_words)
+        self.signs = _Known(self._plain, known_words)
+        self.bare = _Known(self._word, known_words)
+        self.words = _Known(self._spaced_word, known_words) if self.spaced else self.bare
 
     def _plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _part(self, part: str) -> bytes:
+    def _letters(self, letters: str, space: str) -> bytes:
         """A run of letters, with a space before it or not, goes to the merge
-        rules directly; anything else takes the tokenizer's full path."""
-        if not part.lstrip(" ").isalpha() or not self.spaced and max(part) > "\xff":
-            return self._plain(part)
+        rules directly."""
         if not self.spaced:
-            part = part.lower()
-        letters = part.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        if space:
+            letters = chr(self.letters[32]) + letters
+        return array("I", [t.id for t in self.merge(letters)]).tobytes()
 
     def _word(self, word: str, space: str = "") -> bytes:
+        if not self.spaced and not word.isascii() and max(word) > "\xff":
+            if word != word.strip() or any(t in word for t in self.special):
+                raise _Entangled
+            return self._plain(word)
+        if word.isalpha():
+            return self._letters(word, space)
         core = word.strip(PUNCTUATION)
         if not core.isalpha():
             if word != word.strip() or any(t in word for t in self.special):
                 raise _Entangled
             return self._plain(space + word)
-        if not self.spaced and not word.isascii() and max(word) > "\xff":
-            return self._plain(word)
         at = word.index(core)
         before, after = word[:at], word[at + len(core):]
-        found = self.parts[space + before] + self.parts[core] if before else self.parts[space + core]
-        return found + self.parts[after] if after else found
+        if before:
+            found = self.signs[space + before] + self.bare[core]
+        else:
+            found = (self.words if space else self.bare)[core]
+        return found + self.signs[after] if after else found
 
     def _spaced_word(self, word: str) -> bytes:
         return self._word(word, " ")
@@ -104,8 +114,8 @@ class TextEncoder:
         lines = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
-            lines.append((self._word(first) if first else b"") + b"".join(map(self.words.__getitem__, rest)))
-        return self.parts["\n"].join(lines)
+            lines.append((self.bare[first] if first else b"") + b"".join(map(self.words.__getitem__, rest)))
+        return self.signs["\n"].join(lines)
 
 
 @lru_cache(maxsize=2)
