@@ -44,8 +44,8 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(
         read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2
     )
-    files = token_files.with_checksum(token_files.read_token_files(spark, path))
-    return token_files.token_starts(files).select("doc_id", "start", "n_tokens", "ids_crc32")
+    files = token_files.read_token_files(spark, path)
+    return token_files.token_starts(token_files.with_checksum(files), counts=files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:

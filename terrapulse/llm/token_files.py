@@ -61,13 +61,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def token_starts(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def token_starts(files: DataFrame, id_col: str = "doc_id", counts: DataFrame | None = None) -> DataFrame:
     """``files`` with ``start``: the number of tokens of all documents before.
+    ``counts`` holds the same ``part`` and ``n_tokens``, where ``files`` has
+    costly columns that adding up shouldn't compute.
 
     Sums run within each part; the parts' totals, one row a file, then shift
     them. Rows of a repeated id follow each other in any order.
     """
-    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    totals = (counts or files).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = F.coalesce(
         F.sum("part_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
