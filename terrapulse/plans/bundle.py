@@ -20,7 +20,7 @@ from terrapulse.plans.conflict import fatality_trend_all_countries
 from terrapulse.plans.prepare import prepare_series, prepare_survey
 from terrapulse.sources import tables
 from terrapulse.sources.sinks import run_folder, write_prepared
-from terrapulse.streaming.events import current_table, upsert_delivery
+from terrapulse.streaming.events import upsert_delivery
 
 #: The choice that means no country filter.
 ALL_COUNTRIES = "Sahel G5"
@@ -94,7 +94,7 @@ def run_country_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFram
     write_prepared(prepare_survey(tables.survey_values(spark, data_dir), names), f"{root}/survey")
     write_prepared(prepare_series(tables.indicator_series(spark, data_dir)), f"{root}/series", ["topic"])
     bundle = country_dashboard_bundle(
-        mark_current(current_table(spark, f"{root}/current_events")),
+        mark_current(spark.read.parquet(f"{root}/current_events")),
         spark.read.parquet(f"{root}/survey"),
         spark.read.parquet(f"{root}/series"),
     )

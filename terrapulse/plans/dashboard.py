@@ -21,7 +21,6 @@ from terrapulse.plans import conflict, series, survey
 from terrapulse.plans.risk import risk_choropleth
 from terrapulse.plans.survey import survey_choropleth
 from terrapulse.sources.sinks import latest_complete_run
-from terrapulse.streaming.events import current_table
 
 
 class PreparedTables:
@@ -41,7 +40,7 @@ class PreparedTables:
     def current_events(self) -> DataFrame:
         """One row per event, its latest version, event_date as a date;
         marked so conflict queries do not deduplicate it again."""
-        return mark_current(current_table(self.spark, f"{self.folder}/current_events"))
+        return mark_current(self._read("current_events"))
 
     def events(self) -> DataFrame:
         """Every distinct delivered row, partitioned by year."""

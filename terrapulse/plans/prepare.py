@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE, day_first_date
-from terrapulse.operators.dedup import distinct_rows
+from terrapulse.operators.dedup import current_events, distinct_rows
 from terrapulse.plans.conflict import with_event_date
 from terrapulse.plans.risk import ingest_risk_workbooks, prepare_risk_map
 from terrapulse.plans.series import prepare_series
@@ -152,26 +152,6 @@ def run_ingest_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid").select(*BOUNDARY_COLUMNS, "n_vertices")
 
 
-# --- files as delivered ---------------------------------------------------------------
-
-
-def ingest_risk_workbook_files(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Read the score sheet of every workbook file in ``folder`` and write
-    the risk score table (one row per scored region of the listed countries)."""
-    from terrapulse.constants import RISK_SCORE_SHEET
-    from terrapulse.sources.xlsx import read_workbook_cells
-
-    write_prepared(ingest_risk_workbooks(read_workbook_cells(spark, folder, [RISK_SCORE_SHEET])), out_path)
-
-
-def ingest_boundary_files(spark: SparkSession, folder: str, out_path: str, quarantine_path: str) -> None:
-    """Read every polygon shapefile in ``folder`` and write the boundary
-    table, setting aside unusable outlines with the reason."""
-    from terrapulse.sources.shapefile import boundaries_from_shapefiles
-
-    ingest_boundaries(boundaries_from_shapefiles(spark, folder), out_path, quarantine_path)
-
-
 # --- refresh ------------------------------------------------------------------------------
 
 
@@ -186,7 +166,6 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, root: str) -> D
     readable while a new one is written."""
     out_dir = f"{root.rstrip('/')}/{new_run_name()}"
     paths: dict[str, str] = {}
-    written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         paths[name] = f"{out_dir}/{name}"
@@ -194,10 +173,7 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, root: str) -> D
 
     ingest_conflict_events(spark, tables.table_path(data_dir, "conflict_events"), f"{out_dir}/conflict_events")
     paths["conflict_events"] = f"{out_dir}/conflict_events"
-    current_root = f"{out_dir}/current_events"
-    upsert_delivery(spark, tables.conflict_events(spark, data_dir), current_root)
-    paths["current_events"] = current_root
-    written["current_events"] = current_table(spark, current_root)
+    put("current_events", current_events(spark.read.parquet(paths["conflict_events"]).select(*EVENT_COLUMNS)))
     survey = tables.survey_values(spark, data_dir)
     put("survey", prepare_survey(survey, tables.country_names(spark, data_dir)))
     put("survey_map", prepare_survey_map(survey))
@@ -214,8 +190,7 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, root: str) -> D
     mark_complete(spark, out_dir)
     summary = None
     for name, path in paths.items():
-        table = written.get(name) or spark.read.parquet(path)
-        row = table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows"
         )
         summary = row if summary is None else summary.unionByName(row)

@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE, day_first_date
-from terrapulse.sources.schemas import CONFLICT_EVENTS
+from terrapulse.operators.aggregates import sum_or_zero
 from terrapulse.sources.sinks import run_folder
-from terrapulse.streaming.jobs import (
-    AggregateTables,
-    current_events_stream,
-    fatality_trend_stream,
-    weekly_totals_stream,
-)
-from terrapulse.streaming.events import current_table as stored_current_events
-from terrapulse.streaming.store import SnapshotTable
+from terrapulse.streaming.events import EVENT_COLUMNS, current_table
+from terrapulse.streaming.jobs import current_events_stream, delivery_stream, newest_events, newest_versions_stream, weekly_totals
 
 #: The event table, be it one file or a folder of part files.
 EVENTS = "conflict_events*.parquet"
@@ -24,44 +18,31 @@ EVENTS = "conflict_events*.parquet"
 FILES_PER_BATCH = 200
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return stored_current_events(spark, table_root).select(*[f.name for f in CONFLICT_EVENTS.fields])
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_stream(spark, f"{data_dir}/{EVENTS}", max_files=FILES_PER_BATCH)
 
 
-def trend_table(spark: SparkSession, root: str) -> DataFrame:
+def trend_table(events: DataFrame) -> DataFrame:
     """Fatalities per (year, event_type) pair that has current events."""
-    return SnapshotTable(spark, AggregateTables(root).totals).read().select("year", "event_type", "fatalities")
-
-
-def weekly_alerts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
-    """Weeks of a first-level region whose fatalities exceed ``threshold``."""
-    totals = SnapshotTable(spark, AggregateTables(root).totals).read()
-    return totals.where(F.col("fatalities") > F.lit(threshold)).select(
-        "country", "admin1", "week_start", "fatalities", "n_events"
-    )
+    return events.groupBy("year", "event_type").agg(sum_or_zero(F.col("fatalities")).alias("fatalities"))
 
 
 def run_stream_conflict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_conflict_events")
-    q = current_events_stream(spark, f"{data_dir}/{EVENTS}", f"{run}/current", f"{run}/checkpoint", max_files=FILES_PER_BATCH)
-    q.awaitTermination()
-    return current_table(spark, f"{run}/current")
+    current_events_stream(_deliveries(spark, data_dir), f"{run}/events", f"{run}/checkpoint").awaitTermination()
+    return current_table(spark, f"{run}/events").select(*EVENT_COLUMNS)
 
 
 def run_streaming_fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "streaming_fatality_trend")
-    q = fatality_trend_stream(spark, f"{data_dir}/{EVENTS}", f"{run}/trend", f"{run}/checkpoint", max_files=FILES_PER_BATCH)
-    q.awaitTermination()
-    return trend_table(spark, f"{run}/trend")
+    newest_versions_stream(_deliveries(spark, data_dir), run, f"{run}/checkpoint").awaitTermination()
+    return trend_table(newest_events(spark, run))
 
 
 def run_weekly_fatality_alerts(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     run = run_folder(spark, "weekly_fatality_alerts")
-    q = weekly_totals_stream(
-        spark, f"{data_dir}/{EVENTS}", f"{run}/weekly", f"{run}/checkpoint", threshold=threshold, max_files=FILES_PER_BATCH
-    )
-    q.awaitTermination()
-    return weekly_alerts(spark, f"{run}/weekly", threshold)
+    newest_versions_stream(_deliveries(spark, data_dir), run, f"{run}/checkpoint", threshold=threshold).awaitTermination()
+    return weekly_totals(newest_events(spark, run)).where(F.col("fatalities") > threshold)
 
 
 STREAMING_FATALITY_TREND_SQL = f"""

@@ -1,139 +1,38 @@
-"""Merging event deliveries into the current-event table, and the
-incremental aggregates kept next to it.
+"""Merging event deliveries into the current-event table.
 
-Every merge keeps, per data_id, the version with the greatest upload_ts.
-That rule is associative, commutative and idempotent, so the result does not
-depend on how rows are cut into deliveries, on their order, or on a delivery
-being applied twice. Aggregates are maintained from signed contributions:
-when a newer version of an event arrives, its previous contribution is
-subtracted and the new one added.
+The newest version of each event wins, so the result depends neither on how
+rows are cut into deliveries nor on their order, and a delivery that is merged
+twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrapulse.operators.dedup import latest_per_key
 from terrapulse.plans.conflict import with_event_date
 from terrapulse.sources.schemas import CONFLICT_EVENTS, CURRENT_EVENTS
-from terrapulse.streaming.store import BucketedSnapshotTable
+from terrapulse.sources.sinks import write_prepared
 
-CURRENT_COLUMNS = [f.name for f in CONFLICT_EVENTS.fields]
-STATE_COLUMNS = ["data_id", "upload_ts", "year", "event_type", "country", "admin1", "event_date", "fatalities"]
+EVENT_COLUMNS = [f.name for f in CONFLICT_EVENTS.fields]
 
 
 def merge_events(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """The current-event table after merging one delivery of raw rows: one
-    row per data_id, the greatest upload_ts winning, event_date parsed."""
-    typed = with_event_date(delivery.select(*CURRENT_COLUMNS))
-    both = typed if current is None else current.select(*CURRENT_COLUMNS).unionByName(typed)
+    """The current-event table after one delivery of raw rows: one row per
+    data_id, the greatest upload_ts winning, event_date parsed."""
+    typed = with_event_date(delivery.select(*EVENT_COLUMNS))
+    both = typed if current is None else current.select(*EVENT_COLUMNS).unionByName(typed)
     return latest_per_key(both, ["data_id"], "upload_ts")
 
 
-def touched_buckets(store: BucketedSnapshotTable, delivery: DataFrame) -> list[int]:
-    """Buckets a delivery writes to: one number per key range, collected to
-    the driver (their count is bounded by the key range, not the row count)."""
-    return sorted(r[0] for r in delivery.select(store.bucket_of(store.key).alias("b")).distinct().collect())
+def upsert_delivery(spark: SparkSession, delivery: DataFrame, folder: str, base: str | None = None) -> None:
+    """Merge ``delivery`` into the table stored in ``base`` (none yet: an empty
+    one) and write the result into the new ``folder``. Readers of ``base``
+    aren't disturbed, and a failed merge is simply run again."""
+    write_prepared(merge_events(current_table(spark, base) if base else None, delivery), folder)
 
 
-def upsert_delivery(
-    spark: SparkSession,
-    delivery: DataFrame,
-    table_root: str,
-    version: int | None = None,
-    width: int = 1_000_000,
-    full: bool = False,
-) -> int:
-    """Merge ``delivery`` into the stored current-event table and commit the
-    result as snapshot ``version`` (or the next number).
-
-    Only the key-range buckets the delivery touches are read and rewritten,
-    unless ``full`` asks for a complete snapshot (a compaction point that
-    spares readers the older snapshots). The base is the latest committed
-    copy of each bucket below that number, so writing the same version twice
-    from the same delivery gives the same table, and a replayed micro-batch
-    is harmless."""
-    store = BucketedSnapshotTable(spark, table_root, "data_id", width)
-    base_version = store.latest(below=version)
-    target = version if version is not None else (base_version or 0) + 1
-    base = None
-    if base_version is not None:
-        buckets = None if full else touched_buckets(store, delivery)
-        if full or buckets:
-            base = store.read(upto=base_version, buckets=buckets, schema=CURRENT_EVENTS)
-    merged = merge_events(base, delivery)
-    store.write(merged, target, full=full or base_version is None)
-    return target
-
-
-def current_table(spark: SparkSession, table_root: str, width: int = 1_000_000) -> DataFrame | None:
-    """The stored current-event table (latest committed copy of every bucket)."""
-    return BucketedSnapshotTable(spark, table_root, "data_id", width).read(schema=CURRENT_EVENTS)
-
-
-def newer_versions(state: DataFrame | None, delivery: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """(replaced, arriving): the stored state rows that a delivery replaces,
-    and the delivery's newest version of each event that is newer than the
-    stored one. Rows are narrowed to the columns the aggregates need."""
-    arriving = latest_per_key(
-        with_event_date(delivery.select(*CURRENT_COLUMNS)).select(*STATE_COLUMNS), ["data_id"], "upload_ts"
-    )
-    if state is None:
-        return None, arriving
-    stored = state.select("data_id", F.col("upload_ts").alias("__stored_ts"))
-    arriving = (
-        arriving.join(stored, "data_id", "left")
-        .where(F.col("__stored_ts").isNull() | (F.col("upload_ts") > F.col("__stored_ts")))
-        .drop("__stored_ts")
-    )
-    replaced = state.join(arriving.select("data_id"), "data_id", "left_semi")
-    return replaced, arriving
-
-
-def next_state(state: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    if state is None:
-        return arriving
-    kept = state.join(arriving.select("data_id"), "data_id", "left_anti")
-    return kept.unionByName(arriving)
-
-
-def signed_contributions(replaced: DataFrame | None, arriving: DataFrame, keys: list[str]) -> DataFrame:
-    """Per aggregate key: the change in event count and in the sum of
-    non-null fatalities caused by replacing ``replaced`` with ``arriving``."""
-
-    def contrib(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(
-            *keys,
-            (F.coalesce(F.col("fatalities"), F.lit(0)) * sign).alias("d_fatalities"),
-            F.lit(sign).alias("d_events"),
-        )
-
-    parts = contrib(arriving, 1)
-    if replaced is not None:
-        parts = parts.unionByName(contrib(replaced, -1))
-    return parts.groupBy(*keys).agg(
-        F.sum("d_fatalities").cast("long").alias("d_fatalities"), F.sum("d_events").cast("long").alias("d_events")
-    )
-
-
-def apply_contributions(totals: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Totals after adding a delta; keys whose event count drops to 0 leave."""
-    if totals is None:
-        merged = delta.select(*keys, F.col("d_fatalities").alias("fatalities"), F.col("d_events").alias("n_events"))
-    else:
-        cond = None
-        for k in keys:
-            c = totals[k].eqNullSafe(delta[k])
-            cond = c if cond is None else cond & c
-        joined = totals.join(delta, cond, "full_outer")
-        merged = joined.select(
-            *[F.coalesce(totals[k], delta[k]).alias(k) for k in keys],
-            (F.coalesce(totals["fatalities"], F.lit(0)) + F.coalesce(delta["d_fatalities"], F.lit(0)))
-            .cast("long")
-            .alias("fatalities"),
-            (F.coalesce(totals["n_events"], F.lit(0)) + F.coalesce(delta["d_events"], F.lit(0)))
-            .cast("long")
-            .alias("n_events"),
-        )
-    return merged.where(F.col("n_events") > 0)
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every event in ``folder``, which holds a merged
+    table or what a stream has added version by version."""
+    return latest_per_key(spark.read.schema(CURRENT_EVENTS).parquet(folder), ["data_id"], "upload_ts")

@@ -1,48 +1,30 @@
 """Streaming jobs over event deliveries.
 
-Deliveries are Parquet files arriving in a folder. Each micro-batch is
-merged with ``foreachBatch``; every table a job keeps is a numbered snapshot
-whose number is the batch id plus one, computed from the snapshots below it.
-Spark's checkpoint records which files each batch read, so after a stop the
-unfinished batch is replayed with the same files and rewrites the same
-snapshots: nothing is lost and nothing is counted twice. Late rows are
-simply older or newer versions and are handled by the merge rule, however
-late they arrive.
+Deliveries are files arriving in a folder. Spark's checkpoint records which
+files each micro-batch took and, for the fatality totals, the newest version
+of every event, so a stopped job goes on without losing or doubling any. Late
+rows count however late they arrive: a version holds whenever it is newer
+than the one known before.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from terrapulse.sources.schemas import CONFLICT_EVENTS, CURRENT_EVENTS
-from terrapulse.streaming.events import (
-    STATE_COLUMNS,
-    apply_contributions,
-    newer_versions,
-    next_state,
-    signed_contributions,
-    touched_buckets,
-    upsert_delivery,
-)
-from terrapulse.streaming.store import BucketedSnapshotTable, SnapshotTable
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-STATE_SCHEMA = T.StructType([f for f in CURRENT_EVENTS.fields if f.name in STATE_COLUMNS])
+from terrapulse.operators.aggregates import sum_or_zero
+from terrapulse.operators.dedup import latest_per_key
+from terrapulse.plans.conflict import with_event_date
+from terrapulse.sources.schemas import CONFLICT_EVENTS
 
-TREND_KEYS = ["year", "event_type"]
-WEEK_KEYS = ["country", "admin1", "week_start"]
+#: What the totals need to know of an event.
+TOTALLED = ("data_id", "upload_ts", "year", "event_type", "country", "admin1", "event_date", "fatalities")
+WEEK = ("country", "admin1", "week_start")
 
 
 def delivery_stream(
-    spark: SparkSession,
-    source_dir: str,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-    fmt: str = "parquet",
+    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Raw event rows from delivery files (Parquet, or CSV with a header)
     appearing in ``source_dir``; ``max_files`` bounds each micro-batch."""
@@ -54,177 +36,67 @@ def delivery_stream(
     return reader.parquet(source_dir)
 
 
-@contextmanager
-def kept(df: DataFrame):
-    """Keep ``df`` in executor memory (spilling to disk) while a micro-batch
-    reads it several times; lost blocks are recomputed from the batch's files."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def current_events_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table_root: str,
-    checkpoint: str,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    width: int = 1_000_000,
-    compact_every: int = 100,
-):
-    """Keep the current-event table (one row per data_id, newest upload,
-    parsed date) up to date from a delivery folder. Every ``compact_every``
-    batches the snapshot is written whole, so readers list at most that many
-    snapshots. Returns the running query."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        with kept(batch):
-            upsert_delivery(
-                spark, batch, table_root, version=version, width=width, full=version % compact_every == 0
-            )
-
-    return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
-
-
-class AggregateTables:
-    """Folders of one incremental aggregate: the narrow per-event state
-    (bucketed by event id range), the totals per key, and optionally the
-    per-batch updates of changed keys."""
-
-    def __init__(self, root: str, with_updates: bool = False, width: int = 1_000_000):
-        root = root.rstrip("/")
-        self.state = f"{root}/state"
-        self.totals = f"{root}/totals"
-        self.updates = f"{root}/updates" if with_updates else None
-        self.width = width
-
-
-def aggregate_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    version: int,
-    tables: AggregateTables,
-    keys: list[str],
-    key_exprs: dict[str, Column] | None = None,
-    threshold: int | None = None,
-    full: bool = False,
-) -> None:
-    """Fold one delivery into an aggregate of event counts and fatalities.
-
-    Only events whose version is newer than the stored one move the totals:
-    their stored contribution is subtracted and the new one added. Rows whose
-    key is incomplete (for example an unreadable date) contribute nothing.
-    The per-event state is read and rewritten only for the id ranges the
-    delivery touches; the totals table is small (one row per key)."""
-    state_store = BucketedSnapshotTable(spark, tables.state, "data_id", tables.width)
-    totals_store = SnapshotTable(spark, tables.totals)
-    base = state_store.latest(below=version)
-    # Only the buckets this delivery touches can hold versions it replaces;
-    # a full (compacting) batch reads and rewrites every bucket.
-    buckets = None if full else touched_buckets(state_store, batch)
-    state = None
-    if base is not None and (full or buckets):
-        state = state_store.read(upto=base, buckets=buckets, schema=STATE_SCHEMA)
-    totals = totals_store.read(totals_store.latest(below=version))
-    replaced, arriving = newer_versions(state, batch)
-    # The newer versions feed the totals, the updates and the next state.
-    arriving = arriving.persist(StorageLevel.MEMORY_AND_DISK)
-    if replaced is not None:
-        replaced = replaced.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def keyed(df: DataFrame | None) -> DataFrame | None:
-        if df is None:
-            return None
-        out = df.withColumns(key_exprs) if key_exprs else df
-        return out.where(F.col(keys[-1]).isNotNull()) if key_exprs else out
-
-    delta = signed_contributions(keyed(replaced), keyed(arriving), keys)
-    new_totals = apply_contributions(totals, delta, keys)
-    totals_store.write(new_totals, version)
-    if tables.updates is not None:
-        changed = delta.select(*keys).alias("c")
-        now = new_totals.alias("t")
-        cond = None
-        for k in keys:
-            c = F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}"))
-            cond = c if cond is None else cond & c
-        updates = changed.join(now, cond, "left").select(
-            *[F.col(f"c.{k}").alias(k) for k in keys],
-            F.coalesce(F.col("t.fatalities"), F.lit(0).cast("long")).alias("fatalities"),
-            F.coalesce(F.col("t.n_events"), F.lit(0).cast("long")).alias("n_events"),
-            (F.coalesce(F.col("t.fatalities"), F.lit(0)) > F.lit(threshold or 0)).alias("alert"),
-        )
-        SnapshotTable(spark, tables.updates).write(updates, version)
-    state_store.write(next_state(state, arriving), version, full=full or base is None)
-    arriving.unpersist()
-    if replaced is not None:
-        replaced.unpersist()
-
-
-def fatality_trend_stream(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    checkpoint: str,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    compact_every: int = 100,
-):
-    """Keep fatalities and event counts per (year, event_type) over current
-    events up to date; a revision replaces its event's earlier contribution."""
-    tables = AggregateTables(root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        with kept(batch):
-            aggregate_batch(spark, batch, version, tables, TREND_KEYS, full=version % compact_every == 0)
-
-    return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
-
-
-def week_start(date_col: str = "event_date") -> Column:
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Every ``interval``, or once for all files there are."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def current_events_stream(deliveries: DataFrame, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Add every delivered version, with its date parsed, to the event table
+    in ``folder`` exactly once. ``events.current_table`` reads the newest ones;
+    ``events.upsert_delivery`` can merge them into a new folder now and then."""
+    return _start(with_event_date(deliveries).writeStream.format("parquet").option("path", folder), checkpoint, interval)
+
+
+def newest_versions_stream(
+    deliveries: DataFrame, folder: str, checkpoint: str, interval: str | None = None, threshold: int | None = None
+) -> StreamingQuery:
+    """Keep the newest version of every event, as far as totals need it, in
+    Spark's streaming state, and add those of each micro-batch to
+    ``folder``/events. With ``threshold``, the weeks that a micro-batch changes
+    are added to ``folder``/alerts, each with its new totals and whether its
+    fatalities exceed ``threshold``, so alerts are raised and withdrawn.
+
+    A micro-batch that is repeated after a failure adds the same rows again,
+    which changes no total."""
+    spark = deliveries.sparkSession
+    newest = with_event_date(deliveries).groupBy("data_id").agg(F.max_by(F.struct(*TOTALLED), "upload_ts").alias("newest"))
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch.select("newest.*").withColumn("batch", F.lit(number)).write.mode("append").parquet(f"{folder}/events")
+        if threshold is not None:
+            changed_weeks(spark, folder, number, threshold).write.mode("append").parquet(f"{folder}/alerts")
+
+    return _start(newest.writeStream.outputMode("update").foreachBatch(add), checkpoint, interval)
+
+
+def newest_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every event that ``newest_versions_stream`` keeps."""
+    return latest_per_key(spark.read.parquet(f"{folder}/events"), ["data_id"], "upload_ts")
+
+
+def week_start(date: str = "event_date") -> Column:
     """The Monday on or before a date."""
-    return F.date_trunc("week", F.col(date_col)).cast("date")
-
-
-def weekly_totals_stream(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    checkpoint: str,
-    threshold: int = 10,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    compact_every: int = 100,
-):
-    """Keep fatalities and event counts per (country, admin1, calendar week)
-    over current events with a readable date, and record per batch the weeks
-    whose totals changed with their alert flag (fatalities above
-    ``threshold``), so alerts are raised or withdrawn as rows arrive."""
-    tables = AggregateTables(root, with_updates=True)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        with kept(batch):
-            aggregate_batch(
-                spark, batch, version, tables, WEEK_KEYS, {"week_start": week_start()}, threshold=threshold,
-                full=version % compact_every == 0,
-            )
-
-    return _start(delivery_stream(spark, source_dir, glob, max_files), handle, checkpoint, available_now, interval)
+    return F.date_trunc("week", F.col(date)).cast("date")
+
+
+def weekly_totals(events: DataFrame) -> DataFrame:
+    """Fatalities and events per first-level region and calendar week, of
+    events with a readable date."""
+    dated = events.withColumn("week_start", week_start()).where(F.col("week_start").isNotNull())
+    return dated.groupBy(*WEEK).agg(sum_or_zero(F.col("fatalities")).alias("fatalities"), F.count(F.lit(1)).alias("n_events"))
+
+
+def changed_weeks(spark: SparkSession, folder: str, batch: int, threshold: int) -> DataFrame:
+    """The weeks that the events of a micro-batch lie in or lay in before."""
+    versions = spark.read.parquet(f"{folder}/events").withColumn("week_start", week_start())
+    ids = versions.where(F.col("batch") == batch).select("data_id").distinct()
+    touched = versions.join(ids, "data_id", "left_semi").where(F.col("week_start").isNotNull()).select(*WEEK).distinct()
+    now = weekly_totals(newest_events(spark, folder)).alias("now")
+    same = [F.col(f"touched.{c}").eqNullSafe(F.col(f"now.{c}")) for c in WEEK]
+    nothing = F.lit(0).cast("long")
+    return touched.alias("touched").join(now, same, "left").select(
+        *(f"touched.{c}" for c in WEEK), F.coalesce("fatalities", nothing).alias("fatalities"), F.coalesce("n_events", nothing).alias("n_events"),
+        (F.coalesce("fatalities", nothing) > threshold).alias("alert"), F.lit(batch).alias("batch"),
+    )

@@ -14,10 +14,7 @@ from terrapulse.plans import prepare as P
 from terrapulse.plans import streams as ST
 from terrapulse.sources import tables
 from terrapulse.streaming.events import current_table, merge_events, upsert_delivery
-from terrapulse.streaming.jobs import AggregateTables, aggregate_batch, current_events_stream
-from terrapulse.streaming.store import BucketedSnapshotTable, SnapshotTable
-
-WIDTH = 500  # small id ranges, so the odd tables span several buckets
+from terrapulse.streaming.jobs import current_events_stream, delivery_stream, newest_events, newest_versions_stream
 from tests.oracle import assert_same_as_sql
 
 
@@ -68,38 +65,12 @@ def test_upsert_laws(spark, odd_dir, scratch_dir):
     events = tables.conflict_events(spark, odd_dir)
     once = _rows(merge_events(None, events))
     parts = events.randomSplit([0.2, 0.5, 0.3], seed=7)
-    root = os.path.join(scratch_dir, "current")
-    order = [2, 0, 1]
-    for i in order:
-        upsert_delivery(spark, parts[i], root, width=WIDTH)
-    # Re-applying a delivery changes nothing.
-    upsert_delivery(spark, parts[0], root, width=WIDTH)
-    assert _rows(current_table(spark, root, WIDTH)) == once
-
-
-def test_upsert_rewrites_only_touched_buckets(spark, odd_dir, scratch_dir):
-    events = tables.conflict_events(spark, odd_dir)
-    root = os.path.join(scratch_dir, "current")
-    upsert_delivery(spark, events.where(F.col("data_id") <= 3000), root, width=WIDTH)
-    late = events.where(F.col("data_id") > 3000)
-    upsert_delivery(spark, late, root, width=WIDTH)
-    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
-    written_at_2 = sorted(b for b, p in store.bucket_paths().items() if "v=000000002" in p)
-    assert written_at_2 == sorted({i // WIDTH for i in range(3001, 4201)})
-    assert _rows(current_table(spark, root, WIDTH)) == _rows(merge_events(None, events))
-
-
-def test_replayed_version_gives_same_snapshot(spark, odd_dir, scratch_dir):
-    events = tables.conflict_events(spark, odd_dir)
-    a, b = events.randomSplit([0.5, 0.5], seed=3)
-    root = os.path.join(scratch_dir, "current")
-    upsert_delivery(spark, a, root, version=1, width=WIDTH)
-    upsert_delivery(spark, b, root, version=2, width=WIDTH)
-    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
-    first = _rows(store.read(upto=2))
-    upsert_delivery(spark, b, root, version=2, width=WIDTH)
-    assert _rows(store.read(upto=2)) == first
-    assert _rows(store.read(upto=2)) == _rows(merge_events(None, events))
+    # In any order, and the first delivery twice.
+    folder = None
+    for step, i in enumerate([2, 0, 1, 2]):
+        base, folder = folder, os.path.join(scratch_dir, f"current{step}")
+        upsert_delivery(spark, parts[i], folder, base)
+    assert _rows(current_table(spark, folder)) == once == _rows(spark.read.parquet(folder))
 
 
 def _write_deliveries(spark, data_dir, folder, n_files, seed):
@@ -127,16 +98,19 @@ def _move_files(spark, sources, dest):
                 os.link(os.path.join(src, f), os.path.join(dest, os.path.basename(src) + "-" + f))
 
 
-def test_stream_with_restart_equals_upsert(spark, odd_dir, scratch_dir):
+def test_streams_with_restart_equal_one_merge(spark, odd_dir, scratch_dir):
     staged = _write_deliveries(spark, odd_dir, os.path.join(scratch_dir, "staged"), 6, seed=11)
     source = os.path.join(scratch_dir, "source")
-    table, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
-    _move_files(spark, staged[:3], source)
-    current_events_stream(spark, source, table, ckpt, max_files=1, width=WIDTH).awaitTermination()
-    _move_files(spark, staged[3:], source)
-    current_events_stream(spark, source, table, ckpt, max_files=2, width=WIDTH).awaitTermination()
-    expected = _rows(merge_events(None, tables.conflict_events(spark, odd_dir)))
-    assert _rows(current_table(spark, table, WIDTH)) == expected
+    table, totals = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "totals")
+    for files, per_batch in ((staged[:3], 1), (staged[3:], 2)):
+        _move_files(spark, files, source)
+        deliveries = delivery_stream(spark, source, max_files=per_batch)
+        current_events_stream(deliveries, table, f"{table}-progress").awaitTermination()
+        newest_versions_stream(deliveries, totals, f"{totals}-progress").awaitTermination()
+    expected = merge_events(None, tables.conflict_events(spark, odd_dir))
+    assert _rows(current_table(spark, table)) == _rows(expected)
+    assert _rows(ST.trend_table(newest_events(spark, totals))) == _rows(ST.trend_table(expected))
+    assert spark.read.parquet(f"{totals}/events").select("batch").distinct().count() == 5
 
 
 def test_stream_query_matches_sql(spark, sf001):
@@ -151,23 +125,6 @@ def test_weekly_alerts_match_sql(spark, sf001):
     assert_same_as_sql(ST.run_weekly_fatality_alerts(spark, sf001), sf001, ST.WEEKLY_FATALITY_ALERTS_SQL)
 
 
-@pytest.mark.parametrize("with_updates", [False, True])
-def test_aggregate_batches_in_pieces_equal_one_batch(spark, odd_dir, scratch_dir, with_updates):
-    events = tables.conflict_events(spark, odd_dir)
-    parts = events.randomSplit([0.3, 0.3, 0.4], seed=5)
-    keys = ["year", "event_type"]
-    whole = AggregateTables(os.path.join(scratch_dir, "whole"), with_updates, WIDTH)
-    aggregate_batch(spark, events, 1, whole, keys, threshold=10)
-    pieces = AggregateTables(os.path.join(scratch_dir, "pieces"), with_updates, WIDTH)
-    for v, part in enumerate([parts[2], parts[0], parts[1], parts[0]], start=1):
-        aggregate_batch(spark, part, v, pieces, keys, threshold=10)
-    # Replaying the last batch rewrites the same snapshot.
-    aggregate_batch(spark, parts[0], 4, pieces, keys, threshold=10)
-    a = _rows(SnapshotTable(spark, whole.totals).read())
-    b = _rows(SnapshotTable(spark, pieces.totals).read())
-    assert a == b
-
-
 def test_refresh_writes_every_table(spark, sf0001, scratch_dir):
     summary = {r.table: r.n_rows for r in P.refresh_dashboard_tables(spark, sf0001, os.path.join(scratch_dir, "p")).collect()}
     for name in ("conflict_events", "current_events", "survey", "survey_map", "series", "risk_scores",
@@ -186,19 +143,18 @@ def test_weekly_updates_raise_and_withdraw_alerts(spark, scratch_dir):
                    admin1="Kidal", fatalities=fatalities, upload_ts=dt.datetime(2016, 1, uploaded))
         return tuple(row[f.name] for f in CONFLICT_EVENTS.fields)
 
-    tables_ = AggregateTables(os.path.join(scratch_dir, "weekly"), with_updates=True, width=WIDTH)
-    keys = ["country", "admin1", "week_start"]
-    week = {"week_start": F.date_trunc("week", F.col("event_date")).cast("date")}
     batches = [
         [event(1, 4, 1), event(2, 4, 1)],
         [event(2, 9, 2)],
         [event(1, 0, 3), event(2, 9, 1)],
     ]
-    for v, rows in enumerate(batches, start=1):
-        aggregate_batch(spark, spark.createDataFrame(rows, CONFLICT_EVENTS), v, tables_, keys, week, threshold=10)
-    updates = [SnapshotTable(spark, tables_.updates).read(v).collect() for v in (1, 2, 3)]
-    assert [(u[0].fatalities, u[0].alert) for u in updates] == [(8, False), (13, True), (9, False)]
-    assert updates[0][0].week_start == dt.date(2015, 1, 5)
+    source, folder = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "weekly")
+    for rows in batches:
+        spark.createDataFrame(rows, CONFLICT_EVENTS).coalesce(1).write.mode("append").parquet(source)
+        newest_versions_stream(delivery_stream(spark, source), folder, f"{folder}-progress", threshold=10).awaitTermination()
+    updates = spark.read.parquet(f"{folder}/alerts").orderBy("batch").collect()
+    assert [(u.fatalities, u.n_events, u.alert) for u in updates] == [(8, 2, False), (13, 2, True), (9, 2, False)]
+    assert updates[0].week_start == dt.date(2015, 1, 5)
 
 
 def test_ingest_from_csv_deliveries(spark, odd_dir, scratch_dir):
@@ -210,25 +166,3 @@ def test_ingest_from_csv_deliveries(spark, odd_dir, scratch_dir):
     expected = P.ingest_conflict_events(spark, tables.table_path(odd_dir, "conflict_events"), from_parquet)
     assert report["rows"] == expected["rows"]
     assert report["unparsed_dates"] == expected["unparsed_dates"]
-
-
-def test_compaction_point_stops_listing(spark, odd_dir, scratch_dir):
-    events = tables.conflict_events(spark, odd_dir)
-    root = os.path.join(scratch_dir, "current")
-    parts = events.randomSplit([0.4, 0.3, 0.3], seed=9)
-    upsert_delivery(spark, parts[0], root, width=WIDTH)
-    upsert_delivery(spark, parts[1], root, width=WIDTH, full=True)
-    upsert_delivery(spark, parts[2], root, width=WIDTH)
-    store = BucketedSnapshotTable(spark, root, "data_id", WIDTH)
-    assert {p.split("/v=")[1][:9] for p in store.bucket_paths().values()} <= {"000000002", "000000003"}
-    assert _rows(current_table(spark, root, WIDTH)) == _rows(merge_events(None, events))
-
-
-def test_streams_compact_and_stay_exact(spark, odd_dir, scratch_dir):
-    staged = _write_deliveries(spark, odd_dir, os.path.join(scratch_dir, "staged"), 5, seed=4)
-    source = os.path.join(scratch_dir, "source")
-    _move_files(spark, staged, source)
-    table, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
-    current_events_stream(spark, source, table, ckpt, max_files=1, width=WIDTH, compact_every=2).awaitTermination()
-    expected = _rows(merge_events(None, tables.conflict_events(spark, odd_dir)))
-    assert _rows(current_table(spark, table, WIDTH)) == expected
