@@ -36,6 +36,15 @@ class LanguageModel:
     table: np.ndarray  # probability by piece and language
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters, in lower case. Numbers such as '½' and 'Ⅷ' are none,
+    though the pattern takes them for letters."""
+    runs = WORD.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [part for run in runs for part in "".join(c if c.isalpha() else " " for c in run).split()]
+
+
 def sample_per_language(labelled: DataFrame, rows: int) -> DataFrame:
     """``lang`` and ``text`` of the ``rows`` documents of each language whose
     ids hash lowest."""
@@ -63,7 +72,7 @@ def train(labelled: DataFrame, vocabulary: str, rows_per_language: int = 1000) -
         cut = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = [i for word in cut.encode(WORD.findall(text.lower()), num_threads=1) for i in word]
+                ids = [i for word in cut.encode(letter_runs(text), num_threads=1) for i in word]
                 found, n = np.unique(np.array(ids, dtype=np.int32), return_counts=True)
                 yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(found), pa.array(n)], names=["lang", "piece", "n"])
 
@@ -119,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel, known_words: int = 300_000)
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [
-                    [w for run in WORD.findall((t.as_py() or "").lower()) for w in (
+                    [w for run in letter_runs(t.as_py() or "") for w in (
                         (run,) if len(run) <= LONGEST else [run[i:i + LONGEST] for i in range(0, len(run), LONGEST)]
                     )] if names else [] for t in part.column(1)
                 ]
