@@ -195,7 +195,10 @@ def _year_type_grid(sums: DataFrame, scope_cols: list[str]) -> DataFrame:
         .groupBy(*scope_cols, "year")
         .agg(
             F.first("__types").alias("__types"),
-            F.map_from_entries(F.collect_list(F.struct("event_type", "fatalities"))).alias("__sums"),
+            # Events without a type belong to none of the pairs.
+            F.map_from_entries(
+                F.collect_list(F.when(F.col("event_type").isNotNull(), F.struct("event_type", "fatalities")))
+            ).alias("__sums"),
         )
     )
     return per_year.select(

@@ -37,3 +37,17 @@ def test_matches_sql(spark, sf001, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, run, sql):
     assert_same_as_sql(run(spark, odd_dir), odd_dir, sql)
+
+
+def test_trends_leave_out_events_without_a_type(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from terrapulse.sources import tables
+
+    events = tables.conflict_events(spark, sf0001)
+    typeless = events.withColumn("event_type", F.when(F.col("data_id") % 5 > 0, F.col("event_type")))
+    for trend in (C.fatality_trend, C.fatality_trend_all_countries):
+        kept = {tuple(r) for r in trend(events.where("data_id % 5 > 0")).collect()}
+        found = {tuple(r) for r in trend(typeless).collect()}
+        # Years that hold typeless events only are still paired with every type.
+        assert kept <= found and all(r[-1] is None for r in found - kept)
