@@ -1,10 +1,11 @@
 """Exact highest inner products by reading sorted lists.
 
 For each component, the vectors of a block are listed by value. A query reads
-all lists from the end that helps it most, and never looks up a vector by
-itself. What it has read bounds every vector's score from below and above;
-reading stops once few enough vectors can still be among the best, whose
-scores are then completed.
+all lists step by step from the end that helps it most and adds up what it
+reads; no vector is ever looked up by itself. What is still unread bounds
+every vector's score from below and above. Once few vectors can still be among
+the best, only they are followed further down the lists, until their scores
+are complete.
 """
 
 from __future__ import annotations
@@ -17,46 +18,56 @@ from pyspark.sql import functions as F
 from terrapulse.llm.vector_blocks import found, matrix, search_blocks, usable
 
 
-def best_products(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, at_once: int = 256) -> list[np.ndarray]:
+def best_products(
+    values: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, steps: int = 8, at_once: int = 256
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each row of ``queries``, the rows of ``values`` (both integers) with
-    the ``k`` highest products, best first; ties go to the smaller id.
+    the ``k`` highest products, best first, and these products; ties go to the
+    smaller id.
 
-    At each depth, all queries that still read share the same lists. What is
-    unread counts as the list's worst value for the lower bound and as the
-    next unread value for the upper one, so both are matrix products."""
+    All queries read the same lists, so a step is a matrix product with the
+    entries that it reads. An unread entry counts as its list's worst value for
+    the lower bound and as the next unread value for the upper one."""
     n = len(values)
+    largest = np.abs(values).max(axis=0).astype(np.float64) @ np.abs(queries).max(axis=0).astype(np.float64)
+    # Floats add up whole numbers exactly as long as every sum fits their digits.
+    kind = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
     ordered, places = np.sort(values, axis=0), np.empty(values.shape, dtype=np.int32)
     np.put_along_axis(places, np.argsort(values, axis=0, kind="stable"), np.arange(n, dtype=np.int32)[:, None], axis=0)
-    low, high = ordered[0], ordered[-1]
     # Positive weights read a list from its highest value, negative ones from its lowest.
-    weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
-    largest = np.maximum(np.abs(low), np.abs(high)).astype(np.float64) @ np.abs(queries).astype(np.float64).T
-    slack, exact = 1e-12 * largest, largest < 2**53
-    alive: list[np.ndarray] = [np.arange(n)] * len(queries)
-    reading = np.arange(len(queries))
-    step = max(1, n // 4)
-    for depth in range(step, n, step):
-        reading = reading[[len(alive[i]) > 4 * k for i in reading]]
-        if not len(reading):
-            break
-        top, bottom = places >= n - depth, places < depth
-        lower = np.hstack([np.where(top, values, low), np.where(bottom, values, high)]).astype(np.float64)
-        upper = np.hstack([np.where(top, values, ordered[n - 1 - depth]), np.where(bottom, values, ordered[depth])]).astype(np.float64)
-        for at in range(0, len(reading), at_once):
-            part = reading[at:at + at_once]
-            limit = np.partition(weights[part] @ lower.T, n - k, axis=1)[:, n - k] - slack[part]
-            possible = weights[part] @ upper.T >= limit[:, None]
-            for i, row in zip(part, possible):
-                alive[i] = np.flatnonzero(row)
-    out, floats = [], values.astype(np.float64)
-    for rows, query, safe in zip(alive, queries, exact):
-        # Doubles hold products of whole numbers exactly up to 2**53.
-        table = floats if safe else values
-        scores = (table if len(rows) == n else table[rows]) @ query.astype(table.dtype)
-        if len(rows) > k:
-            best = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
-            rows, scores = rows[best], scores[best]
-        out.append(rows[np.lexsort((ids[rows], -scores))[:k]])
+    places = np.hstack([n - 1 - places, places])
+    weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(kind)
+    entries, worst = np.hstack([values, values]).astype(kind), np.concatenate([ordered[0], ordered[-1]]).astype(kind)
+    depths = [n * step // steps for step in range(steps + 1)]
+    lists = [np.where((places >= a) & (places < b), entries, kind(0)) for a, b in zip(depths, depths[1:])]
+    out = []
+    for at in range(0, len(queries), at_once):
+        asked = weights[at:at + at_once]
+        sums = np.zeros((len(asked), n), dtype=kind)
+        followed: dict[int, np.ndarray] = {}
+        reading = np.arange(len(asked))
+        for depth, read in zip(depths[1:], lists):
+            for i, rows in followed.items():
+                sums[i, rows] += read[rows] @ asked[i]
+            if not len(reading):
+                continue
+            sums[reading] += asked[reading] @ read.T
+            # In the upper half of the lists, hardly any vector can be ruled out.
+            if n <= k or 2 * depth < n or depth == n:
+                continue
+            unread = (places >= depth).astype(kind)
+            following = np.concatenate([ordered[n - 1 - depth], ordered[depth]]).astype(kind)
+            lower = sums[reading] + (asked[reading] * worst) @ unread.T
+            possible = sums[reading] + (asked[reading] * following) @ unread.T >= np.partition(lower, n - k, axis=1)[:, n - k, None]
+            few = possible.sum(axis=1) <= n // 4
+            followed |= {i: np.flatnonzero(row) for i, row in zip(reading[few], possible[few])}
+            reading = reading[~few]
+        for i, total in enumerate(sums):
+            rows = followed.get(i, np.arange(n))
+            if len(rows) > k:
+                rows = rows[total[rows] >= np.partition(total[rows], len(rows) - k)[len(rows) - k]]
+            rows = rows[np.lexsort((ids[rows], -total[rows]))[:k]]
+            out.append((rows, total[rows].astype(np.int64)))
     return out
 
 
@@ -81,9 +92,9 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
         values, ids, wanted = whole(block["embedding"]), block["vec_id"].to_numpy(), whole(asked["embedding"])
         out = []
         # One more than asked for: the query itself may be here.
-        for query_id, query, best in zip(asked["vec_id"].to_pylist(), wanted, best_products(values, ids, wanted, k + 1)):
-            best = best[ids[best] != query_id][:k]
-            out.append((np.full(len(best), query_id), ids[best], values[best] @ query))
+        for query_id, (best, scores) in zip(asked["vec_id"].to_pylist(), best_products(values, ids, wanted, k + 1)):
+            others = np.flatnonzero(ids[best] != query_id)[:k]
+            out.append((np.full(len(others), query_id), ids[best[others]], scores[others]))
         return found(*(np.concatenate(x) for x in zip(*out)))
 
     return search_blocks(vectors, queries, search, k, block_rows=4096, smallest=False, score_type="long")
