@@ -4,12 +4,13 @@ A vector's direction from a common centre is rotated at random and only the
 signs of its components are kept, one bit each, with two numbers: its length
 and how well the signs agree with the direction. From these, a query's inner
 product with the vector is estimated without bias and with a known error.
-Vectors that the error bounds can't rule out are compared exactly.
+The vectors with the best estimates are compared exactly first; after them,
+only those whose error bounds reach nearer than what was found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -68,15 +69,35 @@ def index_vectors(vectors: DataFrame, centre: dict[int, np.ndarray]) -> DataFram
     )
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, confidence: float = 3.0) -> DataFrame:
+def compare(
+    estimates: np.ndarray, errors: np.ndarray, distances: Callable[[np.ndarray], np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows compared exactly, and their distances: the ``2 * k`` with the
+    smallest estimates, then every row that could be as near as the ``k``-th
+    of these. Estimates and errors are of squared distances; a row whose
+    estimate overflows is compared."""
+    if len(estimates) <= 2 * k:
+        every = np.arange(len(estimates))
+        return every, distances(every)
+    first = np.argpartition(estimates, 2 * k - 1)[:2 * k]
+    apart = distances(first)
+    limit = np.partition(apart, k - 1)[k - 1] ** 2
+    possible = ~(estimates - errors > limit * (1 + 1e-6))
+    possible[first] = False
+    others = np.flatnonzero(possible)
+    return np.concatenate([first, others]), np.concatenate([apart, distances(others)])
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, confidence: float = 1.9) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each query by Euclidean distance:
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables hold ``vec_id`` and ``embedding``. A vector isn't its own
     neighbour; ties go to the smaller id. ``score`` is exact, in double
-    precision. ``confidence`` widens the error bounds: at 3, estimates miss
-    them about once in a thousand times. Vectors that are null or zero, or
-    that hold null or non-finite components, take no part.
+    precision. ``confidence`` is the width of the error bounds in standard
+    deviations: at 1.9, about 3 vectors in 100 are nearer than their bound,
+    most of which are found all the same; at 3, 1 in 1,000. Vectors that are
+    null or zero, or that hold null or non-finite components, take no part.
     """
     vectors, queries = (df.select("vec_id", "embedding").where(usable("embedding")) for df in (vectors, queries))
     centre = centres(vectors)
@@ -94,14 +115,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, confidence: flo
         for at in range(0, len(wanted), 64):
             products = signs @ turned[at:at + 64].T.astype(np.float32) / agreement[:, None]
             for i, product in zip(range(at, at + 64), products.T):
-                scale, base = 2 * length * away[i], length**2 + away[i]**2
-                nearest_, farthest = base - scale * (product + error), base - scale * (product - error)
-                farthest[ids == query_ids[i]] = np.inf
-                limit = np.partition(farthest, k - 1)[k - 1] if len(farthest) > k else np.inf
-                left = np.flatnonzero((nearest_ <= limit + 1e-6 * abs(limit)) & (ids != query_ids[i]))
-                apart = np.sqrt(((rows[left].astype(np.float64) - wanted[i].astype(np.float64)) ** 2).sum(axis=1))
-                best = np.lexsort((ids[left], apart))[:k]
-                out.append((np.full(len(best), query_ids[i]), ids[left][best], apart[best]))
+                scale = 2 * length * away[i]
+                estimates = length**2 + away[i]**2 - scale * product
+                others, query = np.flatnonzero(ids != query_ids[i]), wanted[i].astype(np.float64)
+
+                def distances(some: np.ndarray) -> np.ndarray:
+                    return np.sqrt(((rows[others[some]].astype(np.float64) - query) ** 2).sum(axis=1))
+
+                compared, apart = compare(estimates[others], (scale * error)[others], distances, k)
+                near = ids[others[compared]]
+                best = np.lexsort((near, apart))[:k]
+                out.append((np.full(len(best), query_ids[i]), near[best], apart[best]))
         return found(*(np.concatenate(x) for x in zip(*out)))
 
     return search_blocks(index_vectors(vectors, centre), queries.withColumn("dims", F.size("embedding")), search, k)
