@@ -3,11 +3,11 @@ repeated keys, and returns stable columns."""
 
 import pytest
 
-from terrapulse.plans import conflict, crossdomain, prepare, risk, series, streams, survey
+from terrapulse.plans import bundle, conflict, crossdomain, incidents, miscoded, prepare, risk, series, streams, survey, trends
 
 RUNNERS = [
     getattr(module, name)
-    for module in (conflict, survey, series, risk, crossdomain, prepare, streams)
+    for module in (conflict, survey, series, risk, crossdomain, prepare, streams, trends, incidents, miscoded, bundle)
     for name in sorted(dir(module))
     if name.startswith("run_") and getattr(getattr(module, name), "__module__", "") == module.__name__
 ]
