@@ -73,9 +73,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, longest=2048).drop("ids")
-    return packing.pack(pieces, packing.group_count(docs.count()))
+    """Training sequences of at most 2,048 tokens: the token ids of each piece
+    (little-endian unsigned 32-bit integers), its sequence and its place there.
+
+    The mix repeats documents, so ``copy_id`` numbers the rows packed: pieces
+    of one copy share it. Ordered by ``offset``, the ids of a
+    ``sequence_id`` make up the sequence."""
+    row = F.struct("doc_id", F.monotonically_increasing_id().alias("copy_id"))
+    pieces = packing.token_pieces(
+        docs.select(row.alias("doc_id"), "text"), tokenizer_file("word_bpe_49k.json"), end_id=0, longest=2048
+    ).select("doc_id.*", "piece", "start", "length", "ids")
+    # Smaller groups than for lengths alone, as each holds its pieces' token ids.
+    groups = packing.group_count(docs.count(), rows_per_group=4_000)
+    return packing.pack(pieces, groups, key_cols=("copy_id", "piece"))
 
 
 STAGES = [
