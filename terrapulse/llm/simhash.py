@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
-from operator import and_, or_
+from math import comb
+from operator import add, and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,34 @@ def _pivots(n: int) -> list[int]:
     return [int(np.uint64(xxhash.xxh64_intdigest(str(i).encode())).astype(np.int64)) for i in range(n)]
 
 
+def _pivot_distances(bits: Column, pivots: int) -> Column:
+    """A fingerprint's row of the pivot table: a byte for each distance, eight
+    to a long."""
+    distances = [F.bit_count(bits.bitwiseXOR(F.lit(p))).cast("long") for p in _pivots(pivots)]
+    return F.struct(*(
+        reduce(add, (F.shiftleft(d, 8 * i) for i, d in enumerate(distances[at:at + 8]))).alias(f"from_{at}")
+        for at in range(0, pivots, 8)
+    ))
+
+
+def _may_be_near(a: Column, b: Column, pivots: int, within: int) -> Column:
+    """Whether no pivot distance of two rows differs by more than ``within``."""
+    def distance(row: Column, i: int) -> Column:
+        return F.shiftright(row[f"from_{i - i % 8}"], 8 * (i % 8)).bitwiseAND(F.lit(127))
+
+    return reduce(and_, (F.abs(distance(a, i) - distance(b, i)) <= within for i in range(pivots)))
+
+
+def block_count(fingerprints: int, within: int) -> int:
+    """How many blocks make the least work for so many fingerprints: more
+    blocks mean more copies of each, but fewer that meet by chance. A copy is
+    taken to cost as much as ten pairs."""
+    def work(blocks: int) -> float:
+        return comb(blocks, within) * (10 + fingerprints / 2 ** (64 * (blocks - within) / blocks))
+
+    return min(range(within + 2, 2 * within + 5), key=work)
+
+
 def _block_keys(bits: Column, within: int, blocks: int) -> Column:
     """Keys of which two fingerprints share at least one if they differ in at
     most ``within`` bits: one for each choice of ``blocks - within`` blocks."""
@@ -79,40 +108,39 @@ def _block_keys(bits: Column, within: int, blocks: int) -> Column:
     return F.array(*keys)
 
 
-def link_fingerprints(distinct: DataFrame, within: int = 4, blocks: int | None = None, pivots: int = 6) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, within: int = 4, blocks: int | None = None, pivots: int = 16) -> DataFrame:
     """``bits`` and ``group`` for distinct fingerprints; a group holds all that
     links of at most ``within`` differing bits reach.
 
-    ``blocks`` (two more than ``within`` by default) trades copies of each
-    fingerprint for smaller sets that meet: with n fingerprints, about
-    n / 2**(64 * (blocks - within) / blocks) meet at a key. Fingerprints close
-    to the smallest one at their key are joined to it first, and then only
-    pairs of different groups are looked for, so dense groups don't give all
-    their pairs. No link is lost.
+    Fingerprints meet on all choices of ``blocks - within`` of ``blocks``
+    blocks; without a number, ``block_count`` gives it. Those close to the
+    smallest one at their key are joined to it first, and then only pairs of
+    different groups are looked for, so dense groups don't give all their
+    pairs. Both times the pivot table discards pairs before bits are
+    compared. No link is lost, whatever ``blocks`` and ``pivots`` are.
     """
-    blocks = blocks or within + 2
+    blocks = blocks or block_count(distinct.count(), within)
     bits = F.col("bits")
 
-    def apart(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+    def near(a: str, b: str) -> Column:
+        possible = _may_be_near(F.col(f"{a}_distances"), F.col(f"{b}_distances"), pivots, within)
+        return possible & (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= within)
 
-    keyed = distinct.select("bits", F.explode(_block_keys(bits, within, blocks)).alias("key"))
-    first = keyed.groupBy("key").agg(F.min("bits").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near_first = keyed.join(first, "key").where((bits != F.col("first")) & (apart("bits", "first") <= within))
+    table = distinct.select("bits", _pivot_distances(bits, pivots).alias("bits_distances"))
+    keys = F.explode(_block_keys(bits, within, blocks))
+    keyed = table.withColumn("key", keys)
+    first = keyed.groupBy("key").agg(F.min("bits").alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        "key", "first", _pivot_distances(F.col("first"), pivots).alias("first_distances")
+    )
+    near_first = keyed.join(first, "key").where((bits != F.col("first")) & near("bits", "first"))
     groups = stored(connected_components(near_first.select("bits", "first")), "groups")
 
-    distances = [F.bit_count(bits.bitwiseXOR(F.lit(p))).cast("byte").alias(f"to_{i}") for i, p in enumerate(_pivots(pivots))]
-    grouped = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", F.coalesce("group", "bits").alias("group")
-    )
-    table = grouped.select("*", *distances).withColumn("key", F.explode(_block_keys(bits, within, blocks)))
-    other = table.select("key", *(F.col(c).alias(f"other_{c}") for c in table.columns if c != "key"))
-    possible = reduce(and_, (F.abs(F.col(f"to_{i}") - F.col(f"other_to_{i}")) <= within for i in range(pivots)))
-    between = (
-        table.join(other, (table["key"] == other["key"]) & (F.col("group") < F.col("other_group")) & possible
-                   & (apart("bits", "other_bits") <= within))
-        .select("group", "other_group")
-    )
+    grouped = table.join(groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn("group", F.coalesce("group", "bits"))
+    keyed = grouped.withColumn("key", keys)
+    other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in grouped.columns))
+    between = keyed.join(
+        other, (keyed["key"] == other["key"]) & (F.col("group") < F.col("other_group")) & near("bits", "other_bits")
+    ).select("group", "other_group")
     merged = connected_components(between).select(F.col("node").alias("group"), F.col("group").alias("merged"))
     return grouped.join(merged, "group", "left").select("bits", F.coalesce("merged", "group").alias("group"))
 

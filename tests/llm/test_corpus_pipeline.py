@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from terrapulse.llm.queries import tokenizer_file
 
 # Phrases and the card number are invented; the columns after ``source`` bear
 # names that stages use inside.
@@ -55,6 +58,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents):
         room[r.sequence_id] += r.length
     assert max(room.values()) <= 2048
 
+    # Each sequence is gapless, and each copy's ids are those of its whole text.
+    ends, ids = Counter(), {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id] and len(r.ids) == 4 * r.length
+        ends[r.sequence_id] += r.length
+    for r in sorted(packed, key=lambda r: (r.copy_id, r.piece)):
+        assert r.start == len(ids.get((r.copy_id, r.doc_id), b"")) // 4
+        ids[r.copy_id, r.doc_id] = ids.get((r.copy_id, r.doc_id), b"") + bytes(r.ids)
+    plain = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = Counter((r.doc_id, tuple(plain.encode(r.text, add_special_tokens=False).ids + [0])) for r in mixed.collect())
+    assert Counter((doc_id, tuple(np.frombuffer(x, "<u4").tolist())) for (_, doc_id), x in ids.items()) == expected
+
 
 def test_stages_on_an_empty_table(spark, documents):
     docs = documents.limit(0)
