@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrapulse.llm.storage import stored
+from terrapulse.sources.sinks import run_folder, write_prepared
+
+
+def _written(links: DataFrame) -> DataFrame:
+    path = run_folder(links.sparkSession, "links")
+    write_prepared(links, path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     from a node to itself and repeated links change nothing.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    edges = stored(
-        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("group")).distinct(), "links"
+    edges = _written(
+        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("group")).distinct()
     )
     before = None
     while True:
@@ -33,9 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         handed = both.where("group > node").join(least, "node").select(F.col("group").alias("node"), F.col("least").alias("group"))
         least = handed.groupBy("node").agg(F.min("group").alias("least"))
         handed = handed.join(least, "node")
-        edges = stored(
+        edges = _written(
             handed.select("node", F.col("least").alias("group"))
-            .union(handed.where("group != least").select("group", "least")).distinct(),
-            "links",
+            .union(handed.where("group != least").select("group", "least")).distinct()
         )
     return edges.union(edges.select("group", "group")).distinct()

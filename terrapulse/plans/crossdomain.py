@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.constants import PRIMARY_ATTENDANCE, RISK_SCORE_SHEET, SECONDARY_ATTENDANCE, WOMEN_LITERACY
@@ -231,35 +231,27 @@ def filter_domains(survey: DataFrame, events: DataFrame) -> DataFrame:
     """Valid control values: survey countries, event countries, event types,
     and the year and fatality bounds, each numbered in binary text order.
 
-    Each domain is a distinct or a min/max aggregate; values are numbered
-    with a range-partitioned sort over the distinct values."""
-    cur = latest_rows(events, "data_id", "country", "event_type", "year", "fatalities")
-    texts = (
-        survey.select(F.lit("survey_country").alias("domain"), F.col("country_name").alias("value"))
-        .unionByName(cur.select(F.lit("event_country").alias("domain"), F.col("country").alias("value")))
-        .unionByName(cur.select(F.lit("event_type").alias("domain"), F.col("event_type").alias("value")))
-        .where(F.col("value").isNotNull())
-        .distinct()
+    Current events are summed up once, by country and type; every domain
+    follows from that small table."""
+    summary = latest_rows(events, "data_id", "country", "event_type", "year", "fatalities").groupBy("country", "event_type").agg(
+        F.min("year").alias("year_min"), F.max("year").alias("year_max"),
+        F.min("fatalities").alias("fatalities_min"), F.max("fatalities").alias("fatalities_max"),
     )
-    numbered = number_in_order(texts, "domain", "value", "position")
-    bounds = cur.agg(
-        F.min("year").alias("year_min"),
-        F.max("year").alias("year_max"),
-        F.min("fatalities").alias("fatalities_min"),
-        F.max("fatalities").alias("fatalities_max"),
-    )
-    cols = ["year_min", "year_max", "fatalities_min", "fatalities_max"]
-    bound_rows = (
-        bounds.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("domain"), F.col(c).cast("string").alias("value")) for c in cols])
-            ).alias("b")
-        )
-        .select("b.domain", "b.value")
-        .where(F.col("value").isNotNull())
-        .withColumn("position", F.lit(1))
+
+    def entry(domain: str, text: str | None = None, number: str | None = None) -> Column:
+        value, bound = F.col(text) if text else F.lit(None), F.col(number) if number else F.lit(None)
+        return F.struct(F.lit(domain).alias("domain"), value.cast("string").alias("value"), bound.cast("long").alias("bound"))
+
+    bounds = ("year_min", "year_max", "fatalities_min", "fatalities_max")
+    entries = [entry("event_country", text="country"), entry("event_type", text="event_type"), *(entry(b, number=b) for b in bounds)]
+    countries = survey.select(F.inline(F.array(entry("survey_country", text="country_name"))))
+    found = (
+        summary.select(F.inline(F.array(*entries))).unionByName(countries)
+        .groupBy("domain", "value").agg(F.min("bound").alias("least"), F.max("bound").alias("most"))
     )
-    return numbered.unionByName(bound_rows)
+    bound = F.when(F.col("domain").endswith("_min"), F.col("least")).otherwise(F.col("most"))
+    values = found.select("domain", F.coalesce("value", bound.cast("string")).alias("value")).where("value IS NOT NULL")
+    return number_in_order(values, "domain", "value", "position")
 
 
 FILTER_DOMAINS_SQL = f"""

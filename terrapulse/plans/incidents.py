@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.functions.sqltext import CURRENT_EVENTS_CTE, day_first_date
+from terrapulse.operators.components import connected_components
 from terrapulse.operators.dedup import latest_rows
 from terrapulse.plans.conflict import event_day
 from terrapulse.sources import tables
@@ -14,27 +19,29 @@ from terrapulse.sources.sinks import run_folder, write_prepared
 EARTH_RADIUS_KM = 6371.0
 
 
-def _join_places(places, within_km: float):
-    """Gives all places that steps of at most ``within_km`` connect the
-    smallest ``first_id`` among them."""
-    import numpy as np
-
-    lat, lon = np.radians(places["latitude"].to_numpy()), np.radians(places["longitude"].to_numpy())
-    first_id = places["first_id"].to_numpy()
-    incident = np.zeros_like(first_id)
-    left = np.argsort(first_id)
-    while left.size:
-        start, left = left[0], left[1:]
-        reached = [start]
-        while reached:
-            at = reached.pop()
-            incident[at] = first_id[start]
-            half = np.sin((lat[left] - lat[at]) / 2) ** 2
-            half += np.cos(lat[left]) * np.cos(lat[at]) * np.sin((lon[left] - lon[at]) / 2) ** 2
-            near = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1))) <= within_km
-            reached.extend(left[near])
-            left = left[~near]
-    return places.assign(incident_id=incident)[["first_id", "incident_id"]]
+def _km_apart(a: str, b: str) -> Column:
+    """Great-circle distance of two joined tables' places."""
+    lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
+    lon_a, lon_b = F.radians(f"{a}.longitude"), F.radians(f"{b}.longitude")
+    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def near_places(places: DataFrame, same: list[str], within_km: float) -> DataFrame:
+    """Pairs of ``first_id`` whose places agree in the ``same`` columns and lie
+    at most ``within_km`` apart, each pair once.
+
+    Places meet in bands of latitude of that height, their own and the next
+    one, so that distant places aren't compared."""
+    height = within_km / (EARTH_RADIUS_KM * math.pi / 180) * 1.000001
+    banded = places.withColumn("band", F.floor(F.col("latitude") / height))
+    here = banded.withColumn("meets", F.explode(F.array(F.col("band"), F.col("band") + 1))).alias("a")
+    there = banded.alias("b")
+    agree = reduce(and_, (F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in same))
+    once = (F.col("a.band") < F.col("b.band")) | (F.col("a.first_id") < F.col("b.first_id"))
+    return here.join(there, agree & (F.col("a.meets") == F.col("b.band")) & once & (_km_apart("a", "b") <= within_km)).select(
+        F.col("a.first_id").alias("one_id"), F.col("b.first_id").alias("other_id")
+    )
 
 
 def _side(actor: str) -> Column:
@@ -52,9 +59,8 @@ def merge_duplicate_reports(events: DataFrame, within_km: float = 10.0) -> DataF
     without a position (0, 0 counts as none) stand alone.
 
     Reports from one place are merged first, and the places are written to the
-    shared checkpoint folder. Only places that share country, date and actors
-    with another place are compared, in groups of at most the places of one
-    country."""
+    shared checkpoint folder. Places that share country, date and actors are
+    linked if they are near, and links are followed to their ends."""
     current = latest_rows(
         events, "data_id", "country", "event_date", "actor1", "actor2", "latitude", "longitude", "fatalities"
     )
@@ -76,11 +82,8 @@ def merge_duplicate_reports(events: DataFrame, within_km: float = 10.0) -> DataF
     folder = run_folder(events.sparkSession, "reported_places")
     write_prepared(places, folder)
     places = events.sparkSession.read.parquet(folder)
-    comparable = places.where("alone IS NULL").select(*same, "latitude", "longitude", "first_id")
-    several = comparable.withColumn("n_places", F.count(F.lit(1)).over(Window.partitionBy(*same))).where("n_places > 1")
-    joined = several.groupBy(*same).applyInPandas(
-        lambda group: _join_places(group, within_km), "first_id long, incident_id long"
-    )
+    links = near_places(places.where("alone IS NULL").select(*same, "latitude", "longitude", "first_id"), same, within_km)
+    joined = connected_components(links).select(F.col("node").alias("first_id"), F.col("group").alias("incident_id"))
     return (
         places.join(joined, "first_id", "left")
         .groupBy(F.coalesce("incident_id", "first_id").alias("incident_id"), "country", "event_date")
