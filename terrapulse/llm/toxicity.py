@@ -1,10 +1,11 @@
 """Toxicity by weak supervision.
 
-Many weak voters, each a term of a lexicon or a surface pattern, look at
-labelled texts. A generative label model estimates how often each voter fires
-on toxic and on clean texts and how much voters repeat each other, and gives
-every text a posterior label. A linear classifier over word and word-stem
-features learns those posteriors and scores all texts.
+Many weak voters look at texts: insults and surface patterns vote toxic,
+polite words vote clean, and whoever labelled the texts is one more voter. A
+generative label model estimates from their agreement how often each is right
+and how much voters repeat each other, and gives every text a posterior label.
+A linear classifier over word and word-stem features learns those posteriors
+and scores all texts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Insults that vote from the start, whatever the labelled texts hold.
-LEXICON = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Insults; each votes for toxic.
+LEXICON = tuple("""
+    arschloch braindead bastard bonehead clown coward creep cretin degenerate despicable dimwit dipshit disgusting
+    dumbass dummkopf dunce failure filth filthy fool freak garbage halfwit hypocrite idiot idiota idioten idiots ignorant
+    imbecile imbécile jackass jerk laughable liar loser losers lowlife lunatic maggot miserable moron morons numbskull
+    parasite pathetic pig rat repulsive retarded scum scumbag shameful sicko simpleton sleazy stupid subhuman thug traitor
+    trash trottel twit ugly useless vermin vile weasel wimp worthless wretch
+""".split())
+#: Polite words; each votes for clean.
+POLITE = tuple("""
+    appreciate bienvenue bitte congratulations cordially danke glad grateful gracias helpful kindly merci obrigado please
+    pleased regards respectfully sincerely thank thankful thanks welcome
+""".split())
 #: How many labelled texts training looks at, at most.
 LABELLED_ROWS = 20_000
 #: Surface patterns that vote: shouting, and rows of exclamation marks.
@@ -65,25 +77,33 @@ def select_features(labelled: DataFrame, most: int, clear: float = 4.0) -> list[
     return [r["term"] for r in chosen.select("term").collect()]
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, trust: float = 0.95, rounds: int = 10) -> np.ndarray:
-    """The posterior probability that each text is toxic.
-
-    ``votes`` (texts by voters) holds 1 where a voter fires; a silent one
-    abstains. ``labels`` are one more voter, right with probability ``trust``.
-    Expectation maximisation estimates how much likelier each voter fires on
-    toxic texts; its say is divided by how much its votes correlate, within
-    the classes, with those of the others."""
-    given = np.where(labels == 1, 1, -1) * np.log(trust / (1 - trust))
-    posterior = 1 / (1 + np.exp(-given))
-    for _ in range(rounds):
-        rates = [(w @ votes + 0.1) / (w.sum() + 1) for w in (posterior, 1 - posterior)]
-        residual = votes - np.outer(posterior, rates[0]) - np.outer(1 - posterior, rates[1])
-        scatter = np.sqrt((residual**2).sum(axis=0)) + 1e-9
-        repeated = np.clip((residual.T @ residual) / np.outer(scatter, scatter), 0, 1)
-        np.fill_diagonal(repeated, 1)
-        say = np.log(rates[0] / rates[1]) / (repeated * (repeated > 0.3)).sum(axis=1)
-        posterior = 1 / (1 + np.exp(-np.clip(given + votes @ say, -30, 30)))
-    return posterior
+def label_model(votes: np.ndarray, rounds: int = 30, trust: float = 0.8) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each text is toxic, and the share of each voter's
+    votes that are right.
+
+    ``votes`` (texts by voters) holds 1 for toxic, -1 for clean and 0 where a
+    voter abstains. Nobody's accuracy is given: expectation maximisation starts
+    with all voters right with probability ``trust``, then estimates how likely
+    each casts either vote, or none, on toxic and on clean texts. A voter's say is
+    divided by how much its votes correlate, within the classes, with those of
+    the others."""
+    cast = [(votes == v).astype(np.float64) for v in (1, -1, 0)]
+    total = votes.sum(axis=1) * np.log(trust / (1 - trust))
+    shared = np.ones(votes.shape[1])
+    for i in range(rounds):
+        posterior = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        classes = (posterior, 1 - posterior)
+        rates = [[(w @ c + 0.1) / (w.sum() + 0.3) for w in classes] for c in cast]
+        if 2 * i >= rounds:  # before the classes are clear, all good voters correlate within them
+            residual = votes - sum(np.outer(w, rates[0][k] - rates[1][k]) for k, w in enumerate(classes))
+            scatter = np.sqrt((residual**2).sum(axis=0)) + 1e-9
+            repeated = np.clip((residual.T @ residual) / np.outer(scatter, scatter), 0, 1)
+            np.fill_diagonal(repeated, 1)
+            shared = (repeated * (repeated > 0.3)).sum(axis=1)
+        prior = np.log((classes[0].sum() + 1) / (classes[1].sum() + 1))
+        total = prior + sum(c @ (np.log(toxic / clean) / shared) for c, (toxic, clean) in zip(cast, rates))
+    right = classes[0] @ cast[0] + classes[1] @ cast[1]
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30))), right / np.maximum((cast[0] + cast[1]).sum(axis=0), 1)
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.1, rounds: int = 15) -> tuple[np.ndarray, float]:
@@ -101,16 +121,17 @@ def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.1, rou
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, rows: int = LABELLED_ROWS, terms: int = 500, voters: int = 100) -> tuple[dict[str, float], float]:
+def train(labelled: DataFrame, rows: int = LABELLED_ROWS, terms: int = 500, learned: int = 100) -> tuple[dict[str, float], float]:
     """Weights by feature, and the bias, from ``doc_id``, ``text`` and
     ``toxic`` (0 or 1).
 
     Learns from the ``rows`` rows whose ids hash lowest; of these, the counts
-    of ``terms`` features pass the driver. Rows without a label are left out.
+    of ``terms`` features pass the driver, and the ``learned`` clearest of them
+    vote beside the lexicon, as no lexicon knows every language. Rows without a label are left out.
     Without labels of both kinds only the lexicon decides."""
     sample = labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = sample.repartition(64).persist()
-    chosen = list(dict.fromkeys([*LEXICON, *select_features(sample, terms)]))
+    chosen = list(dict.fromkeys([*POLITE, *LEXICON, *select_features(sample, terms)]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,8 +146,9 @@ def train(labelled: DataFrame, rows: int = LABELLED_ROWS, terms: int = 500, vote
         return dict.fromkeys(LEXICON, 4.0), -2.0
     counts = np.frombuffer(b"".join(rows_["counts"]), dtype=np.uint8).reshape(len(rows_), -1)
     patterns = np.frombuffer(b"".join(rows_["patterns"]), dtype=np.uint8).reshape(len(rows_), -1)
-    votes = np.hstack([counts[:, :voters] > 0, patterns]).astype(np.float64)
-    posterior = label_model(votes, rows_["toxic"].to_numpy())
+    polite, insults = np.split(counts[:, :len(POLITE) + len(LEXICON) + learned] > 0, [len(POLITE)], axis=1)
+    labeller = np.where(rows_["toxic"].to_numpy() == 1, 1.0, -1.0)[:, None]
+    posterior, _ = label_model(np.hstack([insults, patterns, -1.0 * polite, labeller]))
     coefficients, bias = fit_linear(np.minimum(counts, 3).astype(np.float32), posterior)
     return {t: float(w) for t, w in zip(chosen, coefficients)}, bias
 
