@@ -164,11 +164,10 @@ def align(texts: list[str | None], first: ByteLevel, second: Pieces) -> pa.Table
         for i, digest in zip(rows.tolist(), found):
             digests[i] = digest
         known = pc.dictionary_encode(pa.array(a * HALF + b))
-        held = pa.table({"doc_pair": doc * HALF + known.indices.to_numpy()}).group_by("doc_pair", use_threads=False).aggregate([([], "count_all")])
-        doc_pair = held["doc_pair"].to_numpy()
-        # Groups come in the order of their first row, so by document.
+        # Sorted, so by document.
+        doc_pair, times = np.unique(doc * HALF + known.indices.to_numpy(), return_counts=True)
         counts["n_pairs"][rows] = np.bincount(doc_pair // HALF, minlength=len(rows))
-        pairs, times = known.dictionary.to_numpy()[doc_pair % HALF], held["count_all"].to_numpy()
+        pairs = known.dictionary.to_numpy()[doc_pair % HALF]
     at = pa.array(np.concatenate([[0], np.cumsum(counts.pop("n_pairs"))]).astype(np.int32))
     return pa.table(counts | {
         "groups_sha256": digests, "pairs": pa.ListArray.from_arrays(at, pa.array(pairs)), "times": pa.ListArray.from_arrays(at, pa.array(times)),

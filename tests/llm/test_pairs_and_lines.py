@@ -95,6 +95,18 @@ def test_alignment_equals_all_pairs_of_tokens(spark, monkeypatch, batch_bytes):
     assert token_alignment.align_documents(docs.limit(0), BYTES, PIECES).count() == 0
 
 
+def test_pairs_stay_with_their_document_among_many():
+    # Invented texts, of words that many of them share.
+    random = np.random.default_rng(3)
+    words = ["".join(random.choice(list("aeioulnrst"), 6)) for _ in range(300)]
+    texts = [" ".join(random.choice(words, random.integers(1, 60))) for _ in range(300)]
+    first, second = token_alignment.vocabularies(BYTES, PIECES)
+    together = token_alignment.align(texts, first, second).to_pylist()
+    for text, found in zip(texts, together):
+        alone = token_alignment.align([text], first, second).to_pylist()[0]
+        assert dict(zip(found["pairs"], found["times"])) == dict(zip(alone["pairs"], alone["times"]))
+
+
 def test_base_measures_of_a_text():
     text = "a b c\na b c\n \n \nx #é b\x0bc\x85d"
     # Words: a b c a b c x #é b c\x85d; the first six repeat as a b c.
