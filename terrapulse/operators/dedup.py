@@ -41,12 +41,15 @@ def mark_current(df: DataFrame) -> DataFrame:
     return df
 
 
-def latest_rows(events: DataFrame, *cols: str) -> DataFrame:
+def latest_rows(events: DataFrame, *cols: str, parts: int | None = None) -> DataFrame:
     """The current events narrowed to ``cols``: deduplicated per data_id
-    unless ``events`` was marked as already current."""
-    if getattr(events, _CURRENT_MARK, False):
-        return events.select(*cols)
-    return current_events(events.select("data_id", "upload_ts", *[c for c in cols if c not in ("data_id", "upload_ts")]))
+    unless ``events`` was marked as already current. ``parts`` spreads them by
+    data_id over that many tasks, for long columns."""
+    current = getattr(events, _CURRENT_MARK, False)
+    rows = events.select(*cols if current else ["data_id", "upload_ts", *[c for c in cols if c not in ("data_id", "upload_ts")]])
+    if parts:
+        rows = rows.repartition(parts, "data_id")
+    return rows if current else current_events(rows)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

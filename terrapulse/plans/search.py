@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from terrapulse.sources import tables
 from terrapulse.sources.sinks import run_folder, write_prepared
 
 DEFAULT_WORDS = "school civilians abducted"
+#: Bytes of notes that one task indexes; their words take several times as much memory.
+PART_BYTES = 8_000_000
 
 
 def terms(text: Column) -> Column:
@@ -28,14 +32,16 @@ def write_word_index(events: DataFrame, folder: str) -> None:
     there (``times``) and the note's ``length`` in words. It is ordered by word
     over all files, so a search reads only where its words lie; a word that
     most notes hold is spread over several files. ``totals`` holds the number
-    of notes and of their words."""
-    notes = latest_rows(events, "data_id", "notes").where(F.col("notes").isNotNull()).select("data_id", terms(F.col("notes")).alias("terms"))
+    of notes and of their words. The number of tasks and files follows the
+    notes' size, so that no task needs more memory for a larger table."""
+    size = events.agg(F.sum(F.octet_length("notes"))).first()[0] or 0
+    parts = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
+    notes = latest_rows(events, "data_id", "notes", parts=parts).where(F.col("notes").isNotNull()).select("data_id", terms(F.col("notes")).alias("terms"))
     length = F.size("terms").cast("long")
     write_prepared(notes.agg(F.count(F.lit(1)).alias("n_notes"), F.coalesce(F.sum(length), F.lit(0)).alias("n_words")), f"{folder}/totals")
     words = notes.select("data_id", length.alias("length"), F.explode("terms").alias("word")).groupBy("data_id", "length", "word").agg(
         F.count(F.lit(1)).alias("times")
     )
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     write_prepared(words.repartitionByRange(parts, "word", "data_id").sortWithinPartitions("word", "data_id"), f"{folder}/words")
 
 

@@ -35,3 +35,16 @@ def test_a_search_reads_only_its_words(spark, sf0001, scratch_dir):
     search.write_word_index(tables.conflict_events(spark, sf0001), folder)
     plan = search.search_notes(spark, folder, "civilians")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(word,civilians)" in plan and "notes:string" not in plan
+
+
+def test_tasks_follow_the_size_of_the_notes(spark, sf0001, scratch_dir, monkeypatch):
+    from terrapulse.sources import tables
+
+    events = tables.conflict_events(spark, sf0001)
+    found = []
+    for name, size in (("few", 10**9), ("many", 10_000)):
+        monkeypatch.setattr(search, "PART_BYTES", size)
+        search.write_word_index(events, os.path.join(scratch_dir, name))
+        files = [f for f in os.listdir(os.path.join(scratch_dir, name, "words")) if f.endswith(".parquet")]
+        found.append((len(files), sorted(map(tuple, search.search_notes(spark, os.path.join(scratch_dir, name)).collect()))))
+    assert found[0][0] <= 8 < found[1][0] and found[0][1] == found[1][1] != []
